@@ -383,7 +383,7 @@ def misfits(employees: DataFrame) -> DataFrame:
     bad = F.lit(False)
     for f in MIGRATED_EMPLOYEES.fields:
         if f.name in employees.columns:
-            bad = bad | (F.col(f.name).isNotNull() & F.try_cast(F.col(f.name), f.dataType).isNull())
+            bad = bad | (F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull())
     return employees.where(bad)
 
 
