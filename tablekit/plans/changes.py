@@ -305,7 +305,7 @@ def hire(employees: DataFrame, batch: DataFrame, as_of: date = AS_OF) -> tuple[D
     keyed = assign_serial(batch.select("change_seq", "first_name", "last_name", "email", "dept_id"),
                           "change_seq", "emp_id", int(start))
     hires = keyed.withColumn("hire_date", F.lit(as_of))
-    rows = conform(hires, SCHEMAS["employees"], EMPLOYEE_DEFAULTS)
+    rows = conform(hires, employees.schema, EMPLOYEE_DEFAULTS)
     return hires.join(rows.select("emp_id", "salary", "status"), "emp_id"), employees.unionByName(rows)
 
 
