@@ -38,16 +38,11 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst") ->
     return seen.select(F.col("a").alias(src), F.col("b").alias(dst), F.col("depth").cast("int"))
 
 
-def walk_to_top(nodes: DataFrame, node: str, parent: str) -> DataFrame:
-    """(node, top, levels): follow parent links from every node until the
-    link is NULL, names no node, or returns to a node already on this walk.
-
-    Each active walk carries the nodes it has visited, so a cycle ends the
-    walk before a repeat; walks that stop leave the frontier at once.
-    """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = nodes.select(F.col(node).alias("_n"), F.col(parent).alias("_p")).checkpoint()
+def _walk_with_visited(links: DataFrame) -> DataFrame:
+    """(start, top, levels) by stepping one link per round; each walk
+    carries the nodes it visited, so cycles end before a repeat. Used for
+    the components that contain a cycle, where pointer jumping never
+    settles. links: (_n, _p) with _p NULL or naming a node of links."""
     walks = links.select(F.col("_n").alias("start"), F.col("_n").alias("cur"), F.col("_p").alias("nxt"),
                          F.lit(0).alias("levels"), F.array(F.col("_n")).alias("path"))
     done_parts = []
@@ -55,16 +50,57 @@ def walk_to_top(nodes: DataFrame, node: str, parent: str) -> DataFrame:
         stepped = walks.join(links, F.col("nxt") == F.col("_n"), "left")
         can_move = F.col("_n").isNotNull() & ~F.array_contains(F.col("path"), F.col("_n"))
         stepped = stepped.withColumn("_move", F.coalesce(can_move, F.lit(False))).checkpoint()
-        done_parts.append(stepped.where(~F.col("_move"))
-                          .select("start", F.col("cur").alias("top"), "levels").checkpoint())
+        done_parts.append(stepped.where(~F.col("_move")).select("start", F.col("cur").alias("top"), "levels"))
         walks = (stepped.where(F.col("_move"))
                  .select("start", F.col("_n").alias("cur"), F.col("_p").alias("nxt"),
                          (F.col("levels") + 1).alias("levels"),
-                         F.concat(F.col("path"), F.array(F.col("_n"))).alias("path"))
-                 .checkpoint())
+                         F.concat(F.col("path"), F.array(F.col("_n"))).alias("path")))
         if walks.isEmpty():
             break
     result = done_parts[0]
     for part in done_parts[1:]:
         result = result.unionByName(part)
-    return result.select(F.col("start").alias(node), "top", F.col("levels").cast("int"))
+    return result
+
+
+def walk_to_top(nodes: DataFrame, node: str, parent: str) -> DataFrame:
+    """(node, top, levels): follow parent links from every node until the
+    link is NULL, names no node, or returns to a node already on this walk.
+
+    Each active walk carries the nodes it has visited, so a cycle ends the
+    walk before a repeat; walks that stop leave the frontier at once.
+    """
+    spark = nodes.sparkSession
+    ensure_checkpoint_dir(spark)
+    # Links to parents that are not nodes end the walk: resolve them first.
+    ids = nodes.select(F.col(node).alias("_id"))
+    links = (nodes.select(F.col(node).alias("_n"), F.col(parent).alias("_raw"))
+             .join(ids, F.col("_raw") == F.col("_id"), "left")
+             .select("_n", F.col("_id").alias("_p")).checkpoint())
+    # Pointer jumping: jump = (node, target, steps, settled). A top node
+    # (no parent) points at itself with 0 steps and is settled. Each round
+    # replaces an unsettled target by the target's own jump, doubling the
+    # distance covered, so a chain of depth D settles in log2(D) rounds.
+    jump = links.select(F.col("_n").alias("n"), F.coalesce("_p", "_n").alias("t"),
+                        F.when(F.col("_p").isNull(), 0).otherwise(1).alias("d"),
+                        F.col("_p").isNull().alias("s")).checkpoint()
+    open_before = jump.where(~F.col("s")).count()
+    while open_before > 0:
+        settled = jump.where(F.col("s"))
+        nxt = (jump.where(~F.col("s"))
+               .join(jump.select(F.col("n").alias("_m"), F.col("t").alias("_t"), F.col("d").alias("_d"),
+                                 F.col("s").alias("_s")), F.col("t") == F.col("_m"))
+               .select("n", F.col("_t").alias("t"), (F.col("d") + F.col("_d")).alias("d"), F.col("_s").alias("s")))
+        jump = settled.unionByName(nxt).checkpoint()
+        open_now = jump.where(~F.col("s")).count()
+        if open_now == open_before:
+            break
+        open_before = open_now
+    # Whatever is still unsettled can never reach a top: its chain runs into
+    # a cycle. Those components are walked step by step with visited sets.
+    chained = jump.where(F.col("s")).select(F.col("n").alias("start"), F.col("t").alias("top"),
+                                            F.col("d").alias("levels"))
+    cyclic = links.join(jump.where(~F.col("s")).select(F.col("n").alias("_n")), "_n", "left_semi")
+    if open_before > 0:
+        chained = chained.unionByName(_walk_with_visited(cyclic.checkpoint()))
+    return chained.select(F.col("start").alias(node), "top", F.col("levels").cast("int"))
