@@ -61,26 +61,46 @@ def role_closure(memberships: DataFrame) -> DataFrame:
             .select("member", F.col("role").alias("role_name"), "depth"))
 
 
+def _mask(privilege: F.Column) -> F.Column:
+    """The bit of a privilege in a 7-bit mask, in ALL_PRIVILEGES order (0 if unknown)."""
+    bits = F.array(*[F.lit(1 << i) for i in range(len(ALL_PRIVILEGES))])
+    pos = F.array_position(F.array(*[F.lit(p) for p in ALL_PRIVILEGES]), privilege)
+    return F.when(pos > 0, F.element_at(bits, pos.cast("int"))).otherwise(F.lit(0))
+
+
+def _unmask(mask: F.Column) -> F.Column:
+    """The privileges whose bits are set in mask, as an array."""
+    names = F.array(*[F.lit(p) for p in ALL_PRIVILEGES])
+    bits = F.array(*[F.lit(1 << i) for i in range(len(ALL_PRIVILEGES))])
+    return F.filter(names, lambda p, i: mask.bitwiseAND(F.element_at(bits, i + 1)) != 0)
+
+
 def effective_privileges(roles: DataFrame, objects: DataFrame, direct: DataFrame,
                          closure: DataFrame) -> DataFrame:
     """(role_name, object_id, privilege) each db_roles role can exercise.
 
     A role holds what is granted to it or to any role it reaches, and what
     it or a reached role owns (all seven privileges). Superusers hold all
-    seven on every object; that attribute is not inherited."""
-    all_arr = F.array(*[F.lit(p) for p in ALL_PRIVILEGES])
-    owned = objects.select(F.col("owner").alias("grantee"), "object_id",
-                           F.explode(all_arr).alias("privilege"))
-    held = direct.unionByName(owned)
+    seven on every object; that attribute is not inherited.
+
+    Privileges travel as a 7-bit mask per (holder, object), so the join of
+    reachable roles with holdings moves one row per object instead of one
+    per privilege, and bit_or merges paths map-side before the shuffle."""
+    full = (1 << len(ALL_PRIVILEGES)) - 1
+    held = (direct.select("grantee", "object_id", _mask(F.col("privilege")).alias("mask"))
+            .unionByName(objects.select(F.col("owner").alias("grantee"), "object_id", F.lit(full).alias("mask")))
+            .groupBy("grantee", "object_id").agg(F.bit_or("mask").alias("mask")))
     names = roles.select("role_name")
     reach = (names.select(F.col("role_name"), F.col("role_name").alias("via"))
              .unionByName(closure.join(names, closure["member"] == names["role_name"], "left_semi")
                           .select(F.col("member").alias("role_name"), F.col("role_name").alias("via"))))
     inherited = (reach.join(held, F.col("via") == F.col("grantee"))
-                 .select("role_name", "object_id", "privilege"))
-    # Every object for every superuser is the answer itself; the superuser
-    # list is filtered from the roles table and broadcast to the objects.
+                 .select("role_name", "object_id", "mask"))
+    # Every object for every superuser is the answer itself; Spark
+    # broadcasts the superuser list when its measured size allows.
     supers = (objects.select("object_id")
-              .crossJoin(F.broadcast(roles.where("is_superuser").select("role_name")))
-              .select("role_name", "object_id", F.explode(all_arr).alias("privilege")))
-    return inherited.unionByName(supers).distinct()
+              .crossJoin(roles.where("is_superuser").select("role_name"))
+              .select("role_name", "object_id", F.lit(full).alias("mask")))
+    return (inherited.unionByName(supers)
+            .groupBy("role_name", "object_id").agg(F.bit_or("mask").alias("mask"))
+            .select("role_name", "object_id", F.explode(_unmask(F.col("mask"))).alias("privilege")))

@@ -21,21 +21,27 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst") ->
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct().checkpoint()
-    seen = e.select("a", "b", F.lit(1).alias("depth"))
-    frontier = seen.select("a", "b")
+    found = [e.select("a", "b", F.lit(1).alias("depth"))]
+    frontier = e
     depth = 1
     while True:
+        seen = found[0]
+        for part in found[1:]:
+            seen = seen.unionByName(part)
         step = (frontier.join(e.withColumnRenamed("a", "m").withColumnRenamed("b", "nb"),
                               F.col("b") == F.col("m"))
                 .select("a", F.col("nb").alias("b")).distinct()
-                .join(seen.select("a", "b"), ["a", "b"], "left_anti"))
-        step = step.checkpoint()
+                .join(seen.select("a", "b"), ["a", "b"], "left_anti")
+                .checkpoint())
         if step.isEmpty():
             break
         depth += 1
-        seen = seen.unionByName(step.withColumn("depth", F.lit(depth))).checkpoint()
+        found.append(step.withColumn("depth", F.lit(depth)))
         frontier = step
-    return seen.select(F.col("a").alias(src), F.col("b").alias(dst), F.col("depth").cast("int"))
+    result = found[0]
+    for part in found[1:]:
+        result = result.unionByName(part)
+    return result.select(F.col("a").alias(src), F.col("b").alias(dst), F.col("depth").cast("int"))
 
 
 def _walk_with_visited(links: DataFrame) -> DataFrame:

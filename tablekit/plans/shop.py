@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
+from tablekit.operators.ranking import rank_desc
 from tablekit.plans.common import load
 
 DEC38 = T.DecimalType(38, 2)
@@ -60,15 +61,16 @@ GROUP BY c.customer_id"""
 
 def product_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per product from its lines, ranked within its category
-    (ties share a rank). The window sorts one category per task; the
-    products table is small and each row is one product."""
+    (ties share a rank). Lines are summed per product map-side; the rank
+    comes from revenue counts per category (see rank_desc)."""
     pr, ol = load(spark, data_dir, "products", "order_lines")
     rev = (ol.where(F.col("product_id").isNotNull()).groupBy("product_id")
            .agg(F.sum(_line_value()).alias("_r")))
-    w = Window.partitionBy("category").orderBy(F.col("revenue").desc())
-    return (pr.select("product_id", "category").join(rev, "product_id", "left")
-            .withColumn("revenue", F.coalesce("_r", F.lit(Decimal(0))).cast(DEC38))
-            .select("product_id", "category", "revenue", F.rank().over(w).cast("int").alias("revenue_rank")))
+    with_revenue = (pr.select("product_id", "category").join(rev, "product_id", "left")
+                    .select("product_id", "category",
+                            F.coalesce("_r", F.lit(Decimal(0))).cast(DEC38).alias("revenue")))
+    return (rank_desc(with_revenue, "category", "revenue", "revenue_rank")
+            .select("product_id", "category", "revenue", "revenue_rank"))
 
 
 PRODUCT_REVENUE_RANK_SQL = """

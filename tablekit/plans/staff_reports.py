@@ -6,11 +6,12 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from tablekit.functions import completed_years, exact_mean, full_name, month_start, plain_format, rounded
 from tablekit.operators.dedupe import drop_copies
+from tablekit.operators.ranking import rank_desc
 from tablekit.plans.common import in_dept_named, load, sql_mean, sql_round_div
 
 FULL_NAME_SQL = "first_name || ' ' || last_name"
@@ -317,20 +318,18 @@ WHERE salary > ANY (SELECT e.salary FROM employees e JOIN departments d ON d.dep
 
 
 def salary_rank_with_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean hours per employee (pre-aggregated) and RANK by salary within dept_id.
-
-    NULL salaries rank first (desc_nulls_first). The window partitions by
-    dept_id; a department with most staff is sorted in one task, which a
-    rank needs, but the sort spills rather than failing."""
+    """Mean hours per employee (pre-aggregated) and RANK by salary within
+    dept_id, NULL salaries ranking first. The rank is computed from salary
+    counts per department (see rank_desc), so no department is sorted
+    row by row in one task."""
     e, a = load(spark, data_dir, "employees", "assignments")
     hours = (drop_copies(a.select("assignment_id", "employee_id", "hours_worked"), "assignment_id")
              .groupBy(F.col("employee_id").alias("emp_id"))
              .agg(rounded(exact_mean("hours_worked"), 2, T.DecimalType(16, 2)).alias("avg_hours_worked")))
-    w = Window.partitionBy("dept_id").orderBy(F.col("salary").desc_nulls_first())
-    return (e.select("emp_id", full_name().alias("full_name"), "dept_id", "salary")
-            .join(hours, "emp_id", "left")
-            .select("emp_id", "full_name", "dept_id", "avg_hours_worked",
-                    F.rank().over(w).cast("int").alias("salary_rank")))
+    ranked = rank_desc(e.select("emp_id", full_name().alias("full_name"), "dept_id", "salary"),
+                       "dept_id", "salary", "salary_rank", nulls_high=True)
+    return (ranked.join(hours, "emp_id", "left")
+            .select("emp_id", "full_name", "dept_id", "avg_hours_worked", "salary_rank"))
 
 
 SALARY_RANK_WITH_HOURS_SQL = f"""
