@@ -278,3 +278,68 @@ UNION ALL SELECT 'assignments', assignment_id, 'employee_fk' FROM a
   WHERE employee_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM employees e WHERE e.emp_id = a.employee_id)
 UNION ALL SELECT 'assignments', assignment_id, 'project_fk' FROM a
   WHERE NOT EXISTS (SELECT 1 FROM projects p WHERE p.project_id = a.project_id)"""
+
+
+NOT_NULL_TABLES = ["departments", "employees", "projects", "assignments", "shop_customers", "products",
+                   "shop_orders", "order_lines"]
+
+
+def not_null_violations(df: DataFrame, table: str, id_col: str, columns: tuple[str, ...]) -> DataFrame:
+    """(table_name, column_name, row_id) for every NULL in a NOT NULL column, in one scan."""
+    flags = [F.when(F.col(c).isNull(), F.lit(c)) for c in columns]
+    return (df.select(F.col(id_col).cast("bigint").alias("row_id"),
+                      F.explode(F.array_compact(F.array(*flags))).alias("column_name"))
+            .select(F.lit(table).alias("table_name"), "column_name", "row_id"))
+
+
+def check_not_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows holding NULL in a column their table declares NOT NULL."""
+    from tablekit.sources.schemas import SPECS
+    parts = []
+    for t in NOT_NULL_TABLES:
+        spec = SPECS[t]
+        parts.append(not_null_violations(load(spark, data_dir, t), t, spec.key[0], spec.not_null))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _not_null_sql() -> str:
+    from tablekit.sources.schemas import SPECS
+    return "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({SPECS[t].key[0]} AS BIGINT) AS row_id "
+        f"FROM {t} WHERE {c} IS NULL" for t in NOT_NULL_TABLES for c in SPECS[t].not_null)
+
+
+CHECK_NOT_NULL_COLUMNS_SQL = _not_null_sql()
+
+
+def staff_change_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery batch of the staff change feed: distinct changes by
+    operation, repeated deliveries, and the ranges of change_seq and
+    changed_at. Copies are counted from rows versus distinct change_seq,
+    with the distinct count taken per (batch, change_seq) first."""
+    c = load(spark, data_dir, "staff_changes")
+    per_change = (c.groupBy("batch_id", "change_seq")
+                  .agg(F.count(F.lit(1)).alias("_copies"), F.first("op").alias("op"),
+                       F.first("changed_at").alias("changed_at")))
+    return (per_change.groupBy("batch_id")
+            .agg(F.count(F.lit(1)).alias("changes"),
+                 F.count(F.when(F.col("op") == "I", 1)).alias("inserts"),
+                 F.count(F.when(F.col("op") == "U", 1)).alias("updates"),
+                 F.count(F.when(F.col("op") == "D", 1)).alias("deletes"),
+                 (F.sum("_copies") - F.count(F.lit(1))).cast("bigint").alias("repeated_deliveries"),
+                 F.min("change_seq").alias("first_change_seq"), F.max("change_seq").alias("last_change_seq"),
+                 F.min("changed_at").alias("first_changed_at"), F.max("changed_at").alias("last_changed_at")))
+
+
+STAFF_CHANGE_BATCH_AUDIT_SQL = """
+WITH c AS (SELECT batch_id, change_seq, count(*) AS copies, any_value(op) AS op, any_value(changed_at) AS changed_at
+           FROM staff_changes GROUP BY batch_id, change_seq)
+SELECT batch_id, count(*) AS changes, count(*) FILTER (WHERE op = 'I') AS inserts,
+       count(*) FILTER (WHERE op = 'U') AS updates, count(*) FILTER (WHERE op = 'D') AS deletes,
+       CAST(sum(copies) - count(*) AS BIGINT) AS repeated_deliveries,
+       min(change_seq) AS first_change_seq, max(change_seq) AS last_change_seq,
+       min(changed_at) AS first_changed_at, max(changed_at) AS last_changed_at
+FROM c GROUP BY batch_id"""

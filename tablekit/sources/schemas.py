@@ -74,17 +74,22 @@ class TableSpec:
 # status 'Active'; every other omitted column is NULL.
 EMPLOYEE_DEFAULTS = {"salary": Decimal("40000.00"), "status": "Active"}
 
+# NOT NULL columns are the ones the business rules require, so a load can
+# break them; keys are the declared primary keys.
 SPECS: dict[str, TableSpec] = {
     "departments": TableSpec("departments", ("dept_id",), ("dept_id", "dept_name")),
-    "employees": TableSpec("employees", ("emp_id",), ("emp_id", "last_name"), EMPLOYEE_DEFAULTS),
+    "employees": TableSpec("employees", ("emp_id",), ("emp_id", "first_name", "last_name", "hire_date"),
+                           EMPLOYEE_DEFAULTS),
     "projects": TableSpec("projects", ("project_id",), ("project_id", "project_name")),
-    "assignments": TableSpec("assignments", ("assignment_id",), ("assignment_id", "project_id")),
+    "assignments": TableSpec("assignments", ("assignment_id",),
+                             ("assignment_id", "employee_id", "project_id", "assignment_date")),
     "staff_changes": TableSpec("staff_changes", ("change_seq",), ("change_seq", "emp_id", "op")),
-    "shop_customers": TableSpec("shop_customers", ("customer_id",)),
+    "shop_customers": TableSpec("shop_customers", ("customer_id",), ("customer_id", "name", "email")),
     "products": TableSpec("products", ("product_id",), ("product_id", "name", "price")),
-    "shop_orders": TableSpec("shop_orders", ("order_id",)),
-    "order_lines": TableSpec("order_lines", ("line_id",), ("line_id", "order_id", "quantity")),
-    "db_roles": TableSpec("db_roles", ("role_name",)),
-    "db_objects": TableSpec("db_objects", ("object_id",)),
-    "access_log": TableSpec("access_log", ("seq",)),
+    "shop_orders": TableSpec("shop_orders", ("order_id",), ("order_id", "customer_id", "order_date")),
+    "order_lines": TableSpec("order_lines", ("line_id",),
+                             ("line_id", "order_id", "product_id", "quantity", "unit_price")),
+    "db_roles": TableSpec("db_roles", ("role_name",), ("role_name",)),
+    "db_objects": TableSpec("db_objects", ("object_id",), ("object_id", "schema_name", "object_name", "owner")),
+    "access_log": TableSpec("access_log", ("seq",), ("seq", "action", "kind", "grantee")),
 }
