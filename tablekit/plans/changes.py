@@ -8,6 +8,7 @@ computed from the old row; a row changes only where its condition is true.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
 
@@ -433,17 +434,51 @@ def apply_changes(employees: DataFrame, changes: DataFrame) -> DataFrame:
     return j.where(~changed | (F.col("_c_op") != "D")).select(*cols)
 
 
-def upsert_staff_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the staff change feed to employees and record the applied batches.
+@dataclass
+class FeedState:
+    """What a change-feed merge leaves behind for the next run: the new
+    table, the batches applied so far, and per emp_id the change_seq of
+    the change that decided its row."""
+
+    table: DataFrame
+    applied_batches: DataFrame
+    marks: DataFrame
+
+
+def merge_change_feed(employees: DataFrame, changes: DataFrame, applied_batches: DataFrame | None = None,
+                      marks: DataFrame | None = None) -> FeedState:
+    """Apply the batches of a change feed not applied before.
+
+    Batches in applied_batches are skipped, so a restarted or repeated run
+    applies none twice; a change no newer than the mark of its emp_id (the
+    change_seq that last decided that row) is ignored, so a late, older
+    change never overwrites a newer one."""
+    fresh = changes
+    if applied_batches is not None:
+        fresh = fresh.join(applied_batches.select("batch_id"), "batch_id", "left_anti")
+    if marks is not None:
+        fresh = (fresh.join(marks.select("emp_id", F.col("change_seq").alias("_mark")), "emp_id", "left")
+                 .where(F.col("_mark").isNull() | (F.col("change_seq") > F.col("_mark"))).drop("_mark"))
+    table = apply_changes(employees, fresh)
+    new_batches = fresh.select("batch_id").distinct()
+    ledger = new_batches if applied_batches is None else applied_batches.select("batch_id").unionByName(
+        new_batches).distinct()
+    winners = fresh.groupBy("emp_id").agg(F.max("change_seq").alias("change_seq"))
+    new_marks = winners if marks is None else (
+        marks.select("emp_id", "change_seq").unionByName(winners)
+        .groupBy("emp_id").agg(F.max("change_seq").alias("change_seq")))
+    return FeedState(table, ledger, new_marks)
+
 
-    Batches already in the ledger of applied batches are skipped, so a run
-    restarted after a stop, or rerun on its own output, applies none twice."""
+def upsert_staff_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the staff change feed into employees and write the new table,
+    the ledger of applied batches and the per-employee change marks."""
     e, c = load(spark, data_dir, "employees", "staff_changes")
     ws = _workspace(spark, "upsert_staff_changes", employees=e)
-    ledger = c.select("batch_id").distinct()
-    table = ws.publish("employees", apply_changes(e, c))
-    ws.publish("applied_batches", ledger)
-    return table
+    state = merge_change_feed(e, c)
+    ws.publish("applied_batches", state.applied_batches)
+    ws.publish("change_marks", state.marks)
+    return ws.publish("employees", state.table)
 
 
 UPSERT_STAFF_CHANGES_SQL = """

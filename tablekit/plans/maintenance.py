@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tablekit.plans.common import load
@@ -35,15 +37,22 @@ def compare_copy(name: str, source: DataFrame, copy: DataFrame) -> DataFrame:
         (F.col("_worst") == 0).alias("verified"))
 
 
-def backup(spark: SparkSession, data_dir: str, backup_dir: str, tables: list[str]) -> DataFrame:
-    """Write each table's copy under backup_dir, then verify every copy."""
-    reports = []
-    for name in tables:
-        source = load(spark, data_dir, name)
-        path = f"{backup_dir.rstrip('/')}/{name}"
-        write_table(source, path)
-        copy = spark.read.parquet(path)
-        reports.append(compare_copy(name, source, copy))
+def backup(spark: SparkSession, data_dir: str, backup_dir: str, tables: list[str],
+           parallel: int = 4) -> DataFrame:
+    """Write each table's copy under backup_dir, then verify every copy.
+
+    The copies are independent jobs, so they are submitted from a few
+    threads at once and Spark schedules their tasks side by side; the
+    verification of all tables then runs as one job."""
+    root = backup_dir.rstrip("/")
+
+    def copy(name: str) -> None:
+        write_table(load(spark, data_dir, name), f"{root}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(copy, tables))
+    reports = [compare_copy(name, load(spark, data_dir, name), spark.read.parquet(f"{root}/{name}"))
+               for name in tables]
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from tablekit.functions import completed_years, exact_mean, rounded, scaled
 from tablekit.operators.changes import assign_serial, conform, delete_where, update_where
 from tablekit.operators.views import CheckedView, StoredSummary, ViewRegistry, keyed_diff
-from tablekit.plans.changes import apply_changes, misfits
+from tablekit.plans.changes import apply_changes, merge_change_feed, misfits
 from tablekit.sources.schemas import SCHEMAS
 
 EMP = SCHEMAS["employees"]
@@ -119,3 +119,22 @@ def test_change_feed_is_idempotent_and_order_free(spark):
 def test_misfits_find_values_too_wide_for_smallint(spark):
     df = emp_rows(spark, [(1, 40000, Decimal("1.00"), "A"), (2, 12, Decimal("1.00"), "A")])
     assert [r["emp_id"] for r in misfits(df).collect()] == [1]
+
+
+def test_feed_merge_skips_applied_batches_and_older_changes(spark):
+    # Made-up feed in two deliveries; the second holds a change for emp 1
+    # older than the one already applied, and a repeat of batch 1.
+    employees = emp_rows(spark, [(1, 10, Decimal("1.00"), "A")])
+    schema = SCHEMAS["staff_changes"]
+    first = spark.createDataFrame([(5, 1, "U", "N", "L", None, 11, Decimal("9.00"), "B", None, 1)], schema)
+    second = spark.createDataFrame([(5, 1, "U", "N", "L", None, 11, Decimal("9.00"), "B", None, 1),
+                                    (3, 1, "U", "O", "L", None, 12, Decimal("8.00"), "C", None, 2),
+                                    (7, 2, "I", "P", "Q", None, 13, None, "Active", None, 2)], schema)
+    s1 = merge_change_feed(employees, first)
+    s2 = merge_change_feed(s1.table, second, s1.applied_batches, s1.marks)
+    got = {r["emp_id"]: r for r in s2.table.collect()}
+    assert got[1]["salary"] == Decimal("9.00") and got[1]["dept_id"] == 11
+    assert got[2]["last_name"] == "Q"
+    assert sorted(r[0] for r in s2.applied_batches.collect()) == [1, 2]
+    s3 = merge_change_feed(s2.table, second.unionByName(first), s2.applied_batches, s2.marks)
+    assert sorted(map(tuple, s3.table.collect())) == sorted(map(tuple, s2.table.collect()))
