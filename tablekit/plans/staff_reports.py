@@ -486,3 +486,19 @@ l AS (SELECT assignment_date, CAST(loaded_at AS DATE) - assignment_date AS late
 SELECT CAST(date_trunc('month', assignment_date) AS DATE) AS month, count(*) AS rows,
        count(*) FILTER (WHERE late > 30) AS late_rows, CAST(max(late) AS INTEGER) AS max_lateness_days
 FROM l GROUP BY 1"""
+
+
+def top_paid_employees(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k best-paid employees, highest first, ties by emp_id; NULL
+    salaries are left out. ORDER BY ... LIMIT k runs as a distributed top-k:
+    each partition keeps its k best rows and only those are merged."""
+    e = load(spark, data_dir, "employees")
+    return (e.where(F.col("salary").isNotNull())
+            .select("emp_id", full_name().alias("full_name"), "dept_id", "salary")
+            .orderBy(F.col("salary").desc(), F.col("emp_id").asc())
+            .limit(k))
+
+
+TOP_PAID_EMPLOYEES_SQL = f"""
+SELECT emp_id, {FULL_NAME_SQL} AS full_name, dept_id, salary FROM employees
+WHERE salary IS NOT NULL ORDER BY salary DESC, emp_id LIMIT 10"""

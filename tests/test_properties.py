@@ -138,3 +138,22 @@ def test_feed_merge_skips_applied_batches_and_older_changes(spark):
     assert sorted(r[0] for r in s2.applied_batches.collect()) == [1, 2]
     s3 = merge_change_feed(s2.table, second.unionByName(first), s2.applied_batches, s2.marks)
     assert sorted(map(tuple, s3.table.collect())) == sorted(map(tuple, s2.table.collect()))
+
+
+def test_natural_join_uses_every_shared_name(spark):
+    from tablekit.operators.joins import natural_join
+    a = spark.createDataFrame([(1, 10, "x"), (2, 20, "y"), (3, None, "z")], "k int, m int, a string")
+    b = spark.createDataFrame([(1, 10, "p"), (2, 21, "q"), (3, None, "r")], "k int, m int, b string")
+    got = natural_join(a, b).collect()
+    assert [tuple(r) for r in got] == [(1, 10, "x", "p")]
+    assert natural_join(a, b).columns == ["k", "m", "a", "b"]
+    c = spark.createDataFrame([("u",)], "c string")
+    assert natural_join(a, c).count() == 3
+
+
+def test_top_paid_is_sorted(spark, small_dir):
+    from tablekit.plans.staff_reports import TOP_PAID_EMPLOYEES_SQL, top_paid_employees
+    from tests.oracle import duck
+    got = [tuple(r) for r in top_paid_employees(spark, small_dir).collect()]
+    want = [tuple(r) for r in duck(small_dir).execute(TOP_PAID_EMPLOYEES_SQL).fetchall()]
+    assert got == want
