@@ -261,7 +261,7 @@ def unassigned_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """EXCEPT (distinct): all employees minus those an assignment names."""
     e, a = load(spark, data_dir, "employees", "assignments")
     everyone = e.select("emp_id", full_name().alias("full_name"))
-    assigned = (e.join(a.select(F.col("employee_id").alias("emp_id")), "emp_id", "left_semi")
+    assigned = (e.join(a.select(F.col("employee_id").alias("emp_id")).distinct(), "emp_id", "left_semi")
                 .select("emp_id", full_name().alias("full_name")))
     return everyone.subtract(assigned)
 
@@ -274,9 +274,11 @@ WHERE emp_id IN (SELECT employee_id FROM assignments)"""
 
 
 def employees_with_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """EXISTS as a semi join: each employee once, however many assignments."""
+    """EXISTS as a semi join: each employee once, however many assignments.
+    The assignment side is reduced to distinct employee ids map-side first,
+    so a busy employee's rows never meet in one task."""
     e, a = load(spark, data_dir, "employees", "assignments")
-    return (e.join(a.select(F.col("employee_id").alias("emp_id")), "emp_id", "left_semi")
+    return (e.join(a.select(F.col("employee_id").alias("emp_id")).distinct(), "emp_id", "left_semi")
             .select("emp_id", full_name().alias("full_name")))
 
 
@@ -289,7 +291,8 @@ def employees_on_active_projects(spark: SparkSession, data_dir: str) -> DataFram
     """IN over a join: assignments semi-joined to Active projects, then to employees."""
     e, a, p = load(spark, data_dir, "employees", "assignments", "projects")
     active = p.where(F.col("status") == "Active").select("project_id")
-    staff = a.join(active, "project_id", "left_semi").select(F.col("employee_id").alias("emp_id"))
+    staff = (a.select("project_id", "employee_id").distinct()
+             .join(active, "project_id", "left_semi").select(F.col("employee_id").alias("emp_id")).distinct())
     return e.join(staff, "emp_id", "left_semi").select("emp_id", full_name().alias("full_name"))
 
 
@@ -344,15 +347,18 @@ FROM employees e LEFT JOIN h ON h.employee_id = e.emp_id"""
 def busy_projects_distinct_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per project name: hours and distinct staff, kept above 150 hours.
 
-    Distinct staff cannot be summed across projects sharing a name, so
-    (project_id, employee_id) pairs are deduplicated first: the pair key
-    spreads the hot project over many tasks, then the name-level counts are
-    plain aggregates."""
+    Hours are summed per project_id and staff reduced to distinct
+    (project_id, employee_id) pairs before anything meets the projects
+    table, so the hot project arrives as one partial sum and its distinct
+    staff; distinct staff cannot be added across projects sharing a name,
+    so the pairs are made distinct again per name."""
     a, p = load(spark, data_dir, "assignments", "projects")
-    named = (drop_copies(a.select("assignment_id", "project_id", "employee_id", "hours_worked"), "assignment_id")
-             .join(p.select("project_id", "project_name"), "project_id"))
-    hours = named.groupBy("project_name").agg(F.sum("hours_worked").alias("total_hours"))
-    staff = (named.where(F.col("employee_id").isNotNull()).select("project_name", "employee_id").distinct()
+    once = drop_copies(a.select("assignment_id", "project_id", "employee_id", "hours_worked"), "assignment_id")
+    names = p.select("project_id", "project_name")
+    hours = (once.groupBy("project_id").agg(F.sum("hours_worked").alias("_h"))
+             .join(names, "project_id").groupBy("project_name").agg(F.sum("_h").alias("total_hours")))
+    staff = (once.where(F.col("employee_id").isNotNull()).select("project_id", "employee_id").distinct()
+             .join(names, "project_id").select("project_name", "employee_id").distinct()
              .groupBy("project_name").agg(F.count(F.lit(1)).alias("employee_count")))
     return (hours.where(F.col("total_hours") > 150).join(staff, "project_name", "left")
             .select("project_name", F.col("total_hours").cast(T.DecimalType(25, 1)).alias("total_hours"),
