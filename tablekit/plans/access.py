@@ -66,19 +66,20 @@ def effective_access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reassign_owner(spark: SparkSession, data_dir: str, departing: str = "auditors",
-                   successor: str = "db_owners") -> DataFrame:
+                   successor: str = "db_owners", out_dir: str | None = None) -> DataFrame:
     """REASSIGN OWNED BY departing TO successor, then DROP OWNED BY departing:
     objects change owner (none is dropped), and the departing role's
     privileges in force and memberships are removed from the access state."""
     objects, log = load(spark, data_dir, "db_objects", "access_log")
     new_objects = objects.withColumn(
         "owner", F.when(F.col("owner") == departing, F.lit(successor)).otherwise(F.col("owner")))
-    ws = _workspace(spark, "reassign_owner", db_objects=objects)
-    ws.publish("db_objects", new_objects)
-    ws.publish("privileges_in_force", privileges_in_force(expand_privileges(log, objects))
-               .where(F.col("grantee") != departing))
-    ws.publish("memberships_in_force", memberships_in_force(log)
-               .where((F.col("member") != departing) & (F.col("role") != departing)))
+    ws = _workspace(spark, "reassign_owner", out_dir, db_objects=objects)
+    ws.publish_all({
+        "db_objects": new_objects,
+        "privileges_in_force": privileges_in_force(expand_privileges(log, objects))
+        .where(F.col("grantee") != departing),
+        "memberships_in_force": memberships_in_force(log)
+        .where((F.col("member") != departing) & (F.col("role") != departing))})
     return new_objects.select("object_id", "schema_name", "object_name", "owner")
 
 

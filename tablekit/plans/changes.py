@@ -28,15 +28,17 @@ SALARY = T.DecimalType(10, 2)
 AS_OF = date(2027, 1, 1)
 
 
-def _workspace(spark: SparkSession, job: str, **tables: DataFrame) -> Workspace:
-    ws = Workspace(spark, run_dir(spark, job))
+def _workspace(spark: SparkSession, job: str, out_dir: str | None = None, **tables: DataFrame) -> Workspace:
+    """Where a job publishes: out_dir when given, else a fresh run folder."""
+    ws = Workspace(spark, out_dir or run_dir(spark, job))
     for name, df in tables.items():
         ws.attach(name, df)
     return ws
 
 
-def _publish(spark: SparkSession, job: str, name: str, change: Change, **inputs: DataFrame) -> DataFrame:
-    ws = _workspace(spark, job, **inputs)
+def _publish(spark: SparkSession, job: str, name: str, change: Change, out_dir: str | None = None,
+             **inputs: DataFrame) -> DataFrame:
+    ws = _workspace(spark, job, out_dir, **inputs)
     ws.publish(name, change.table)
     return change.affected
 
@@ -49,10 +51,10 @@ def raise_all(employees: DataFrame, factor: str) -> Change:
                          scaled("salary", factor, SALARY).alias("new_salary")])
 
 
-def salary_increase_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def salary_increase_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """UPDATE employees SET salary = salary * 1.10 (exact, rounded half up)."""
     e = load(spark, data_dir, "employees")
-    return _publish(spark, "salary_increase_all", "employees", raise_all(e, "1.10"), employees=e)
+    return _publish(spark, "salary_increase_all", "employees", raise_all(e, "1.10"), out_dir, employees=e)
 
 
 SALARY_INCREASE_ALL_SQL = """
@@ -65,9 +67,9 @@ def promote_senior(employees: DataFrame) -> Change:
                         ["emp_id", F.col("status").alias("old_status"), F.lit("Senior").alias("new_status")])
 
 
-def promote_senior_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def promote_senior_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     e = load(spark, data_dir, "employees")
-    return _publish(spark, "promote_senior_status", "employees", promote_senior(e), employees=e)
+    return _publish(spark, "promote_senior_status", "employees", promote_senior(e), out_dir, employees=e)
 
 
 PROMOTE_SENIOR_STATUS_SQL = """
@@ -87,9 +89,9 @@ def label_salary_bands(employees: DataFrame) -> Change:
                   employees.select("emp_id", band.alias("salary_band")))
 
 
-def salary_band_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def salary_band_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     e = load(spark, data_dir, "employees")
-    return _publish(spark, "salary_band_labels", "employees", label_salary_bands(e), employees=e)
+    return _publish(spark, "salary_band_labels", "employees", label_salary_bands(e), out_dir, employees=e)
 
 
 SALARY_BAND_LABELS_SQL = """
@@ -103,9 +105,9 @@ def reset_inactive_dept(employees: DataFrame) -> Change:
                         ["emp_id", F.col("dept_id").alias("old_dept_id")])
 
 
-def reset_dept_for_inactive(spark: SparkSession, data_dir: str) -> DataFrame:
+def reset_dept_for_inactive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     e = load(spark, data_dir, "employees")
-    return _publish(spark, "reset_dept_for_inactive", "employees", reset_inactive_dept(e), employees=e)
+    return _publish(spark, "reset_dept_for_inactive", "employees", reset_inactive_dept(e), out_dir, employees=e)
 
 
 RESET_DEPT_FOR_INACTIVE_SQL = "SELECT emp_id, dept_id AS old_dept_id FROM employees WHERE status = 'Inactive'"
@@ -123,10 +125,10 @@ def budget_from_mean_salary(departments: DataFrame, employees: DataFrame) -> Cha
     return Change(table, affected)
 
 
-def dept_budget_from_avg_salary(spark: SparkSession, data_dir: str) -> DataFrame:
+def dept_budget_from_avg_salary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     d, e = load(spark, data_dir, "departments", "employees")
     return _publish(spark, "dept_budget_from_avg_salary", "departments", budget_from_mean_salary(d, e),
-                    departments=d)
+                    out_dir, departments=d)
 
 
 DEPT_BUDGET_FROM_AVG_SALARY_SQL = f"""
@@ -154,9 +156,9 @@ def it_raise(employees: DataFrame, departments: DataFrame) -> Change:
     return Change(change.table.drop("_in"), change.affected)
 
 
-def it_raise_returning(spark: SparkSession, data_dir: str) -> DataFrame:
+def it_raise_returning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     e, d = load(spark, data_dir, "employees", "departments")
-    return _publish(spark, "it_raise_returning", "employees", it_raise(e, d), employees=e)
+    return _publish(spark, "it_raise_returning", "employees", it_raise(e, d), out_dir, employees=e)
 
 
 IT_RAISE_RETURNING_SQL = """
@@ -174,9 +176,9 @@ def promote_sales(employees: DataFrame, departments: DataFrame) -> Change:
     return Change(change.table.drop("_in"), change.affected)
 
 
-def sales_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_promotion(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     e, d = load(spark, data_dir, "employees", "departments")
-    return _publish(spark, "sales_promotion", "employees", promote_sales(e, d), employees=e)
+    return _publish(spark, "sales_promotion", "employees", promote_sales(e, d), out_dir, employees=e)
 
 
 SALES_PROMOTION_SQL = """
@@ -197,9 +199,9 @@ def raise_by_budget(employees: DataFrame, departments: DataFrame) -> Change:
     return Change(table, affected)
 
 
-def raise_by_department_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+def raise_by_department_budget(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     e, d = load(spark, data_dir, "employees", "departments")
-    return _publish(spark, "raise_by_department_budget", "employees", raise_by_budget(e, d), employees=e)
+    return _publish(spark, "raise_by_department_budget", "employees", raise_by_budget(e, d), out_dir, employees=e)
 
 
 RAISE_BY_DEPARTMENT_BUDGET_SQL = """
@@ -220,9 +222,9 @@ def extend_projects(projects: DataFrame, employees: DataFrame) -> Change:
     return Change(change.table.select(*projects.columns), change.affected)
 
 
-def extend_busy_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+def extend_busy_projects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     p, e = load(spark, data_dir, "projects", "employees")
-    return _publish(spark, "extend_busy_projects", "projects", extend_projects(p, e), projects=p)
+    return _publish(spark, "extend_busy_projects", "projects", extend_projects(p, e), out_dir, projects=p)
 
 
 EXTEND_BUSY_PROJECTS_SQL = """
@@ -239,9 +241,9 @@ def delete_terminated(employees: DataFrame) -> Change:
     return delete_where(employees, cond)
 
 
-def delete_terminated_returning(spark: SparkSession, data_dir: str) -> DataFrame:
+def delete_terminated_returning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     e = load(spark, data_dir, "employees")
-    return _publish(spark, "delete_terminated_returning", "employees", delete_terminated(e), employees=e)
+    return _publish(spark, "delete_terminated_returning", "employees", delete_terminated(e), out_dir, employees=e)
 
 
 DELETE_TERMINATED_RETURNING_SQL = """
@@ -258,10 +260,10 @@ def delete_unreferenced_departments(departments: DataFrame, projects: DataFrame)
     return Change(kept, gone.select("dept_id", "dept_name", "location"))
 
 
-def delete_departments_without_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+def delete_departments_without_projects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     d, p = load(spark, data_dir, "departments", "projects")
     return _publish(spark, "delete_departments_without_projects", "departments",
-                    delete_unreferenced_departments(d, p), departments=d)
+                    delete_unreferenced_departments(d, p), out_dir, departments=d)
 
 
 DELETE_DEPARTMENTS_WITHOUT_PROJECTS_SQL = """
@@ -273,14 +275,13 @@ def archive_inactive(employees: DataFrame, archive: DataFrame | None = None) ->
     return archive_rows(employees, F.col("status") == "Inactive", archive)
 
 
-def archive_inactive_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_inactive_employees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Move status 'Inactive' rows to employee_archive (created empty with the
     employees columns when absent) and remove them from employees."""
     e = load(spark, data_dir, "employees")
-    ws = _workspace(spark, "archive_inactive_employees", employees=e)
+    ws = _workspace(spark, "archive_inactive_employees", out_dir, employees=e)
     remaining, archive, moved = archive_inactive(e)
-    ws.publish("employee_archive", archive)
-    ws.publish("employees", remaining)
+    ws.publish_all({"employee_archive": archive, "employees": remaining})
     return moved
 
 
@@ -310,10 +311,10 @@ def hire(employees: DataFrame, batch: DataFrame, as_of: date = AS_OF) -> tuple[D
     return hires.join(rows.select("emp_id", "salary", "status"), "emp_id"), employees.unionByName(rows)
 
 
-def hire_new_staff(spark: SparkSession, data_dir: str) -> DataFrame:
+def hire_new_staff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     e, c = load(spark, data_dir, "employees", "staff_changes")
     hires, table = hire(e, insert_batch(c))
-    ws = _workspace(spark, "hire_new_staff", employees=e)
+    ws = _workspace(spark, "hire_new_staff", out_dir, employees=e)
     ws.publish("employees", table)
     return hires.select("change_seq", "emp_id", F.concat("first_name", F.lit(" "), "last_name").alias("full_name"),
                         "salary", "status", "hire_date")
@@ -335,11 +336,11 @@ def new_names_only(employees: DataFrame, batch: DataFrame) -> DataFrame:
     return batch.join(names, ["first_name", "last_name"], "left_anti")
 
 
-def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
+def insert_if_absent(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     e, c = load(spark, data_dir, "employees", "staff_changes")
     fresh = new_names_only(e, insert_batch(c))
     hires, table = hire(e, fresh)
-    ws = _workspace(spark, "insert_if_absent", employees=e)
+    ws = _workspace(spark, "insert_if_absent", out_dir, employees=e)
     ws.publish("employees", table)
     return hires.select("change_seq", "first_name", "last_name")
 
@@ -388,11 +389,11 @@ def misfits(employees: DataFrame) -> DataFrame:
     return employees.where(bad)
 
 
-def migrate_employee_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def migrate_employee_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     e = load(spark, data_dir, "employees")
     if not misfits(e).isEmpty():
         raise ValueError("employees holds values that do not fit the new column types; nothing written")
-    ws = _workspace(spark, "migrate_employee_schema", employees=e)
+    ws = _workspace(spark, "migrate_employee_schema", out_dir, employees=e)
     return ws.publish("employees", migrate_employees(e))
 
 
@@ -470,15 +471,15 @@ def merge_change_feed(employees: DataFrame, changes: DataFrame, applied_batches:
     return FeedState(table, ledger, new_marks)
 
 
-def upsert_staff_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_staff_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the staff change feed into employees and write the new table,
     the ledger of applied batches and the per-employee change marks."""
     e, c = load(spark, data_dir, "employees", "staff_changes")
-    ws = _workspace(spark, "upsert_staff_changes", employees=e)
+    ws = _workspace(spark, "upsert_staff_changes", out_dir, employees=e)
     state = merge_change_feed(e, c)
-    ws.publish("applied_batches", state.applied_batches)
-    ws.publish("change_marks", state.marks)
-    return ws.publish("employees", state.table)
+    written = ws.publish_all({"employees": state.table, "applied_batches": state.applied_batches,
+                              "change_marks": state.marks})
+    return written["employees"]
 
 
 UPSERT_STAFF_CHANGES_SQL = """

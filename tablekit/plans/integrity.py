@@ -102,7 +102,7 @@ UNION ALL SELECT 'projects', project_id, 'end_after_start' FROM projects WHERE e
 UNION ALL SELECT 'employees', emp_id, 'salary_positive' FROM employees WHERE salary <= 0"""
 
 
-def products_delete_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_delete_restrict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """DELETE products priced <= 0 under ON DELETE RESTRICT: a product that
     order lines refer to is blocked; the rest are removed."""
     pr, ol = load(spark, data_dir, "products", "order_lines")
@@ -110,7 +110,7 @@ def products_delete_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
     verdict = (reference_counts(doomed, "product_id", ol.select("product_id"), "product_id", "referencing_lines")
                .withColumn("deletable", F.col("referencing_lines") == 0))
     deletable = verdict.where("deletable").select("product_id")
-    ws = _workspace(spark, "products_delete_restrict", products=pr)
+    ws = _workspace(spark, "products_delete_restrict", out_dir, products=pr)
     ws.publish("products", pr.join(deletable, "product_id", "left_anti"))
     return verdict
 
@@ -121,7 +121,7 @@ FROM products p LEFT JOIN order_lines l ON l.product_id = p.product_id
 WHERE p.price <= 0 GROUP BY p.product_id"""
 
 
-def delete_customers_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+def delete_customers_cascade(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Delete customers registered before 2019-07-01, cascading to their
     orders and those orders' lines. Doomed rows are found parent first
     with semi joins on the keys; the kept tables are the anti joins."""
@@ -129,12 +129,10 @@ def delete_customers_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     doomed_c = cu.where(hit(F.col("registration_date") < F.lit(date(2019, 7, 1))))
     kept_c = cu.where(~hit(F.col("registration_date") < F.lit(date(2019, 7, 1))))
     doomed_o, kept_o = cascade(doomed_c, "customer_id", so, "customer_id")
-    ws = _workspace(spark, "delete_customers_cascade", shop_customers=cu, shop_orders=so, order_lines=ol)
+    ws = _workspace(spark, "delete_customers_cascade", out_dir, shop_customers=cu, shop_orders=so, order_lines=ol)
     doomed_o = ws.publish("doomed_orders", doomed_o.select("order_id"))
     doomed_l, kept_l = cascade(doomed_o, "order_id", ol, "order_id")
-    ws.publish("shop_customers", kept_c)
-    ws.publish("shop_orders", kept_o)
-    ws.publish("order_lines", kept_l)
+    ws.publish_all({"shop_customers": kept_c, "shop_orders": kept_o, "order_lines": kept_l})
     return (doomed_c.select(F.lit("shop_customers").alias("table_name"), F.col("customer_id").alias("row_id"))
             .unionByName(doomed_o.select(F.lit("shop_orders").alias("table_name"), F.col("order_id").alias("row_id")))
             .unionByName(doomed_l.select(F.lit("order_lines").alias("table_name"), F.col("line_id").alias("row_id"))))
@@ -148,7 +146,7 @@ UNION ALL SELECT 'shop_orders', order_id FROM o
 UNION ALL SELECT 'order_lines', line_id FROM order_lines WHERE order_id IN (SELECT order_id FROM o)"""
 
 
-def add_unique_email_constraint(spark: SparkSession, data_dir: str) -> DataFrame:
+def add_unique_email_constraint(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """ADD CONSTRAINT shop_customers_email_key UNIQUE (email): validate the
     existing rows; the rule is recorded only if nothing breaks it, and
     recorded rules are what validate_shop_tables checks later writes with."""
@@ -158,7 +156,7 @@ def add_unique_email_constraint(spark: SparkSession, data_dir: str) -> DataFrame
                        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violating_rows"))
               .select(F.lit("shop_customers_email_key").alias("constraint_name"), "violating_values",
                       "violating_rows", (F.col("violating_values") == 0).alias("adopted")))
-    ws = _workspace(spark, "add_unique_email_constraint")
+    ws = _workspace(spark, "add_unique_email_constraint", out_dir)
     stored = ws.publish("constraint_checks", report)
     ws.publish("adopted_constraints", stored.where("adopted")
                .select("constraint_name", F.lit("shop_customers").alias("table_name"),
@@ -172,15 +170,14 @@ SELECT 'shop_customers_email_key' AS constraint_name, count(*) AS violating_valu
        CAST(COALESCE(sum(n), 0) AS BIGINT) AS violating_rows, count(*) = 0 AS adopted FROM d"""
 
 
-def _quarantine(ws: Workspace, name: str, table: DataFrame, id_col: str, violations: DataFrame) -> None:
-    """Write the accepted rows of a table and its quarantined rows with their rules."""
+def _split_quarantine(name: str, table: DataFrame, id_col: str, violations: DataFrame) -> dict[str, DataFrame]:
+    """The accepted rows of a table and its quarantined rows with their rules."""
     bad = violations.where(F.col("table_name") == name)
     ids = bad.select(F.col("row_id").alias("_rid")).distinct()
     accepted = table.join(ids, F.col(id_col) == F.col("_rid"), "left_anti")
     rules = bad.groupBy(F.col("row_id").alias("_rid")).agg(F.sort_array(F.collect_set("rule")).alias("rules"))
     quarantined = table.join(rules, F.col(id_col) == F.col("_rid"), "inner").drop("_rid")
-    ws.publish(name, accepted)
-    ws.publish(f"{name}_quarantine", quarantined)
+    return {name: accepted, f"{name}_quarantine": quarantined}
 
 
 def shop_violations(cu: DataFrame, so: DataFrame, ol: DataFrame, pr: DataFrame) -> DataFrame:
@@ -211,15 +208,15 @@ def shop_violations(cu: DataFrame, so: DataFrame, ol: DataFrame, pr: DataFrame)
     return c_rules.unionByName(o_rules).unionByName(l_rules)
 
 
-def validate_shop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_shop_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check the shop tables against their rules, then write accepted rows
     and quarantined rows (with the rules each broke) per table."""
     cu, so, ol, pr = load(spark, data_dir, "shop_customers", "shop_orders", "order_lines", "products")
-    ws = _workspace(spark, "validate_shop_tables")
+    ws = _workspace(spark, "validate_shop_tables", out_dir)
     violations = ws.publish("violations", shop_violations(cu, so, ol, pr))
-    _quarantine(ws, "shop_customers", cu, "customer_id", violations)
-    _quarantine(ws, "shop_orders", so, "order_id", violations)
-    _quarantine(ws, "order_lines", ol, "line_id", violations)
+    ws.publish_all({**_split_quarantine("shop_customers", cu, "customer_id", violations),
+                    **_split_quarantine("shop_orders", so, "order_id", violations),
+                    **_split_quarantine("order_lines", ol, "line_id", violations)})
     return violations
 
 
@@ -257,17 +254,17 @@ def staff_violations(e: DataFrame, p: DataFrame, a: DataFrame, d: DataFrame) ->
     return e_rules.unionByName(a_rules)
 
 
-def ingest_staff_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_staff_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load employees, projects and assignments under their declared schemas,
     keep each repeated assignment load once, quarantine rows that break a
     reference rule, and write the clean tables and the quarantine."""
     e, p, a, d = load(spark, data_dir, "employees", "projects", "assignments", "departments")
-    ws = _workspace(spark, "ingest_staff_tables")
+    ws = _workspace(spark, "ingest_staff_tables", out_dir)
     a1 = ws.publish("assignments_deduplicated", drop_copies(a, "assignment_id"))
     violations = ws.publish("quarantine_rules", staff_violations(e, p, a1, d))
-    _quarantine(ws, "employees", e, "emp_id", violations)
-    _quarantine(ws, "assignments", a1, "assignment_id", violations)
-    ws.publish("projects", p)
+    ws.publish_all({**_split_quarantine("employees", e, "emp_id", violations),
+                    **_split_quarantine("assignments", a1, "assignment_id", violations),
+                    "projects": p})
     return violations
 
 

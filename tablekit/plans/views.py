@@ -53,7 +53,7 @@ def in_dept_101():
     return F.col("dept_id") == 101
 
 
-def view_update_through(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_update_through(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """UPDATE dept_101_view SET salary = salary + 1000 WHERE salary < 50000,
     written to employees; the view read afterwards shows the new salaries."""
     e = load(spark, data_dir, "employees")
@@ -61,7 +61,7 @@ def view_update_through(spark: SparkSession, data_dir: str) -> DataFrame:
     new_salary = (F.col("salary") + F.lit(Decimal(1000))).cast(SALARY)
     change = view.update(e, F.col("salary") < 50000, {"salary": new_salary},
                          ["emp_id", F.col("salary").alias("old_salary"), new_salary.alias("new_salary")])
-    ws = _workspace(spark, "view_update_through", employees=e)
+    ws = _workspace(spark, "view_update_through", out_dir, employees=e)
     ws.publish("employees", change.table)
     return change.affected
 
@@ -71,7 +71,7 @@ SELECT emp_id, salary AS old_salary, CAST(salary + 1000 AS DECIMAL(10,2)) AS new
 FROM employees WHERE dept_id = 101 AND salary < 50000"""
 
 
-def view_insert_check_option(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_insert_check_option(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """INSERT new hires through the checked view of department 101: rows the
     view would not show are rejected and written apart; accepted rows get
     new keys and the defaults of the columns the view hides."""
@@ -82,7 +82,7 @@ def view_insert_check_option(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     start = e.agg(F.coalesce(F.max("emp_id"), F.lit(0)).alias("m")).first()["m"]
     keyed = assign_serial(accepted, "change_seq", "emp_id", int(start)).withColumn("hire_date", F.lit(AS_OF))
-    ws = _workspace(spark, "view_insert_check_option", employees=e)
+    ws = _workspace(spark, "view_insert_check_option", out_dir, employees=e)
     ws.publish("employees", e.unionByName(conform(keyed, SCHEMAS["employees"], EMPLOYEE_DEFAULTS)))
     ws.publish("rejected_inserts", rejected)
     return batch.select("change_seq", "dept_id", hit(in_dept_101()).alias("accepted"))
@@ -92,11 +92,11 @@ VIEW_INSERT_CHECK_OPTION_SQL = """
 SELECT DISTINCT change_seq, dept_id, COALESCE(dept_id = 101, false) AS accepted FROM staff_changes WHERE op = 'I'"""
 
 
-def snapshot_it_staff(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_it_staff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """CREATE TEMP TABLE AS SELECT ... dept 101, then raise every salary:
     the snapshot is written before the change, so it keeps old salaries."""
     e = load(spark, data_dir, "employees")
-    ws = _workspace(spark, "snapshot_it_staff", employees=e)
+    ws = _workspace(spark, "snapshot_it_staff", out_dir, employees=e)
     snapshot = ws.publish("it_staff_snapshot", e.where(F.col("dept_id") == 101))
     snapshot.createOrReplaceTempView("it_staff_snapshot")
     ws.publish("employees", raise_all(e, "1.10").table)

@@ -8,6 +8,8 @@ plan's lineage: later steps read files, not an ever longer plan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -50,3 +52,23 @@ class Workspace:
         current = self.spark.read.schema(schema).parquet(path)
         self._tables[name] = current
         return current
+
+    def publish_all(self, tables: dict[str, DataFrame], parallel: int = 4) -> dict[str, DataFrame]:
+        """Publish several independent tables, submitting their write jobs
+        from a few threads so Spark runs their tasks side by side. Tables
+        are made current only after every write has succeeded."""
+        planned = {name: (self._versions.get(name, 0) + 1, df) for name, df in tables.items()}
+
+        def write(item):
+            name, (version, df) = item
+            write_table(df, f"{self.root}/{name}/v{version}")
+            return name, version, df.schema
+
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(planned)))) as pool:
+            written = list(pool.map(write, planned.items()))
+        out = {}
+        for name, version, schema in written:
+            self._versions[name] = version
+            self._tables[name] = self.spark.read.schema(schema).parquet(f"{self.root}/{name}/v{version}")
+            out[name] = self._tables[name]
+        return out
