@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tablekit.operators.access import (ALL_PRIVILEGES, effective_privileges, expand_privileges,
                                        memberships_in_force, privileges_in_force, role_closure as closure_of)
-from tablekit.plans.changes import _workspace
-from tablekit.plans.common import load
+from tablekit.plans.common import job_workspace, load
 
 _ALL_SQL = ", ".join(f"'{p}'" for p in ALL_PRIVILEGES)
 
@@ -73,7 +72,7 @@ def reassign_owner(spark: SparkSession, data_dir: str, departing: str = "auditor
     objects, log = load(spark, data_dir, "db_objects", "access_log")
     new_objects = objects.withColumn(
         "owner", F.when(F.col("owner") == departing, F.lit(successor)).otherwise(F.col("owner")))
-    ws = _workspace(spark, "reassign_owner", out_dir, db_objects=objects)
+    ws = job_workspace(spark, "reassign_owner", out_dir, db_objects=objects)
     ws.publish_all({
         "db_objects": new_objects,
         "privileges_in_force": privileges_in_force(expand_privileges(log, objects))

@@ -15,30 +15,20 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-from tablekit.functions import exact_mean, full_name, rounded, scaled
-from tablekit.operators.changes import (Change, archive_rows, assign_serial, conform, delete_where, hit,
-                                        update_where)
+from tablekit.functions import exact_mean, rounded, scaled
+from tablekit.operators.changes import Change, archive_rows, assign_serial, conform, delete_where, update_where
 from tablekit.operators.dedupe import drop_copies, latest_per_key
-from tablekit.plans.common import dept_ids_named, load, sql_mean, sql_round_div
-from tablekit.session import ensure_checkpoint_dir, run_dir
-from tablekit.sources.schemas import EMPLOYEE_DEFAULTS, SCHEMAS
-from tablekit.sources.storage import Workspace
+from tablekit.plans.common import dept_ids_named, job_workspace, load, sql_mean
+from tablekit.session import ensure_checkpoint_dir
+from tablekit.sources.schemas import EMPLOYEE_DEFAULTS
 
 SALARY = T.DecimalType(10, 2)
 AS_OF = date(2027, 1, 1)
 
 
-def _workspace(spark: SparkSession, job: str, out_dir: str | None = None, **tables: DataFrame) -> Workspace:
-    """Where a job publishes: out_dir when given, else a fresh run folder."""
-    ws = Workspace(spark, out_dir or run_dir(spark, job))
-    for name, df in tables.items():
-        ws.attach(name, df)
-    return ws
-
-
 def _publish(spark: SparkSession, job: str, name: str, change: Change, out_dir: str | None = None,
              **inputs: DataFrame) -> DataFrame:
-    ws = _workspace(spark, job, out_dir, **inputs)
+    ws = job_workspace(spark, job, out_dir, **inputs)
     ws.publish(name, change.table)
     return change.affected
 
@@ -279,7 +269,7 @@ def archive_inactive_employees(spark: SparkSession, data_dir: str, out_dir: str
     """Move status 'Inactive' rows to employee_archive (created empty with the
     employees columns when absent) and remove them from employees."""
     e = load(spark, data_dir, "employees")
-    ws = _workspace(spark, "archive_inactive_employees", out_dir, employees=e)
+    ws = job_workspace(spark, "archive_inactive_employees", out_dir, employees=e)
     remaining, archive, moved = archive_inactive(e)
     ws.publish_all({"employee_archive": archive, "employees": remaining})
     return moved
@@ -314,7 +304,7 @@ def hire(employees: DataFrame, batch: DataFrame, as_of: date = AS_OF) -> tuple[D
 def hire_new_staff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     e, c = load(spark, data_dir, "employees", "staff_changes")
     hires, table = hire(e, insert_batch(c))
-    ws = _workspace(spark, "hire_new_staff", out_dir, employees=e)
+    ws = job_workspace(spark, "hire_new_staff", out_dir, employees=e)
     ws.publish("employees", table)
     return hires.select("change_seq", "emp_id", F.concat("first_name", F.lit(" "), "last_name").alias("full_name"),
                         "salary", "status", "hire_date")
@@ -340,7 +330,7 @@ def insert_if_absent(spark: SparkSession, data_dir: str, out_dir: str | None = N
     e, c = load(spark, data_dir, "employees", "staff_changes")
     fresh = new_names_only(e, insert_batch(c))
     hires, table = hire(e, fresh)
-    ws = _workspace(spark, "insert_if_absent", out_dir, employees=e)
+    ws = job_workspace(spark, "insert_if_absent", out_dir, employees=e)
     ws.publish("employees", table)
     return hires.select("change_seq", "first_name", "last_name")
 
@@ -393,7 +383,7 @@ def migrate_employee_schema(spark: SparkSession, data_dir: str, out_dir: str | N
     e = load(spark, data_dir, "employees")
     if not misfits(e).isEmpty():
         raise ValueError("employees holds values that do not fit the new column types; nothing written")
-    ws = _workspace(spark, "migrate_employee_schema", out_dir, employees=e)
+    ws = job_workspace(spark, "migrate_employee_schema", out_dir, employees=e)
     return ws.publish("employees", migrate_employees(e))
 
 
@@ -475,7 +465,7 @@ def upsert_staff_changes(spark: SparkSession, data_dir: str, out_dir: str | None
     """Merge the staff change feed into employees and write the new table,
     the ledger of applied batches and the per-employee change marks."""
     e, c = load(spark, data_dir, "employees", "staff_changes")
-    ws = _workspace(spark, "upsert_staff_changes", out_dir, employees=e)
+    ws = job_workspace(spark, "upsert_staff_changes", out_dir, employees=e)
     state = merge_change_feed(e, c)
     written = ws.publish_all({"employees": state.table, "applied_batches": state.applied_batches,
                               "change_marks": state.marks})

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tablekit.session import run_dir
+from tablekit.sources.storage import Workspace
 from tablekit.sources.tables import read_table
 
 
@@ -12,6 +14,15 @@ def load(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame] | D
     return frames[0] if len(frames) == 1 else frames
 
 
+def job_workspace(spark: SparkSession, job: str, out_dir: str | None = None, **tables: DataFrame) -> Workspace:
+    """Where a job publishes: out_dir when given, else a fresh run folder
+    under the shared folder. tables are attached as the current versions."""
+    ws = Workspace(spark, out_dir or run_dir(spark, job))
+    for name, df in tables.items():
+        ws.attach(name, df)
+    return ws
+
+
 def dept_ids_named(departments: DataFrame, name: str) -> DataFrame:
     """dept_id of every department whose name is exactly name."""
     return departments.where(F.col("dept_name") == F.lit(name)).select("dept_id")

@@ -16,10 +16,8 @@ from tablekit.operators.changes import hit
 from tablekit.operators.constraints import (cascade, duplicate_values, key_violations, orphans,
                                             reference_counts, row_rule_violations)
 from tablekit.operators.dedupe import drop_copies
-from tablekit.plans.changes import _workspace
-from tablekit.plans.common import load
+from tablekit.plans.common import job_workspace, load
 from tablekit.sources.schemas import SPECS
-from tablekit.sources.storage import Workspace
 
 
 def check_unique_emails(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +108,7 @@ def products_delete_restrict(spark: SparkSession, data_dir: str, out_dir: str |
     verdict = (reference_counts(doomed, "product_id", ol.select("product_id"), "product_id", "referencing_lines")
                .withColumn("deletable", F.col("referencing_lines") == 0))
     deletable = verdict.where("deletable").select("product_id")
-    ws = _workspace(spark, "products_delete_restrict", out_dir, products=pr)
+    ws = job_workspace(spark, "products_delete_restrict", out_dir, products=pr)
     ws.publish("products", pr.join(deletable, "product_id", "left_anti"))
     return verdict
 
@@ -129,7 +127,7 @@ def delete_customers_cascade(spark: SparkSession, data_dir: str, out_dir: str |
     doomed_c = cu.where(hit(F.col("registration_date") < F.lit(date(2019, 7, 1))))
     kept_c = cu.where(~hit(F.col("registration_date") < F.lit(date(2019, 7, 1))))
     doomed_o, kept_o = cascade(doomed_c, "customer_id", so, "customer_id")
-    ws = _workspace(spark, "delete_customers_cascade", out_dir, shop_customers=cu, shop_orders=so, order_lines=ol)
+    ws = job_workspace(spark, "delete_customers_cascade", out_dir, shop_customers=cu, shop_orders=so, order_lines=ol)
     doomed_o = ws.publish("doomed_orders", doomed_o.select("order_id"))
     doomed_l, kept_l = cascade(doomed_o, "order_id", ol, "order_id")
     ws.publish_all({"shop_customers": kept_c, "shop_orders": kept_o, "order_lines": kept_l})
@@ -156,7 +154,7 @@ def add_unique_email_constraint(spark: SparkSession, data_dir: str, out_dir: str
                        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violating_rows"))
               .select(F.lit("shop_customers_email_key").alias("constraint_name"), "violating_values",
                       "violating_rows", (F.col("violating_values") == 0).alias("adopted")))
-    ws = _workspace(spark, "add_unique_email_constraint", out_dir)
+    ws = job_workspace(spark, "add_unique_email_constraint", out_dir)
     stored = ws.publish("constraint_checks", report)
     ws.publish("adopted_constraints", stored.where("adopted")
                .select("constraint_name", F.lit("shop_customers").alias("table_name"),
@@ -212,7 +210,7 @@ def validate_shop_tables(spark: SparkSession, data_dir: str, out_dir: str | None
     """Check the shop tables against their rules, then write accepted rows
     and quarantined rows (with the rules each broke) per table."""
     cu, so, ol, pr = load(spark, data_dir, "shop_customers", "shop_orders", "order_lines", "products")
-    ws = _workspace(spark, "validate_shop_tables", out_dir)
+    ws = job_workspace(spark, "validate_shop_tables", out_dir)
     violations = ws.publish("violations", shop_violations(cu, so, ol, pr))
     ws.publish_all({**_split_quarantine("shop_customers", cu, "customer_id", violations),
                     **_split_quarantine("shop_orders", so, "order_id", violations),
@@ -259,7 +257,7 @@ def ingest_staff_tables(spark: SparkSession, data_dir: str, out_dir: str | None
     keep each repeated assignment load once, quarantine rows that break a
     reference rule, and write the clean tables and the quarantine."""
     e, p, a, d = load(spark, data_dir, "employees", "projects", "assignments", "departments")
-    ws = _workspace(spark, "ingest_staff_tables", out_dir)
+    ws = job_workspace(spark, "ingest_staff_tables", out_dir)
     a1 = ws.publish("assignments_deduplicated", drop_copies(a, "assignment_id"))
     violations = ws.publish("quarantine_rules", staff_violations(e, p, a1, d))
     ws.publish_all({**_split_quarantine("employees", e, "emp_id", violations),

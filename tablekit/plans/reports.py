@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-from tablekit.functions import exact_mean, full_name, rounded
+from tablekit.functions import full_name, rounded
 from tablekit.operators.views import ViewRegistry
 from tablekit.plans.common import load, sql_mean, sql_round_div
 from tablekit.plans.staff_reports import FULL_NAME_SQL

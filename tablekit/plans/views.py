@@ -12,8 +12,8 @@ from pyspark.sql import types as T
 from tablekit.functions import full_name
 from tablekit.operators.changes import assign_serial, conform, hit
 from tablekit.operators.views import CheckedView, StoredSummary, ViewRegistry, keyed_diff
-from tablekit.plans.changes import AS_OF, SALARY, _workspace, insert_batch, raise_all
-from tablekit.plans.common import load
+from tablekit.plans.changes import AS_OF, SALARY, insert_batch, raise_all
+from tablekit.plans.common import job_workspace, load
 from tablekit.plans.reports import project_overview
 from tablekit.session import ensure_checkpoint_dir, run_dir
 from tablekit.sources.schemas import EMPLOYEE_DEFAULTS, SCHEMAS
@@ -61,7 +61,7 @@ def view_update_through(spark: SparkSession, data_dir: str, out_dir: str | None
     new_salary = (F.col("salary") + F.lit(Decimal(1000))).cast(SALARY)
     change = view.update(e, F.col("salary") < 50000, {"salary": new_salary},
                          ["emp_id", F.col("salary").alias("old_salary"), new_salary.alias("new_salary")])
-    ws = _workspace(spark, "view_update_through", out_dir, employees=e)
+    ws = job_workspace(spark, "view_update_through", out_dir, employees=e)
     ws.publish("employees", change.table)
     return change.affected
 
@@ -82,7 +82,7 @@ def view_insert_check_option(spark: SparkSession, data_dir: str, out_dir: str |
     ensure_checkpoint_dir(spark)
     start = e.agg(F.coalesce(F.max("emp_id"), F.lit(0)).alias("m")).first()["m"]
     keyed = assign_serial(accepted, "change_seq", "emp_id", int(start)).withColumn("hire_date", F.lit(AS_OF))
-    ws = _workspace(spark, "view_insert_check_option", out_dir, employees=e)
+    ws = job_workspace(spark, "view_insert_check_option", out_dir, employees=e)
     ws.publish("employees", e.unionByName(conform(keyed, SCHEMAS["employees"], EMPLOYEE_DEFAULTS)))
     ws.publish("rejected_inserts", rejected)
     return batch.select("change_seq", "dept_id", hit(in_dept_101()).alias("accepted"))
@@ -96,7 +96,7 @@ def snapshot_it_staff(spark: SparkSession, data_dir: str, out_dir: str | None =
     """CREATE TEMP TABLE AS SELECT ... dept 101, then raise every salary:
     the snapshot is written before the change, so it keeps old salaries."""
     e = load(spark, data_dir, "employees")
-    ws = _workspace(spark, "snapshot_it_staff", out_dir, employees=e)
+    ws = job_workspace(spark, "snapshot_it_staff", out_dir, employees=e)
     snapshot = ws.publish("it_staff_snapshot", e.where(F.col("dept_id") == 101))
     snapshot.createOrReplaceTempView("it_staff_snapshot")
     ws.publish("employees", raise_all(e, "1.10").table)
