@@ -123,9 +123,13 @@ def project_overview(p: DataFrame, d: DataFrame, e: DataFrame, with_location: bo
     """Projects with their department's headcount, grouped on name, budget,
     department name (and location); NULL group keys group together."""
     keys = ["project_name", "budget", "dept_name"] + (["location"] if with_location else [])
+    # The team is counted for the matched department only: a project whose
+    # dept_id names no department has team 0 even if employees share that id.
+    depts = d.select(F.col("dept_id").alias("_did"), "dept_name", "location")
+    teams = _headcounts(e).withColumnRenamed("dept_id", "_tid")
     return (p.select("project_name", "budget", "dept_id")
-            .join(d.select("dept_id", "dept_name", "location"), "dept_id", "left")
-            .join(_headcounts(e), "dept_id", "left")
+            .join(depts, F.col("dept_id") == F.col("_did"), "left")
+            .join(teams, F.col("_did") == F.col("_tid"), "left")
             .groupBy(*keys)
             .agg(F.coalesce(F.sum("_team"), F.lit(0)).cast("bigint").alias(
                 "team_size" if with_location else "employee_count")))

@@ -157,3 +157,15 @@ def test_top_paid_is_sorted(spark, small_dir):
     got = [tuple(r) for r in top_paid_employees(spark, small_dir).collect()]
     want = [tuple(r) for r in duck(small_dir).execute(TOP_PAID_EMPLOYEES_SQL).fetchall()]
     assert got == want
+
+
+def test_project_overview_counts_matched_departments_only(spark):
+    from tablekit.plans.reports import project_overview
+    # Made-up rows: project 2 names department 99, which does not exist but
+    # which two employees also carry; its team must be 0.
+    d = spark.createDataFrame([(1, "IT", "X")], "dept_id int, dept_name string, location string")
+    e = spark.createDataFrame([(1, 1), (2, 1), (3, 99), (4, 99)], "emp_id bigint, dept_id int")
+    p = spark.createDataFrame([("A", Decimal("1.00"), 1), ("B", Decimal("2.00"), 99), ("C", None, None)],
+                              "project_name string, budget decimal(12,2), dept_id int")
+    got = {r["project_name"]: r["team_size"] for r in project_overview(p, d, e).collect()}
+    assert got == {"A": 2, "B": 0, "C": 0}
