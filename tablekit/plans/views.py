@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from tablekit.functions import full_name
-from tablekit.operators.changes import assign_serial, conform, hit
+from tablekit.operators.changes import hit
 from tablekit.operators.views import CheckedView, StoredSummary, ViewRegistry, keyed_diff
-from tablekit.plans.changes import AS_OF, SALARY, insert_batch, raise_all
+from tablekit.plans.changes import SALARY, hire, insert_batch, raise_all
 from tablekit.plans.common import job_workspace, load
 from tablekit.plans.reports import project_overview
-from tablekit.session import ensure_checkpoint_dir, run_dir
-from tablekit.sources.schemas import EMPLOYEE_DEFAULTS, SCHEMAS
+from tablekit.session import run_dir
 
 
 def hr_view(employees: DataFrame) -> DataFrame:
@@ -79,12 +78,9 @@ def view_insert_check_option(spark: SparkSession, data_dir: str, out_dir: str |
     batch = insert_batch(c).select("change_seq", "first_name", "last_name", "email", "dept_id")
     view = CheckedView(in_dept_101(), check_option=True)
     accepted, rejected = view.split_insert(batch)
-    ensure_checkpoint_dir(spark)
-    start = e.agg(F.coalesce(F.max("emp_id"), F.lit(0)).alias("m")).first()["m"]
-    keyed = assign_serial(accepted, "change_seq", "emp_id", int(start)).withColumn("hire_date", F.lit(AS_OF))
+    _, table = hire(e, accepted)
     ws = job_workspace(spark, "view_insert_check_option", out_dir, employees=e)
-    ws.publish("employees", e.unionByName(conform(keyed, SCHEMAS["employees"], EMPLOYEE_DEFAULTS)))
-    ws.publish("rejected_inserts", rejected)
+    ws.publish_all({"employees": table, "rejected_inserts": rejected})
     return batch.select("change_seq", "dept_id", hit(in_dept_101()).alias("accepted"))
 
 

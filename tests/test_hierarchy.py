@@ -59,3 +59,12 @@ def test_long_chain(spark):
     got = run(spark, rows)
     assert got == brute(rows)
     assert got[299] == (1, 298)
+
+
+def test_real_tables_match_brute_force(spark, odd_dir):
+    from tablekit.plans.hierarchy import management_chain
+    from tests.oracle import duck
+    rows = duck(odd_dir).execute("SELECT emp_id, manager_id FROM employees").fetchall()
+    want = brute(rows)
+    got = {r["emp_id"]: (r["top_manager_id"], r["levels"]) for r in management_chain(spark, odd_dir).collect()}
+    assert got == want
