@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tablekit.plans.changes import IMAGE_COLUMNS, apply_changes
 from tablekit.sources.schemas import SCHEMAS
-from tablekit.streaming.sinks import batch_folder_writer
+from tablekit.streaming.sinks import batch_folder_writer, emitted
 
 
 def winners_stream(spark: SparkSession, feed_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -39,5 +39,4 @@ def run_staff_upsert(spark: SparkSession, feed_dir: str, checkpoint_dir: str, si
 
 def current_employees(spark: SparkSession, employees: DataFrame, sink_dir: str) -> DataFrame:
     """employees with every change applied so far."""
-    emitted = spark.read.parquet(sink_dir)
-    return apply_changes(employees, emitted.drop("batch_id"))
+    return apply_changes(employees, emitted(spark, sink_dir).drop("batch_id"))

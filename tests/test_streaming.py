@@ -59,3 +59,18 @@ def test_staff_upsert_restart_and_late_old_change(spark, tmp_path):
     assert set(got) == {1, 3}
     assert got[1]["last_name"] == "New" and got[1]["salary"] == Decimal("9.00")
     assert got[3]["last_name"] == "H" and got[3]["salary"] is None
+
+
+def test_replayed_attempt_counts_once(spark, tmp_path):
+    # Made-up loads; a second attempt of batch 0 is written next to the
+    # first, as a replay after a failed commit would.
+    a = SCHEMAS["assignments"]
+    t0 = dt.datetime(2024, 1, 1, 8)
+    rows = [(1, 10, 100, Decimal("2.0"), dt.date(2024, 1, 1), t0), (2, 11, 100, Decimal("1.0"), dt.date(2024, 1, 1), t0)]
+    feed, ckpt, sink = str(tmp_path / "feed"), str(tmp_path / "ckpt"), str(tmp_path / "sink")
+    _write(spark, rows, a, feed + "/part=1")
+    run_project_hours(spark, feed, ckpt, sink)
+    first = spark.read.parquet(sink).where("batch_id = 0").drop("batch_id", "attempt")
+    first.write.parquet(sink + "/batch_id=0/attempt=zzzz")
+    got = {r["project_id"]: (r["assignments"], r["total_hours"]) for r in project_hours_result(spark, sink).collect()}
+    assert got == {100: (2, Decimal("3.0"))}
