@@ -79,16 +79,16 @@ def effective_privileges(roles: DataFrame, objects: DataFrame, direct: DataFrame
                          closure: DataFrame) -> DataFrame:
     """(role_name, object_id, privilege) each db_roles role can exercise.
 
-    A role holds what is granted to it or to any role it reaches, and what
-    it or a reached role owns (all seven privileges). Superusers hold all
-    seven on every object; that attribute is not inherited.
+    A role holds the privileges granted to it or to any role it reaches
+    through memberships. On top of those, an owner holds all seven on its
+    own objects and a superuser all seven on every object; neither
+    ownership nor superuser status passes through memberships.
 
     Privileges travel as a 7-bit mask per (holder, object), so the join of
-    reachable roles with holdings moves one row per object instead of one
+    reachable roles with grants moves one row per object instead of one
     per privilege, and bit_or merges paths map-side before the shuffle."""
     full = (1 << len(ALL_PRIVILEGES)) - 1
     held = (direct.select("grantee", "object_id", _mask(F.col("privilege")).alias("mask"))
-            .unionByName(objects.select(F.col("owner").alias("grantee"), "object_id", F.lit(full).alias("mask")))
             .groupBy("grantee", "object_id").agg(F.bit_or("mask").alias("mask")))
     names = roles.select("role_name")
     reach = (names.select(F.col("role_name"), F.col("role_name").alias("via"))
@@ -96,11 +96,13 @@ def effective_privileges(roles: DataFrame, objects: DataFrame, direct: DataFrame
                           .select(F.col("member").alias("role_name"), F.col("role_name").alias("via"))))
     inherited = (reach.join(held, F.col("via") == F.col("grantee"))
                  .select("role_name", "object_id", "mask"))
+    owned = (objects.join(names, objects["owner"] == names["role_name"], "left_semi")
+             .select(F.col("owner").alias("role_name"), "object_id", F.lit(full).alias("mask")))
     # Every object for every superuser is the answer itself; Spark
     # broadcasts the superuser list when its measured size allows.
     supers = (objects.select("object_id")
               .crossJoin(roles.where("is_superuser").select("role_name"))
               .select("role_name", "object_id", F.lit(full).alias("mask")))
-    return (inherited.unionByName(supers)
+    return (inherited.unionByName(owned).unionByName(supers)
             .groupBy("role_name", "object_id").agg(F.bit_or("mask").alias("mask"))
             .select("role_name", "object_id", F.explode(_unmask(F.col("mask"))).alias("privilege")))

@@ -67,8 +67,9 @@ def effective_access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def reassign_owner(spark: SparkSession, data_dir: str, departing: str = "auditors",
                    successor: str = "db_owners", out_dir: str | None = None) -> DataFrame:
     """REASSIGN OWNED BY departing TO successor, then DROP OWNED BY departing:
-    objects change owner (none is dropped), and the departing role's
-    privileges in force and memberships are removed from the access state."""
+    objects change owner (none is dropped), and what was granted to the
+    departing role (its privileges in force and its memberships in other
+    roles) is removed from the written access state."""
     objects, log = load(spark, data_dir, "db_objects", "access_log")
     new_objects = objects.withColumn(
         "owner", F.when(F.col("owner") == departing, F.lit(successor)).otherwise(F.col("owner")))
@@ -77,8 +78,7 @@ def reassign_owner(spark: SparkSession, data_dir: str, departing: str = "auditor
         "db_objects": new_objects,
         "privileges_in_force": privileges_in_force(expand_privileges(log, objects))
         .where(F.col("grantee") != departing),
-        "memberships_in_force": memberships_in_force(log)
-        .where((F.col("member") != departing) & (F.col("role") != departing))})
+        "memberships_in_force": memberships_in_force(log).where(F.col("member") != departing)})
     return new_objects.select("object_id", "schema_name", "object_name", "owner")
 
 

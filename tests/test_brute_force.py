@@ -105,9 +105,10 @@ def _effective_by_replay(data_dir):
     for (g, t, p), a in priv.items():
         if a == "GRANT":
             held[g].add((t, p))
+    owned = defaultdict(set)
     for oid, _, _, owner, _ in objects:
         for p in ALL_PRIVILEGES:
-            held[owner].add((oid, p))
+            owned[owner].add((oid, p))
     out = set()
     for name, superuser in roles:
         reach, todo = {name}, [name]
@@ -119,6 +120,7 @@ def _effective_by_replay(data_dir):
                     todo.append(y)
         for x in reach:
             out |= {(name, t, p) for t, p in held[x]}
+        out |= {(name, t, p) for t, p in owned[name]}
         if superuser:
             out |= {(name, o[0], p) for o in objects for p in ALL_PRIVILEGES}
     return out

@@ -143,7 +143,7 @@ def test_reassign_owner_drops_departing_access(spark, small_dir, tmp_path):
     objects = access.reassign_owner(spark, small_dir, out_dir=out)
     assert objects.where("owner = 'auditors'").isEmpty()
     assert table(spark, out, "privileges_in_force").where("grantee = 'auditors'").isEmpty()
-    assert table(spark, out, "memberships_in_force").where("member = 'auditors' OR role = 'auditors'").isEmpty()
+    assert table(spark, out, "memberships_in_force").where("member = 'auditors'").isEmpty()
 
 
 def test_unique_rule_recorded_only_when_adopted(spark, odd_dir, tmp_path):
