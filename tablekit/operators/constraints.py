@@ -61,3 +61,34 @@ def cascade(doomed_parent: DataFrame, pk: str, child: DataFrame, fk: str) -> tup
     keys = doomed_parent.select(F.col(pk).alias("_pk"))
     cond = F.col(fk) == F.col("_pk")
     return child.join(keys, cond, "left_semi"), child.join(keys, cond, "left_anti")
+
+
+def batch_violations(batch: DataFrame, table: DataFrame, table_name: str, key: str,
+                     rules: dict[str, Column] | None = None, not_null: tuple[str, ...] = ()) -> DataFrame:
+    """(table_name, row_id, rule) for every way a batch would break its
+    table: row rules, NOT NULL columns, keys repeated inside the batch and
+    keys the table already holds. Evaluated before anything is written."""
+    all_rules = dict(rules or {})
+    for c in not_null:
+        all_rules[f"{c}_not_null"] = F.col(c).isNull()
+    checks = row_rule_violations(batch, table_name, key, all_rules) if all_rules else None
+    repeated = (duplicate_values(batch.select(key), [key], "_n")
+                .select(F.lit(table_name).alias("table_name"), F.col(key).cast("bigint").alias("row_id"),
+                        F.lit("key_repeated").alias("rule")))
+    taken = (batch.select(key).join(table.select(key).distinct(), key, "left_semi").distinct()
+             .select(F.lit(table_name).alias("table_name"), F.col(key).cast("bigint").alias("row_id"),
+                     F.lit("key_exists").alias("rule")))
+    out = repeated.unionByName(taken)
+    return out if checks is None else checks.unionByName(out)
+
+
+def insert_checked(table: DataFrame, batch: DataFrame, table_name: str, key: str,
+                   rules: dict[str, Column] | None = None, not_null: tuple[str, ...] = ()) -> DataFrame:
+    """The table with the batch appended, or ValueError if any batch row
+    breaks a rule: like a constrained INSERT, one bad row rejects it all.
+    The check runs as its own job before the caller writes anything."""
+    bad = batch_violations(batch, table, table_name, key, rules, not_null)
+    if not bad.isEmpty():
+        counts = {r["rule"]: r["n"] for r in bad.groupBy("rule").agg(F.count(F.lit(1)).alias("n")).collect()}
+        raise ValueError(f"batch rejected for {table_name}: {counts}")
+    return table.unionByName(batch.select(*table.columns))

@@ -352,7 +352,9 @@ MIGRATED_EMPLOYEES = T.StructType([
     T.StructField("status", T.StringType()), T.StructField("employment_status", T.StringType()),
     T.StructField("updated_at", T.TimestampNTZType()),
 ])
-MIGRATED_DEFAULTS = {"employment_status": "ACTIVE"}
+# Defaults of the migrated table: rows inserted after the migration get
+# employment_status 'ACTIVE' when they leave it out, besides the old defaults.
+MIGRATED_DEFAULTS = {**EMPLOYEE_DEFAULTS, "employment_status": "ACTIVE"}
 
 
 def migrate_employees(employees: DataFrame) -> DataFrame:
@@ -366,7 +368,8 @@ def migrate_employees(employees: DataFrame) -> DataFrame:
         if f.name in present:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
         else:
-            cols.append(F.lit(MIGRATED_DEFAULTS.get(f.name)).cast(f.dataType).alias(f.name))
+            backfill = MIGRATED_DEFAULTS.get(f.name) if f.name == "employment_status" else None
+            cols.append(F.lit(backfill).cast(f.dataType).alias(f.name))
     return employees.select(*cols)
 
 

@@ -169,3 +169,35 @@ def test_project_overview_counts_matched_departments_only(spark):
                               "project_name string, budget decimal(12,2), dept_id int")
     got = {r["project_name"]: r["team_size"] for r in project_overview(p, d, e).collect()}
     assert got == {"A": 2, "B": 0, "C": 0}
+
+
+def test_checked_insert_rejects_whole_batch(spark):
+    from tablekit.operators.constraints import batch_violations, insert_checked
+    from tablekit.sources.values import values
+    table = values(spark, "products", ["product_id", "name", "price", "stock_quantity"],
+                   [(1, "Desk", Decimal("10.00"), 3)])
+    good = values(spark, "products", ["product_id", "name", "price", "stock_quantity"],
+                  [(2, "Lamp", Decimal("5.00"), 1), (3, "Pen", Decimal("1.00"), 0)])
+    rules = {"price_nonnegative": F.col("price") < 0}
+    assert insert_checked(table, good, "products", "product_id", rules, ("name",)).count() == 3
+    bad = values(spark, "products", ["product_id", "name", "price", "stock_quantity"],
+                 [(1, "Desk", Decimal("10.00"), 3), (4, None, Decimal("-1.00"), 2), (5, "Cup", None, 1),
+                  (5, "Cup", None, 1)])
+    found = {(r["row_id"], r["rule"]) for r in batch_violations(bad, table, "products", "product_id", rules,
+                                                                 ("name",)).collect()}
+    assert found == {(1, "key_exists"), (4, "price_nonnegative"), (4, "name_not_null"), (5, "key_repeated")}
+    with pytest.raises(ValueError):
+        insert_checked(table, bad, "products", "product_id", rules, ("name",))
+
+
+def test_defaults_fill_omitted_columns_after_migration(spark):
+    from tablekit.operators.changes import insert_rows
+    from tablekit.plans.changes import MIGRATED_DEFAULTS, migrate_employees
+    from tablekit.sources.values import values
+    old = emp_rows(spark, [(1, 10, Decimal("5.00"), "A")])
+    migrated = migrate_employees(old)
+    assert migrated.first()["employment_status"] == "ACTIVE" and migrated.first()["salary"] == Decimal("5.00")
+    batch = values(spark, "employees", ["emp_id", "last_name"], [(2, "New")])
+    after = {r["emp_id"]: r for r in insert_rows(migrated, batch, MIGRATED_DEFAULTS).collect()}
+    assert after[2]["employment_status"] == "ACTIVE" and after[2]["salary"] == Decimal("40000.00")
+    assert after[2]["middle_name"] is None and after[1]["employment_status"] == "ACTIVE"
