@@ -201,3 +201,11 @@ def test_defaults_fill_omitted_columns_after_migration(spark):
     after = {r["emp_id"]: r for r in insert_rows(migrated, batch, MIGRATED_DEFAULTS).collect()}
     assert after[2]["employment_status"] == "ACTIVE" and after[2]["salary"] == Decimal("40000.00")
     assert after[2]["middle_name"] is None and after[1]["employment_status"] == "ACTIVE"
+
+
+def test_command_line_finds_queries():
+    from tablekit.__main__ import find_query
+    from tablekit.plans.reports import report_dept_dashboard
+    assert find_query("report_dept_dashboard") is report_dept_dashboard
+    with pytest.raises(SystemExit):
+        find_query("no_such_query")
