@@ -3,11 +3,13 @@
 Replays the ordered statements of a payroll round on the staff tables:
 snapshot, raises, status and band updates, department budget
 recomputation, deletes, hires with generated keys, conditional inserts,
-archiving and project extensions. Each statement reads the version its
-predecessor published and publishes a new one, so a statement always sees
-every earlier change, the plan never grows from step to step, and a failed
-run leaves whole versions behind. The job returns one row per statement
-with the number of rows it affected.
+archiving and project extensions. Each statement reads the current version
+left by its predecessors, so it sees every earlier change. A table is
+published (written and read back) after every few statements that change
+it and at the end, which bounds the plan a statement builds on without
+paying a write per statement; serial keys are fixed by a checkpoint when
+they are assigned. The job returns one row per statement with the number
+of rows it affected.
 """
 
 from __future__ import annotations
@@ -29,14 +31,19 @@ def _log(step: int, statement: str, table: str, affected: DataFrame) -> DataFram
         "affected_rows")
 
 
-def run_payroll_script(ws: Workspace, as_of: date = ch.AS_OF) -> DataFrame:
+def run_payroll_script(ws: Workspace, as_of: date = ch.AS_OF, publish_every: int = 4) -> DataFrame:
     """Run the script on the workspace tables employees, departments,
     projects and staff_changes; returns the per-statement log."""
     log: list[DataFrame] = []
+    pending: dict[str, int] = {}
 
     def apply(statement: str, table: str, change: Change) -> None:
         log.append(_log(len(log) + 1, statement, table, change.affected))
-        ws.publish(table, change.table)
+        ws.attach(table, change.table)
+        pending[table] = pending.get(table, 0) + 1
+        if pending[table] >= publish_every:
+            ws.publish(table, ws.table(table))
+            pending[table] = 0
 
     def e() -> DataFrame:
         return ws.table("employees")
@@ -74,6 +81,7 @@ def run_payroll_script(ws: Workspace, as_of: date = ch.AS_OF) -> DataFrame:
     ws.publish("employee_archive", archive)
     apply("archive inactive staff", "employees", Change(remaining, moved))
     apply("extend well-staffed projects by 30 days", "projects", ch.extend_projects(p(), e()))
+    ws.publish_all({name: ws.table(name) for name, n in pending.items() if n > 0})
     out = log[0]
     for part in log[1:]:
         out = out.unionByName(part)
