@@ -347,22 +347,21 @@ FROM employees e LEFT JOIN h ON h.employee_id = e.emp_id"""
 def busy_projects_distinct_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per project name: hours and distinct staff, kept above 150 hours.
 
-    Hours are summed per project_id and staff reduced to distinct
-    (project_id, employee_id) pairs before anything meets the projects
-    table, so the hot project arrives as one partial sum and its distinct
-    staff; distinct staff cannot be added across projects sharing a name,
-    so the pairs are made distinct again per name."""
+    One chain of aggregations: assignments are de-duplicated, summed per
+    (project_id, employee_id) so the hot project spreads over its staff,
+    named, summed again per (project_name, employee_id) because staff
+    cannot be added across projects sharing a name, and finally per name,
+    where the non-NULL employee ids are the distinct staff."""
     a, p = load(spark, data_dir, "assignments", "projects")
-    once = drop_copies(a.select("assignment_id", "project_id", "employee_id", "hours_worked"), "assignment_id")
-    names = p.select("project_id", "project_name")
-    hours = (once.groupBy("project_id").agg(F.sum("hours_worked").alias("_h"))
-             .join(names, "project_id").groupBy("project_name").agg(F.sum("_h").alias("total_hours")))
-    staff = (once.where(F.col("employee_id").isNotNull()).select("project_id", "employee_id").distinct()
-             .join(names, "project_id").select("project_name", "employee_id").distinct()
-             .groupBy("project_name").agg(F.count(F.lit(1)).alias("employee_count")))
-    return (hours.where(F.col("total_hours") > 150).join(staff, "project_name", "left")
+    pairs = (drop_copies(a.select("assignment_id", "project_id", "employee_id", "hours_worked"), "assignment_id")
+             .groupBy("project_id", "employee_id").agg(F.sum("hours_worked").alias("_h")))
+    per_name = (pairs.join(p.select("project_id", "project_name"), "project_id")
+                .groupBy("project_name", "employee_id").agg(F.sum("_h").alias("_h")))
+    return (per_name.groupBy("project_name")
+            .agg(F.sum("_h").alias("total_hours"), F.count("employee_id").alias("employee_count"))
+            .where(F.col("total_hours") > 150)
             .select("project_name", F.col("total_hours").cast(T.DecimalType(25, 1)).alias("total_hours"),
-                    F.coalesce(F.col("employee_count"), F.lit(0)).cast("bigint").alias("employee_count")))
+                    F.col("employee_count").cast("bigint").alias("employee_count")))
 
 
 BUSY_PROJECTS_DISTINCT_STAFF_SQL = """
