@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tablekit.operators.changes import hit
-from tablekit.operators.constraints import (cascade, duplicate_values, key_violations, orphans,
+from tablekit.operators.constraints import (cascade, duplicate_values, key_violations,
                                             reference_counts, row_rule_violations)
 from tablekit.operators.dedupe import drop_copies
 from tablekit.plans.common import job_workspace, load
@@ -57,15 +57,36 @@ REFERENCES = [("employees", "dept_id", "emp_id", "departments", "dept_id"),
               ("order_lines", "product_id", "line_id", "products", "product_id")]
 
 
+def reference_violations(child: DataFrame, child_name: str, row_id: str,
+                         refs: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """(reference, row_id, missing_value) for every non-NULL reference of a
+    child table that names no parent row, checking all of the table's
+    references in one scan: each parent's distinct keys are left-joined
+    (broadcast when small), then the broken references are exploded."""
+    flagged = child
+    broken = []
+    for i, (col, parent, pk) in enumerate(refs):
+        keys = parent.select(F.col(pk).alias(f"_k{i}")).distinct()
+        flagged = flagged.join(keys, F.col(col) == F.col(f"_k{i}"), "left")
+        broken.append(F.when(F.col(col).isNotNull() & F.col(f"_k{i}").isNull(),
+                             F.struct(F.lit(f"{child_name}.{col}").alias("reference"),
+                                      F.col(col).cast("bigint").alias("missing_value"))))
+    return (flagged.select(F.col(row_id).cast("bigint").alias("row_id"),
+                           F.explode(F.array_compact(F.array(*broken))).alias("_b"))
+            .select("_b.reference", "row_id", "_b.missing_value"))
+
+
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-NULL references naming no parent: one anti join per reference."""
-    parts = []
+    """Non-NULL references naming no parent, one scan per child table."""
+    by_child: dict[str, list[tuple[str, str, str, str]]] = {}
     for child, col, rid, parent, pk in REFERENCES:
-        c = load(spark, data_dir, child).select(rid, col)
-        p = load(spark, data_dir, parent).select(pk)
-        parts.append(orphans(c, col, p, pk)
-                     .select(F.lit(f"{child}.{col}").alias("reference"), F.col(rid).cast("bigint").alias("row_id"),
-                             F.col(col).cast("bigint").alias("missing_value")))
+        by_child.setdefault(child, []).append((col, rid, parent, pk))
+    parts = []
+    for child, refs in by_child.items():
+        rid = refs[0][1]
+        cols = sorted({rid} | {col for col, _, _, _ in refs})
+        parts.append(reference_violations(load(spark, data_dir, child).select(*cols), child, rid,
+                                          [(col, load(spark, data_dir, parent), pk) for col, _, parent, pk in refs]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
