@@ -209,3 +209,10 @@ def test_command_line_finds_queries():
     assert find_query("report_dept_dashboard") is report_dept_dashboard
     with pytest.raises(SystemExit):
         find_query("no_such_query")
+
+
+def test_orphans_skip_null_references(spark):
+    from tablekit.operators.constraints import orphans
+    child = spark.createDataFrame([(1, 10), (2, None), (3, 99), (4, 10)], "id int, parent int")
+    parent = spark.createDataFrame([(10,), (10,), (11,)], "pk int")
+    assert [r["id"] for r in orphans(child, "parent", parent, "pk").collect()] == [3]
