@@ -29,3 +29,12 @@ def test_rank_matches_direct(spark, rows, nulls_high):
     df = spark.createDataFrame([(i, g, v) for i, (g, v) in enumerate(rows)], "i int, g int, v int")
     got = sorted((r["i"], r["r"]) for r in rank_desc(df, "g", "v", "r", nulls_high).collect())
     assert got == direct_rank(rows, nulls_high)
+
+
+def test_rank_with_one_group_spread_over_partitions(spark):
+    # One group holds most rows with many distinct values, so its values
+    # land in several range partitions and the offsets must carry over.
+    rows = [(i, 1 if i % 10 else 2, (i * 37) % 211 if i % 13 else None) for i in range(3000)]
+    df = spark.createDataFrame(rows, "i int, g int, v int")
+    got = sorted((r["i"], r["r"]) for r in rank_desc(df, "g", "v", "r", True, partitions=16).collect())
+    assert got == direct_rank([(g, v) for _, g, v in rows], True)
