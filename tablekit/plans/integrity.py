@@ -17,6 +17,7 @@ from tablekit.operators.constraints import (cascade, duplicate_values, key_viola
                                             reference_counts, row_rule_violations)
 from tablekit.operators.dedupe import drop_copies
 from tablekit.plans.common import job_workspace, load
+from tablekit.plans.shop import ALLOWED_ORDER_STATUSES
 from tablekit.sources.schemas import SPECS
 
 
@@ -200,7 +201,7 @@ def _split_quarantine(name: str, table: DataFrame, id_col: str, violations: Data
 
 
 def shop_violations(cu: DataFrame, so: DataFrame, ol: DataFrame, pr: DataFrame) -> DataFrame:
-    allowed = ["pending", "processing", "shipped", "delivered", "cancelled"]
+    allowed = ALLOWED_ORDER_STATUSES
     dup_email = duplicate_values(cu.select("email"), ["email"], "_n").select(F.col("email").alias("_dup"))
     cu_flagged = cu.join(dup_email, F.col("email") == F.col("_dup"), "left")
     c_rules = row_rule_violations(cu_flagged, "shop_customers", "customer_id", {

@@ -79,3 +79,47 @@ WITH r AS (SELECT p.product_id, p.category,
            FROM products p LEFT JOIN order_lines l ON l.product_id = p.product_id GROUP BY p.product_id, p.category)
 SELECT product_id, category, revenue,
        CAST(rank() OVER (PARTITION BY category ORDER BY revenue DESC) AS INTEGER) AS revenue_rank FROM r"""
+
+
+# The order statuses the shop accepts, as stored.
+ALLOWED_ORDER_STATUSES = ["pending", "processing", "shipped", "delivered", "cancelled"]
+
+
+def order_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per status after trimming and lower-casing ('unknown' for
+    NULL): how many orders, how many carry that exact allowed spelling, the
+    sum of their non-NULL totals, and whether the normalized status is an
+    allowed one. Shows how much cleaning a status rule would need."""
+    so = load(spark, data_dir, "shop_orders")
+    norm = F.coalesce(F.lower(F.trim(F.col("status"))), F.lit("unknown"))
+    return (so.groupBy(norm.alias("status"))
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.count(F.when(F.col("status").isin(*ALLOWED_ORDER_STATUSES), 1)).alias("exact_spelling"),
+                 F.coalesce(F.sum("total_amount"), F.lit(Decimal(0))).cast(DEC38).alias("total_amount"))
+            .withColumn("allowed", F.col("status").isin(*ALLOWED_ORDER_STATUSES)))
+
+
+ORDER_STATUS_SUMMARY_SQL = """
+SELECT COALESCE(lower(trim(status)), 'unknown') AS status, count(*) AS orders,
+       count(*) FILTER (WHERE status IN ('pending', 'processing', 'shipped', 'delivered', 'cancelled')) AS exact_spelling,
+       CAST(COALESCE(sum(total_amount), 0) AS DECIMAL(38,2)) AS total_amount,
+       COALESCE(lower(trim(status)), 'unknown') IN ('pending', 'processing', 'shipped', 'delivered', 'cancelled') AS allowed
+FROM shop_orders GROUP BY 1"""
+
+
+def customer_email_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emails that differ only in case or surrounding spaces: per normalized
+    email held in two or more spellings, the number of spellings and of
+    customers. An exact UNIQUE rule lets these through."""
+    cu = load(spark, data_dir, "shop_customers")
+    spelled = (cu.where(F.col("email").isNotNull())
+               .groupBy(F.lower(F.trim(F.col("email"))).alias("normalized_email"), F.col("email"))
+               .agg(F.count(F.lit(1)).alias("_n")))
+    return (spelled.groupBy("normalized_email")
+            .agg(F.count(F.lit(1)).alias("spellings"), F.sum("_n").cast("bigint").alias("customers"))
+            .where(F.col("spellings") > 1))
+
+
+CUSTOMER_EMAIL_COLLISIONS_SQL = """
+SELECT lower(trim(email)) AS normalized_email, count(DISTINCT email) AS spellings, count(*) AS customers
+FROM shop_customers WHERE email IS NOT NULL GROUP BY 1 HAVING count(DISTINCT email) > 1"""
