@@ -81,8 +81,8 @@ def assign_serial(batch: DataFrame, order: str, key: str, start_after: Column |
     partition counts its rows (one small row per partition), and every row
     gets its partition's offset plus its position inside the partition,
     which monotonically_increasing_id carries in its lower 33 bits. The
-    batch should be checkpointed or written by the caller so the numbering
-    is computed once.
+    ranged batch is checkpointed, so the numbering is computed once and a
+    lost executor cannot renumber rows.
     """
     spark = batch.sparkSession
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -92,15 +92,16 @@ def assign_serial(batch: DataFrame, order: str, key: str, start_after: Column |
               .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
     ranged = ranged.checkpoint()
     sizes = ranged.groupBy("_pid").count().collect()  # one row per partition
-    offsets, running = {}, 0
+    offsets, running = [], 0
     for row in sorted(sizes, key=lambda r: r["_pid"]):
-        offsets[row["_pid"]] = running
+        offsets.append((row["_pid"], running))
         running += row["count"]
+    # One row per partition: a proven bound, so the table is broadcast.
+    table = spark.createDataFrame(offsets or [(0, 0)], "_pid int, _off long")
     base = start_after if isinstance(start_after, Column) else F.lit(start_after)
-    offset_map = F.create_map(*[F.lit(x) for kv in offsets.items() for x in kv]) if offsets else None
-    offset = F.coalesce(offset_map[F.col("_pid")], F.lit(0)) if offset_map is not None else F.lit(0)
-    return (ranged.withColumn(key, (base + offset + F.col("_pos") + 1).cast("bigint"))
-            .drop("_pid", "_pos"))
+    return (ranged.join(F.broadcast(table), "_pid")
+            .withColumn(key, (base + F.col("_off") + F.col("_pos") + 1).cast("bigint"))
+            .drop("_pid", "_pos", "_off"))
 
 
 def archive_rows(table: DataFrame, predicate: Column, archive: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
