@@ -1,10 +1,12 @@
 """Walks over graphs stored as edge DataFrames.
 
-Both walks iterate a frontier: each round is one distributed join of the
-frontier with the edges, and the result is checkpointed into the shared
-folder so that the plan never grows with the number of rounds and a lost
-executor recomputes one round only. The loop ends when the frontier is
-empty; rounds equal the longest shortest path, not the graph size.
+Every round is one distributed join, checkpointed into the shared folder so
+that the plan never grows with the number of rounds and a lost executor
+recomputes one round only. The transitive closure grows a frontier (rounds
+equal the longest shortest path); the walk to the top of a parent chain
+uses pointer jumping (rounds grow with the logarithm of the chain length)
+and falls back to a step-by-step walk only inside components that contain
+a cycle.
 """
 
 from __future__ import annotations
@@ -73,8 +75,10 @@ def walk_to_top(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """(node, top, levels): follow parent links from every node until the
     link is NULL, names no node, or returns to a node already on this walk.
 
-    Each active walk carries the nodes it has visited, so a cycle ends the
-    walk before a repeat; walks that stop leave the frontier at once.
+    Chains that end at a top settle by pointer jumping. A round in which no
+    further node settles leaves only nodes whose chains run into a cycle;
+    those are walked one link per round, each walk carrying the nodes it
+    visited so it stops before a repeat.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
