@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tablekit.operators.changes import Change, conform, hit, update_where
@@ -85,20 +86,28 @@ class StoredSummary:
     """A materialized view over the shared folder.
 
     Defined WITH NO DATA it cannot be read until its first refresh. Each
-    refresh runs the query in full and writes a new version folder; the
-    current version is switched only after the write succeeds, so a reader
-    sees one whole version or the other, never a mix.
+    refresh runs the query in full and writes a new version folder, then
+    appends one row to the summary's version log (root/_versions); that
+    append is the commit, so a reader sees one whole version or the other,
+    never a mix, and a summary opened again later, from any process, finds
+    the version last committed.
     """
 
     def __init__(self, spark: SparkSession, root: str, query: Callable[[], DataFrame], with_data: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
         self.query = query
-        self.version = 0
-        self._schema = None
-        if with_data:
+        self.version = self._committed()
+        if with_data and not self.populated:
             self.refresh()
 
+    def _committed(self) -> int:
+        try:
+            log = self.spark.read.parquet(f"{self.root}/_versions")
+        except AnalysisException:
+            return 0
+        return int(log.agg(F.coalesce(F.max("version"), F.lit(0))).first()[0])
+
     @property
     def populated(self) -> bool:
         return self.version > 0
@@ -106,13 +115,14 @@ class StoredSummary:
     def read(self) -> DataFrame:
         if not self.populated:
             raise RuntimeError("stored summary has not been populated; refresh it first")
-        return self.spark.read.schema(self._schema).parquet(f"{self.root}/v{self.version}")
+        return self.spark.read.parquet(f"{self.root}/v{self.version}")
 
     def refresh(self) -> DataFrame:
         df = self.query()
-        nxt = self.version + 1
+        nxt = max(self.version, self._committed()) + 1
         write_table(df, f"{self.root}/v{nxt}")
-        self._schema = df.schema
+        (self.spark.createDataFrame([(nxt,)], "version int")
+         .write.mode("append").parquet(f"{self.root}/_versions"))
         self.version = nxt
         return self.read()
 

@@ -216,3 +216,15 @@ def test_orphans_skip_null_references(spark):
     child = spark.createDataFrame([(1, 10), (2, None), (3, 99), (4, 10)], "id int, parent int")
     parent = spark.createDataFrame([(10,), (10,), (11,)], "pk int")
     assert [r["id"] for r in orphans(child, "parent", parent, "pk").collect()] == [3]
+
+
+def test_stored_summary_reopened_finds_committed_version(spark, tmp_path):
+    root = str(tmp_path / "summary")
+    state = {"df": spark.createDataFrame([(1, 10)], "k int, v int")}
+    first = StoredSummary(spark, root, lambda: state["df"], with_data=False)
+    assert not StoredSummary(spark, root, lambda: state["df"], with_data=False).populated
+    first.refresh()
+    state["df"] = spark.createDataFrame([(1, 11)], "k int, v int")
+    first.refresh()
+    again = StoredSummary(spark, root, lambda: state["df"], with_data=True)
+    assert again.version == 2 and [tuple(r) for r in again.read().collect()] == [(1, 11)]
