@@ -74,3 +74,19 @@ def test_replayed_attempt_counts_once(spark, tmp_path):
     first.write.parquet(sink + "/batch_id=0/attempt=zzzz")
     got = {r["project_id"]: (r["assignments"], r["total_hours"]) for r in project_hours_result(spark, sink).collect()}
     assert got == {100: (2, Decimal("3.0"))}
+
+
+def test_copy_in_a_later_file_counts_once(spark, tmp_path):
+    # Made-up loads: assignment 7 is loaded once in the first file and its
+    # exact copy arrives in the second file, in the next micro-batch.
+    a = SCHEMAS["assignments"]
+    t0 = dt.datetime(2024, 3, 1, 9)
+    row = (7, 10, 300, Decimal("4.5"), dt.date(2024, 3, 1), t0)
+    later = (8, 11, 300, Decimal("1.5"), dt.date(2024, 3, 1), t0 + dt.timedelta(minutes=5))
+    feed, ckpt, sink = str(tmp_path / "feed"), str(tmp_path / "ckpt"), str(tmp_path / "sink")
+    _write(spark, [row], a, feed + "/part=1")
+    run_project_hours(spark, feed, ckpt, sink)
+    _write(spark, [row, later], a, feed + "/part=2")
+    run_project_hours(spark, feed, ckpt, sink)
+    got = {r["project_id"]: (r["assignments"], r["total_hours"]) for r in project_hours_result(spark, sink).collect()}
+    assert got == {300: (2, Decimal("6.0"))}
