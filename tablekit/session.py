@@ -14,10 +14,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Shuffles start wide and adaptive execution merges partitions down to
-    # about 128 MB each, so a stage fits executor memory at any data size;
-    # scans split files into pieces of the same size.
-    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "4000",
+    # Adaptive execution merges shuffle partitions to about 128 MB each and
+    # scans split files into pieces of the same size, so a task's input
+    # fits executor memory at any data size.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
@@ -29,13 +28,22 @@ RECOMMENDED_CONF = {
 }
 
 
+# On a cluster, shuffles start wide enough for the largest stage and
+# adaptive execution coalesces them; a local session keeps its own default.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "4000",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "tablekit",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings applied."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
+    local = bool(master) and master.startswith("local")
+    settings = {**RECOMMENDED_CONF, **({} if local else CLUSTER_CONF), **(extra or {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
