@@ -32,6 +32,7 @@ def find_query(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the query and print or write its rows."""
     parser = argparse.ArgumentParser(prog="python -m tablekit", description="Run one tablekit query.")
     parser.add_argument("query")
     parser.add_argument("data_dir", help="folder holding one <table>.parquet per table")

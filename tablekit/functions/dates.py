@@ -21,10 +21,12 @@ def completed_years(as_of: date, start: Column | str) -> Column:
 
 
 def month_start(d: Column | str) -> Column:
+    """The first day of the date's month."""
     c = F.col(d) if isinstance(d, str) else d
     return F.trunc(c, "month")
 
 
 def days_between(later: Column | str, earlier: Column | str) -> Column:
+    """Whole days from earlier to later (negative when later is earlier)."""
     return F.datediff(F.col(later) if isinstance(later, str) else later,
                       F.col(earlier) if isinstance(earlier, str) else earlier)

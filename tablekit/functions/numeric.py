@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 
 def money(precision: int, scale: int = 2) -> T.DecimalType:
+    """A decimal type for amounts, two places by default."""
     return T.DecimalType(precision, scale)
 
 

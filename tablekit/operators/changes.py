@@ -104,7 +104,8 @@ def assign_serial(batch: DataFrame, order: str, key: str, start_after: Column |
             .drop("_pid", "_pos", "_off"))
 
 
-def archive_rows(table: DataFrame, predicate: Column, archive: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+def archive_rows(table: DataFrame, predicate: Column,
+                 archive: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Move rows where predicate holds into an archive with the same columns.
 
     Returns (remaining table, new archive, moved rows). A missing archive

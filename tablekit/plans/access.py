@@ -23,6 +23,7 @@ x AS (SELECT seq, action, grantee, object_id, unnest(privs) AS privilege FROM ob
 
 
 def expand_privilege_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every privilege event as one row per object and single privilege."""
     log, objects = load(spark, data_dir, "access_log", "db_objects")
     return expand_privileges(log, objects)
 
@@ -31,6 +32,7 @@ EXPAND_PRIVILEGE_GRANTS_SQL = f"WITH {EXPANDED_GRANTS_CTE}\nSELECT seq, action,
 
 
 def current_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Direct privileges whose last event is a GRANT; no inheritance, owners or superusers."""
     log, objects = load(spark, data_dir, "access_log", "db_objects")
     return privileges_in_force(expand_privileges(log, objects))
 
@@ -41,6 +43,7 @@ SELECT grantee, object_id, privilege FROM last WHERE a = 'GRANT'"""
 
 
 def role_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every role each role holds through one or more current memberships, with the fewest steps."""
     log = load(spark, data_dir, "access_log")
     return closure_of(memberships_in_force(log))
 
@@ -58,6 +61,7 @@ SELECT member, role_name, CAST(min(depth) AS INTEGER) AS depth FROM r GROUP BY m
 
 
 def effective_access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who can do what on each object: inherited grants, owners and superusers."""
     log, roles, objects = load(spark, data_dir, "access_log", "db_roles", "db_objects")
     direct = privileges_in_force(expand_privileges(log, objects))
     closure = closure_of(memberships_in_force(log))

@@ -36,6 +36,7 @@ def _publish(spark: SparkSession, job: str, name: str, change: Change, out_dir:
 # --- updates -----------------------------------------------------------------
 
 def raise_all(employees: DataFrame, factor: str) -> Change:
+    """UPDATE employees SET salary = salary * factor, exact and rounded to cents."""
     return update_where(employees, None, {"salary": scaled("salary", factor, SALARY)},
                         ["emp_id", F.col("salary").alias("old_salary"),
                          scaled("salary", factor, SALARY).alias("new_salary")])
@@ -52,12 +53,14 @@ SELECT emp_id, salary AS old_salary, CAST(round(salary * 1.10, 2) AS DECIMAL(10,
 
 
 def promote_senior(employees: DataFrame) -> Change:
+    """SET status = 'Senior' for salaries above 60000 hired before 2020."""
     cond = (F.col("salary") > 60000) & (F.col("hire_date") < F.lit(date(2020, 1, 1)))
     return update_where(employees, cond, {"status": F.lit("Senior")},
                         ["emp_id", F.col("status").alias("old_status"), F.lit("Senior").alias("new_status")])
 
 
 def promote_senior_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Promote long-serving high earners to Senior and write employees."""
     e = load(spark, data_dir, "employees")
     return _publish(spark, "promote_senior_status", "employees", promote_senior(e), out_dir, employees=e)
 
@@ -68,6 +71,7 @@ WHERE salary > 60000 AND hire_date < DATE '2020-01-01'"""
 
 
 def salary_band(salary: Column) -> Column:
+    """Management above 80000, Senior from 50000 to 80000, Junior otherwise (NULL too)."""
     return (F.when(salary > 80000, "Management").when(salary.between(50000, 80000), "Senior")
             .otherwise("Junior"))
 
@@ -80,6 +84,7 @@ def label_salary_bands(employees: DataFrame) -> Change:
 
 
 def salary_band_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each employee's salary band into employees and return the bands."""
     e = load(spark, data_dir, "employees")
     return _publish(spark, "salary_band_labels", "employees", label_salary_bands(e), out_dir, employees=e)
 
@@ -96,6 +101,7 @@ def reset_inactive_dept(employees: DataFrame) -> Change:
 
 
 def reset_dept_for_inactive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reset the department of inactive employees to NULL and write employees."""
     e = load(spark, data_dir, "employees")
     return _publish(spark, "reset_dept_for_inactive", "employees", reset_inactive_dept(e), out_dir, employees=e)
 
@@ -116,6 +122,7 @@ def budget_from_mean_salary(departments: DataFrame, employees: DataFrame) -> Cha
 
 
 def dept_budget_from_avg_salary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Set each department's budget to 1.2 times its mean salary and write departments."""
     d, e = load(spark, data_dir, "departments", "employees")
     return _publish(spark, "dept_budget_from_avg_salary", "departments", budget_from_mean_salary(d, e),
                     out_dir, departments=d)
@@ -139,6 +146,7 @@ def flag_named_dept(employees: DataFrame, departments: DataFrame, name: str) ->
 
 
 def it_raise(employees: DataFrame, departments: DataFrame) -> Change:
+    """SET salary = salary + 5000 for employees of departments named IT."""
     flagged = flag_named_dept(employees, departments, "IT")
     new_salary = (F.col("salary") + F.lit(Decimal(5000))).cast(SALARY)
     change = update_where(flagged, F.col("_in"), {"salary": new_salary},
@@ -147,6 +155,7 @@ def it_raise(employees: DataFrame, departments: DataFrame) -> Change:
 
 
 def it_raise_returning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raise IT salaries by 5000, write employees, return old and new salaries."""
     e, d = load(spark, data_dir, "employees", "departments")
     return _publish(spark, "it_raise_returning", "employees", it_raise(e, d), out_dir, employees=e)
 
@@ -167,6 +176,7 @@ def promote_sales(employees: DataFrame, departments: DataFrame) -> Change:
 
 
 def sales_promotion(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raise Sales salaries by 15% and mark them Promoted, write employees."""
     e, d = load(spark, data_dir, "employees", "departments")
     return _publish(spark, "sales_promotion", "employees", promote_sales(e, d), out_dir, employees=e)
 
@@ -190,6 +200,7 @@ def raise_by_budget(employees: DataFrame, departments: DataFrame) -> Change:
 
 
 def raise_by_department_budget(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raise salaries by 10% or 5% by department budget and write employees."""
     e, d = load(spark, data_dir, "employees", "departments")
     return _publish(spark, "raise_by_department_budget", "employees", raise_by_budget(e, d), out_dir, employees=e)
 
@@ -213,6 +224,7 @@ def extend_projects(projects: DataFrame, employees: DataFrame) -> Change:
 
 
 def extend_busy_projects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Push back well-funded, well-staffed projects by 30 days and write projects."""
     p, e = load(spark, data_dir, "projects", "employees")
     return _publish(spark, "extend_busy_projects", "projects", extend_projects(p, e), out_dir, projects=p)
 
@@ -226,12 +238,14 @@ WHERE budget > 50000 AND (SELECT count(*) FROM employees e WHERE e.dept_id = p.d
 # --- deletes -----------------------------------------------------------------
 
 def delete_terminated(employees: DataFrame) -> Change:
+    """DELETE terminated staff and low-paid recent hires without department."""
     cond = (F.col("status") == "Terminated") | (
         (F.col("salary") < 40000) & (F.col("hire_date") > F.lit(date(2023, 1, 1))) & F.col("dept_id").isNull())
     return delete_where(employees, cond)
 
 
 def delete_terminated_returning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Delete terminated and unplaced low-paid recent hires, returning them."""
     e = load(spark, data_dir, "employees")
     return _publish(spark, "delete_terminated_returning", "employees", delete_terminated(e), out_dir, employees=e)
 
@@ -251,6 +265,7 @@ def delete_unreferenced_departments(departments: DataFrame, projects: DataFrame)
 
 
 def delete_departments_without_projects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Delete departments no project refers to, returning them."""
     d, p = load(spark, data_dir, "departments", "projects")
     return _publish(spark, "delete_departments_without_projects", "departments",
                     delete_unreferenced_departments(d, p), out_dir, departments=d)
@@ -262,6 +277,7 @@ WHERE dept_id NOT IN (SELECT dept_id FROM projects WHERE dept_id IS NOT NULL)"""
 
 
 def archive_inactive(employees: DataFrame, archive: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Split employees into the rest, the grown archive and the moved Inactive rows."""
     return archive_rows(employees, F.col("status") == "Inactive", archive)
 
 
@@ -302,6 +318,7 @@ def hire(employees: DataFrame, batch: DataFrame, as_of: date = AS_OF) -> tuple[D
 
 
 def hire_new_staff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hire the feed's insert changes with new keys and defaults, returning keys and names."""
     e, c = load(spark, data_dir, "employees", "staff_changes")
     hires, table = hire(e, insert_batch(c))
     ws = job_workspace(spark, "hire_new_staff", out_dir, employees=e)
@@ -327,6 +344,7 @@ def new_names_only(employees: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hire the feed's insert changes whose names are new, returning them."""
     e, c = load(spark, data_dir, "employees", "staff_changes")
     fresh = new_names_only(e, insert_batch(c))
     hires, table = hire(e, fresh)
@@ -383,6 +401,7 @@ def misfits(employees: DataFrame) -> DataFrame:
 
 
 def migrate_employee_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Migrate employees to the new schema after checking every value fits."""
     e = load(spark, data_dir, "employees")
     if not misfits(e).isEmpty():
         raise ValueError("employees holds values that do not fit the new column types; nothing written")

@@ -10,6 +10,7 @@ from tablekit.sources.tables import read_table
 
 
 def load(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame] | DataFrame:
+    """The named tables of data_dir, read under their declared schemas."""
     frames = [read_table(spark, data_dir, n) for n in names]
     return frames[0] if len(frames) == 1 else frames
 

@@ -22,6 +22,7 @@ from tablekit.sources.schemas import SPECS
 
 
 def check_unique_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee emails held by more than one employee (exact comparison, NULL exempt)."""
     e = load(spark, data_dir, "employees")
     return duplicate_values(e, ["email"], "holders")
 
@@ -101,6 +102,7 @@ CHECK_FOREIGN_KEYS_SQL = "\nUNION\n".join(
 
 
 def row_rules(products: DataFrame, projects: DataFrame, employees: DataFrame) -> DataFrame:
+    """Single-row rule violations of products, projects and employees."""
     return (row_rule_violations(products, "products", "product_id",
                                 {"price_nonnegative": F.col("price") < 0,
                                  "stock_nonnegative": F.col("stock_quantity") < 0})
@@ -111,6 +113,7 @@ def row_rules(products: DataFrame, projects: DataFrame, employees: DataFrame) ->
 
 
 def check_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows breaking the single-row check rules of products, projects and employees."""
     pr, pj, e = load(spark, data_dir, "products", "projects", "employees")
     return row_rules(pr, pj, e)
 
@@ -201,6 +204,7 @@ def _split_quarantine(name: str, table: DataFrame, id_col: str, violations: Data
 
 
 def shop_violations(cu: DataFrame, so: DataFrame, ol: DataFrame, pr: DataFrame) -> DataFrame:
+    """Every rule a shop customer, order or order line breaks."""
     allowed = ALLOWED_ORDER_STATUSES
     dup_email = duplicate_values(cu.select("email"), ["email"], "_n").select(F.col("email").alias("_dup"))
     cu_flagged = cu.join(dup_email, F.col("email") == F.col("_dup"), "left")
@@ -261,6 +265,7 @@ UNION ALL SELECT 'order_lines', line_id, 'unit_price_positive' FROM order_lines
 
 
 def staff_violations(e: DataFrame, p: DataFrame, a: DataFrame, d: DataFrame) -> DataFrame:
+    """Reference-rule violations of employees and de-duplicated assignments."""
     dept_ids = d.select(F.col("dept_id").alias("_did")).distinct()
     e_rules = row_rule_violations(e.join(dept_ids, F.col("dept_id") == F.col("_did"), "left"), "employees",
                                   "emp_id", {"dept_fk": F.col("dept_id").isNotNull() & F.col("_did").isNull()})

@@ -60,6 +60,7 @@ def backup(spark: SparkSession, data_dir: str, backup_dir: str, tables: list[str
 
 
 def backup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back up every staffing, shop and access table and verify the copies."""
     return backup(spark, data_dir, run_dir(spark, "backup_tables"), STAFF_SHOP_ACCESS)
 
 

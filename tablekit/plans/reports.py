@@ -42,6 +42,7 @@ def employee_details_v2(employees: DataFrame, departments: DataFrame) -> DataFra
 
 
 def report_employee_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees with department, location and pay grade, via the replaced view."""
     e, d = load(spark, data_dir, "employees", "departments")
     views = ViewRegistry(spark)
     views.define("employee_details", lambda: employee_details_v1(e, d))
@@ -56,6 +57,7 @@ FROM employees e JOIN departments d ON e.dept_id = d.dept_id"""
 
 
 def report_high_earners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees paid above 55000 with their department's name."""
     e, d = load(spark, data_dir, "employees", "departments")
     return (e.where(F.col("salary") > 55000)
             .select("emp_id", full_name().alias("emp_name"), "salary", "dept_id")
@@ -69,6 +71,7 @@ FROM employees e JOIN departments d ON e.dept_id = d.dept_id WHERE e.salary > 55
 
 
 def report_budget_approval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projects above 75000 with their department and approval tier."""
     p, d = load(spark, data_dir, "projects", "departments")
     tier = (F.when(F.col("budget") > 150000, "Critical Review Required")
             .when(F.col("budget") > 100000, "Management Approval Needed")
@@ -136,6 +139,7 @@ def project_overview(p: DataFrame, d: DataFrame, e: DataFrame, with_location: bo
 
 
 def report_project_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Project groups with the headcount of their matched departments."""
     p, d, e = load(spark, data_dir, "projects", "departments", "employees")
     return project_overview(p, d, e, with_location=True)
 
@@ -167,6 +171,7 @@ def dept_child_totals(d: DataFrame, e: DataFrame, p: DataFrame) -> DataFrame:
 
 
 def report_dept_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department: counts and both the joined and the true salary and budget totals."""
     d, e, p = load(spark, data_dir, "departments", "employees", "projects")
     dec = T.DecimalType(38, 2)
     t = dept_child_totals(d, e, p)

@@ -89,6 +89,7 @@ def run_payroll_script(ws: Workspace, as_of: date = ch.AS_OF, publish_every: int
 
 
 def payroll_change_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole payroll script on the tables of data_dir."""
     e, d, p, c = load(spark, data_dir, "employees", "departments", "projects", "staff_changes")
     ws = Workspace(spark, run_dir(spark, "payroll_change_script"))
     for name, df in (("employees", e), ("departments", d), ("projects", p), ("staff_changes", c)):

@@ -34,13 +34,6 @@ def distinct_employee_departments(spark: SparkSession, data_dir: str) -> DataFra
 DISTINCT_EMPLOYEE_DEPARTMENTS_SQL = "SELECT DISTINCT dept_id FROM employees"
 
 
-def salary_band_labels_select(employees: DataFrame) -> DataFrame:
-    band = (F.when(F.col("salary") > 80000, "Management")
-            .when(F.col("salary").between(50000, 80000), "Senior")
-            .otherwise("Junior"))
-    return employees.select("emp_id", band.alias("salary_band"))
-
-
 def project_budget_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Large above 150000, Medium from 100000 to 150000, Small otherwise (NULL too)."""
     p = load(spark, data_dir, "projects")
@@ -59,6 +52,7 @@ FROM projects"""
 
 
 def employee_email_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's email, or 'No email provided' when it is NULL."""
     e = load(spark, data_dir, "employees")
     return e.select("emp_id", full_name().alias("full_name"),
                     F.coalesce(F.col("email"), F.lit("No email provided")).alias("email"))
@@ -69,6 +63,7 @@ SELECT emp_id, {FULL_NAME_SQL} AS full_name, COALESCE(email, 'No email provided'
 
 
 def hired_after_2020(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees hired after 2020-01-01."""
     e = load(spark, data_dir, "employees")
     return (e.where(F.col("hire_date") > F.lit(date(2020, 1, 1)))
             .select("emp_id", full_name().alias("full_name"), "dept_id", "hire_date"))
@@ -80,6 +75,7 @@ WHERE hire_date > DATE '2020-01-01'"""
 
 
 def salary_between(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees paid from 60000 to 70000, both ends included."""
     e = load(spark, data_dir, "employees")
     return (e.where(F.col("salary").between(60000, 70000))
             .select("emp_id", full_name().alias("full_name"), "dept_id", "salary"))
@@ -103,6 +99,7 @@ WHERE last_name LIKE 'S%' OR last_name LIKE 'J'"""
 
 
 def managed_it_staff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees of departments named IT who have a manager."""
     e, d = load(spark, data_dir, "employees", "departments")
     return (in_dept_named(e.where(F.col("manager_id").isNotNull()), d, "IT")
             .select("emp_id", full_name().alias("full_name"), "dept_id", "manager_id"))
@@ -130,6 +127,7 @@ FROM employees"""
 
 
 def salary_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly, monthly and raise amounts of each salary in exact decimals."""
     e = load(spark, data_dir, "employees")
     s = F.col("salary")
     return e.select("emp_id", s.alias("base_salary"),
@@ -164,6 +162,7 @@ AS_OF = date(2027, 1, 1)
 
 
 def years_of_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed years of service of each employee on the fixed as-of date."""
     e = load(spark, data_dir, "employees")
     return e.select("emp_id", full_name().alias("full_name"), "hire_date",
                     completed_years(AS_OF, "hire_date").alias("years_with_company"))
@@ -176,6 +175,7 @@ FROM employees"""
 
 
 def avg_salary_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact mean salary per dept_id, rounded to cents."""
     e = load(spark, data_dir, "employees")
     return e.groupBy("dept_id").agg(rounded(exact_mean("salary"), 2, T.DecimalType(16, 2)).alias("avg_salary"))
 
@@ -205,6 +205,7 @@ GROUP BY p.project_name"""
 
 
 def large_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Department ids held by more than one employee."""
     e = load(spark, data_dir, "employees")
     return (e.groupBy("dept_id").agg(F.count(F.lit(1)).alias("employee_count"))
             .where(F.col("employee_count") > 1))
@@ -215,6 +216,7 @@ SELECT dept_id, count(*) AS employee_count FROM employees GROUP BY dept_id HAVIN
 
 
 def payroll_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest, smallest and total salary over all employees."""
     e = load(spark, data_dir, "employees")
     return e.agg(F.max("salary").alias("max_salary"), F.min("salary").alias("min_salary"),
                  F.sum("salary").cast(T.DecimalType(20, 2)).alias("total_payroll"))
@@ -244,6 +246,7 @@ SELECT emp_id, {FULL_NAME_SQL} AS full_name, salary FROM employees WHERE hire_da
 
 
 def intersect_it_high_paid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """INTERSECT of IT staff and staff paid above 65000."""
     e, d = load(spark, data_dir, "employees", "departments")
     it = _id_name_salary(in_dept_named(e, d, "IT"))
     high = _id_name_salary(e.where(F.col("salary") > 65000))
@@ -390,6 +393,7 @@ def department_top_earner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dept_payroll_vs_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's payroll against its budget."""
     d, e = load(spark, data_dir, "departments", "employees")
     pay = e.groupBy("dept_id").agg(F.sum("salary").alias("_pay"))
     payroll = F.coalesce(F.col("_pay"), F.lit(Decimal(0))).cast(T.DecimalType(38, 2))
@@ -421,6 +425,7 @@ GROUP BY d.dept_id, d.dept_name"""
 
 
 def dept_mean_salary_having(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departments whose staff's mean salary exceeds 50000."""
     d, e = load(spark, data_dir, "departments", "employees")
     means = e.groupBy("dept_id").agg(exact_mean("salary").alias("_m"))
     return (d.select("dept_id", "dept_name").join(means, "dept_id")
@@ -435,6 +440,7 @@ GROUP BY d.dept_id, d.dept_name HAVING avg(e.salary) > 50000"""
 
 
 def monthly_project_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours and assignment counts per project and month, repeated loads once."""
     a = load(spark, data_dir, "assignments")
     return (drop_copies(a.select("assignment_id", "project_id", "assignment_date", "hours_worked"), "assignment_id")
             .groupBy("project_id", month_start("assignment_date").alias("month"))
@@ -475,6 +481,7 @@ GROUP BY e.emp_id, e.dept_id, year(a.assignment_date)"""
 
 
 def late_assignment_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of work, rows and rows loaded more than 30 days late."""
     a = load(spark, data_dir, "assignments")
     late = F.datediff(F.to_date("loaded_at"), F.col("assignment_date"))
     return (drop_copies(a.select("assignment_id", "assignment_date", "loaded_at"), "assignment_id")

@@ -29,6 +29,7 @@ def finance_view(employees: DataFrame) -> DataFrame:
 
 
 def hr_employee_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The HR team's view: all columns of department 102."""
     e = load(spark, data_dir, "employees")
     views = ViewRegistry(spark)
     views.define("hr_employees", lambda: hr_view(e))
@@ -39,6 +40,7 @@ HR_EMPLOYEE_VIEW_SQL = "SELECT * FROM employees WHERE dept_id = 102"
 
 
 def finance_employee_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The finance team's view: identity and salary of every employee."""
     e = load(spark, data_dir, "employees")
     views = ViewRegistry(spark)
     views.define("finance_employees", lambda: finance_view(e))

@@ -23,6 +23,7 @@ BOOL = T.BooleanType()
 
 
 def DEC(p: int, s: int) -> T.DecimalType:
+    """decimal(p, s)."""
     return T.DecimalType(p, s)
 
 

@@ -8,6 +8,7 @@ from tablekit.sources.schemas import SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table's Parquet file sits in data_dir."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -17,4 +18,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables of data_dir, each under its declared schema."""
     return [read_table(spark, data_dir, name) for name in names]

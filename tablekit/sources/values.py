@@ -21,4 +21,5 @@ def values(spark: SparkSession, table: str, columns: Sequence[str], rows: Sequen
 
 
 def defaults_of(table: str) -> dict[str, object]:
+    """The column defaults a table declares."""
     return dict(SPECS[table].defaults)

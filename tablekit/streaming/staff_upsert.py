@@ -19,6 +19,7 @@ from tablekit.streaming.sinks import batch_folder_writer, emitted
 
 
 def winners_stream(spark: SparkSession, feed_dir: str, files_per_trigger: int = 1) -> DataFrame:
+    """Per emp_id, the change with the largest change_seq seen so far."""
     feed = (spark.readStream.schema(SCHEMAS["staff_changes"])
             .option("maxFilesPerTrigger", files_per_trigger).parquet(feed_dir))
     latest = F.max(F.struct("change_seq", "op", *IMAGE_COLUMNS, "changed_at")).alias("w")
