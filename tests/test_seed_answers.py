@@ -209,3 +209,34 @@ def test_nested_roles(spark, tmp_path):
     assert effective["user_manager"] == both("SELECT", "INSERT", "UPDATE", "DELETE")
     depths = {(r["member"], r["role_name"]): r["depth"] for r in access.role_closure(spark, data).collect()}
     assert max(depths.values()) == 4 and depths[("user_manager", "viewer_role")] == 4
+
+
+def test_revokes_and_schema_wide_grants(spark, tmp_path):
+    # Made-up access history: a schema-wide grant before a view exists and
+    # another after it; an UPDATE granted then revoked; one member revoked.
+    objects = [(1, "public", "staff", "table", "auditors", 1), (2, "public", "staff_view", "view", "db_admin", 15)]
+    log = [(10, "GRANT", "privilege", "hr_team", None, ["SELECT"], "public", None),
+           (11, "GRANT", "privilege", "hr_team", None, ["UPDATE"], "public", "staff"),
+           (12, "REVOKE", "privilege", "hr_team", None, ["UPDATE"], "public", "staff"),
+           (13, "GRANT", "role", "member_one", "hr_team", None, None, None),
+           (14, "GRANT", "role", "member_two", "hr_team", None, None, None),
+           (16, "REVOKE", "role", "member_two", "hr_team", None, None, None),
+           (20, "GRANT", "privilege", "report_team", None, ["SELECT"], "public", None)]
+    roles = [(r, False, r.startswith("member"), 0) for r in
+             ("auditors", "db_admin", "db_owners", "hr_team", "member_one", "member_two", "report_team")]
+    data = write_tables(spark, str(tmp_path / "access"), {
+        "db_objects": ("object_id bigint, schema_name string, object_name string, kind string, owner string, "
+                       "created_seq bigint", objects),
+        "access_log": ("seq bigint, action string, kind string, grantee string, granted_role string, "
+                       "privileges array<string>, schema_name string, object_name string", log),
+        "db_roles": ("role_name string, is_superuser boolean, can_login boolean, created_seq bigint", roles)})
+    held = {}
+    for r in access.effective_access_audit(spark, data).collect():
+        held.setdefault(r["role_name"], set()).add((r["object_id"], r["privilege"]))
+    assert held["hr_team"] == {(1, "SELECT")}
+    assert held["member_one"] == {(1, "SELECT")}
+    assert "member_two" not in held
+    assert held["report_team"] == {(1, "SELECT"), (2, "SELECT")}
+    reassigned = access.reassign_owner(spark, data, out_dir=str(tmp_path / "o"))
+    owners = {r["object_id"]: r["owner"] for r in reassigned.collect()}
+    assert owners == {1: "db_owners", 2: "db_admin"}
