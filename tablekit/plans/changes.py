@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from tablekit.functions import exact_mean, rounded, scaled
 from tablekit.operators.changes import Change, archive_rows, assign_serial, conform, delete_where, update_where
 from tablekit.operators.dedupe import drop_copies, latest_per_key
+from tablekit.operators.schema import SchemaChange, evolve, misfits as schema_misfits
 from tablekit.plans.common import dept_ids_named, job_workspace, load, sql_mean
 from tablekit.session import ensure_checkpoint_dir
 from tablekit.sources.schemas import EMPLOYEE_DEFAULTS
@@ -361,43 +362,31 @@ WHERE op = 'I' AND NOT EXISTS (SELECT 1 FROM employees e WHERE e.first_name = c.
 
 # --- schema evolution --------------------------------------------------------
 
-MIGRATED_EMPLOYEES = T.StructType([
-    T.StructField("emp_id", T.LongType()), T.StructField("first_name", T.StringType()),
-    T.StructField("last_name", T.StringType()), T.StructField("middle_name", T.StringType()),
-    T.StructField("email", T.StringType()), T.StructField("phone", T.StringType()),
-    T.StructField("dept_id", T.ShortType()), T.StructField("salary", T.DecimalType(12, 2)),
-    T.StructField("hire_date", T.DateType()), T.StructField("manager_id", T.LongType()),
-    T.StructField("status", T.StringType()), T.StructField("employment_status", T.StringType()),
-    T.StructField("updated_at", T.TimestampNTZType()),
-])
+# The employees migration: middle_name and employment_status are added
+# (the latter backfilled with, and defaulting to, 'ACTIVE'), dept_id is
+# narrowed to smallint, salary widened to decimal(12,2), notes dropped.
+EMPLOYEE_MIGRATION = SchemaChange(
+    add={"middle_name": T.StringType(), "employment_status": T.StringType()},
+    add_defaults={"employment_status": "ACTIVE"},
+    alter={"dept_id": T.ShortType(), "salary": T.DecimalType(12, 2)},
+    drop=("notes",),
+    defaults={"employment_status": "ACTIVE"},
+)
+MIGRATED_ORDER = ["emp_id", "first_name", "last_name", "middle_name", "email", "phone", "dept_id", "salary",
+                  "hire_date", "manager_id", "status", "employment_status", "updated_at"]
 # Defaults of the migrated table: rows inserted after the migration get
 # employment_status 'ACTIVE' when they leave it out, besides the old defaults.
-MIGRATED_DEFAULTS = {**EMPLOYEE_DEFAULTS, "employment_status": "ACTIVE"}
+MIGRATED_DEFAULTS = {**EMPLOYEE_DEFAULTS, **EMPLOYEE_MIGRATION.defaults}
 
 
 def migrate_employees(employees: DataFrame) -> DataFrame:
-    """ADD middle_name, ADD employment_status DEFAULT 'ACTIVE' (backfilled),
-    dept_id TYPE smallint, salary TYPE decimal(12,2), DROP notes: all in
-    one select, so the table is rewritten once. Values that do not fit
-    the narrowed types must be rejected first (see misfits)."""
-    cols = []
-    present = set(employees.columns)
-    for f in MIGRATED_EMPLOYEES.fields:
-        if f.name in present:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-        else:
-            backfill = MIGRATED_DEFAULTS.get(f.name) if f.name == "employment_status" else None
-            cols.append(F.lit(backfill).cast(f.dataType).alias(f.name))
-    return employees.select(*cols)
+    """Every employees row under the migrated schema, in one projection."""
+    return evolve(employees, EMPLOYEE_MIGRATION, MIGRATED_ORDER)
 
 
 def misfits(employees: DataFrame) -> DataFrame:
     """Rows whose values would not survive the narrowed types."""
-    bad = F.lit(False)
-    for f in MIGRATED_EMPLOYEES.fields:
-        if f.name in employees.columns:
-            bad = bad | (F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull())
-    return employees.where(bad)
+    return schema_misfits(employees, EMPLOYEE_MIGRATION)
 
 
 def migrate_employee_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

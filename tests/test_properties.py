@@ -228,3 +228,36 @@ def test_stored_summary_reopened_finds_committed_version(spark, tmp_path):
     first.refresh()
     again = StoredSummary(spark, root, lambda: state["df"], with_data=True)
     assert again.version == 2 and [tuple(r) for r in again.read().collect()] == [(1, 11)]
+
+
+def test_schema_change_in_one_rewrite(spark):
+    from tablekit.operators.schema import SchemaChange, evolve, misfits as schema_misfits
+    # Made-up student rows; the change adds, alters, enforces a length and drops.
+    students = spark.createDataFrame(
+        [(1, "Ana", "555-0100", Decimal("3.50"), 2024, "x"), (2, "Bo", "555-0101-ext-12345", None, None, "y")],
+        "student_id int, first_name string, phone string, gpa decimal(3,2), graduation_year int, notes string")
+    change = SchemaChange(add={"middle_name": T.StringType(), "student_status": T.StringType()},
+                          add_defaults={"student_status": "ACTIVE"},
+                          alter={"graduation_year": T.ShortType(), "gpa": T.DecimalType(4, 2)},
+                          max_lengths={"phone": 15}, drop=("notes",))
+    out = evolve(students, change)
+    assert out.columns == ["student_id", "first_name", "phone", "gpa", "graduation_year", "middle_name",
+                           "student_status"]
+    assert dict(out.dtypes)["graduation_year"] == "smallint" and dict(out.dtypes)["gpa"] == "decimal(4,2)"
+    assert {r["student_status"] for r in out.collect()} == {"ACTIVE"}
+    assert [r["student_id"] for r in schema_misfits(students, change).collect()] == [2]
+
+
+def test_declared_types_survive_a_parquet_round_trip(spark, tmp_path):
+    import datetime as dt
+    from tablekit.sources.storage import Workspace
+    schema = T.StructType([T.StructField("s", T.ShortType()), T.StructField("d", T.DecimalType(15, 2)),
+                           T.StructField("b", T.BooleanType()), T.StructField("day", T.DateType()),
+                           T.StructField("ntz", T.TimestampNTZType()), T.StructField("tz", T.TimestampType()),
+                           T.StructField("iv", T.DayTimeIntervalType()), T.StructField("txt", T.StringType())])
+    rows = [(1, Decimal("12.34"), True, dt.date(2024, 2, 29), dt.datetime(2024, 1, 1, 8), dt.datetime(2024, 1, 1, 8),
+             dt.timedelta(days=30, hours=2), "ë"), (None,) * 8]
+    df = spark.createDataFrame(rows, schema)
+    back = Workspace(spark, str(tmp_path / "ws")).publish("types", df)
+    assert [(f.name, f.dataType) for f in back.schema.fields] == [(f.name, f.dataType) for f in schema.fields]
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
