@@ -20,21 +20,45 @@ PLAN_MODULES = [staff_reports, joins, reports, changes, integrity, views, access
                 maintenance, script]
 
 
+def _runnable(fn) -> bool:
+    """Takes (spark, data_dir) and nothing else without a default."""
+    params = list(inspect.signature(fn).parameters.values())
+    return ([p.name for p in params[:2]] == ["spark", "data_dir"]
+            and all(p.default is not inspect.Parameter.empty for p in params[2:]))
+
+
+def all_queries() -> dict[str, str]:
+    """Every query name with the first line of its description."""
+    found = {}
+    for module in PLAN_MODULES:
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ != module.__name__ or name.startswith("_"):
+                continue
+            if _runnable(fn):
+                found[name] = (inspect.getdoc(fn) or "").split("\n")[0]
+    return dict(sorted(found.items()))
+
+
 def find_query(name: str):
     """The plan function called name, taking (spark, data_dir, ...)."""
     for module in PLAN_MODULES:
         fn = getattr(module, name, None)
-        if callable(fn) and not name.startswith("_"):
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
-                return fn
+        if callable(fn) and not name.startswith("_") and _runnable(fn):
+            return fn
     raise SystemExit(f"unknown query: {name}")
 
 
 def main(argv: list[str] | None = None) -> None:
     """Parse the command line, run the query and print or write its rows."""
     parser = argparse.ArgumentParser(prog="python -m tablekit", description="Run one tablekit query.")
-    parser.add_argument("query")
+    if argv is None:
+        import sys
+        argv = sys.argv[1:]
+    if argv[:1] == ["--list"]:
+        for name, doc in all_queries().items():
+            print(f"{name:40s} {doc}")
+        return
+    parser.add_argument("query", help="query name; --list prints them all")
     parser.add_argument("data_dir", help="folder holding one <table>.parquet per table")
     parser.add_argument("--out", help="write the result as Parquet here instead of printing it")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: as configured")
