@@ -313,9 +313,10 @@ def hire(employees: DataFrame, batch: DataFrame, as_of: date = AS_OF) -> tuple[D
     start = employees.agg(F.coalesce(F.max("emp_id"), F.lit(0)).alias("m")).first()["m"]
     keyed = assign_serial(batch.select("change_seq", "first_name", "last_name", "email", "dept_id"),
                           "change_seq", "emp_id", int(start))
-    hires = keyed.withColumn("hire_date", F.lit(as_of))
-    rows = conform(hires, employees.schema, EMPLOYEE_DEFAULTS)
-    return hires.join(rows.select("emp_id", "salary", "status"), "emp_id"), employees.unionByName(rows)
+    types = {f.name: f.dataType for f in employees.schema.fields}
+    fill = {c: F.lit(v).cast(types[c]) for c, v in EMPLOYEE_DEFAULTS.items() if c in types}
+    hires = keyed.withColumn("hire_date", F.lit(as_of)).withColumns(fill)
+    return hires, employees.unionByName(conform(hires, employees.schema, EMPLOYEE_DEFAULTS))
 
 
 def hire_new_staff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
