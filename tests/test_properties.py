@@ -1,4 +1,8 @@
-"""Properties of the change and view operators on made-up rows."""
+"""Properties of the operators, checked on small rows.
+
+Every row in this module (employees, products, students, feeds) is made up
+for the tests.
+"""
 
 from __future__ import annotations
 
