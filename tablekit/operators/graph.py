@@ -46,7 +46,7 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst") ->
     return result.select(F.col("a").alias(src), F.col("b").alias(dst), F.col("depth").cast("int"))
 
 
-def _walk_with_visited(links: DataFrame) -> DataFrame:
+def _walk_with_visited(links: DataFrame, keep_path: bool = False) -> DataFrame:
     """(start, top, levels) by stepping one link per round; each walk
     carries the nodes it visited, so cycles end before a repeat. Used for
     the components that contain a cycle, where pointer jumping never
@@ -58,7 +58,8 @@ def _walk_with_visited(links: DataFrame) -> DataFrame:
         stepped = walks.join(links, F.col("nxt") == F.col("_n"), "left")
         can_move = F.col("_n").isNotNull() & ~F.array_contains(F.col("path"), F.col("_n"))
         stepped = stepped.withColumn("_move", F.coalesce(can_move, F.lit(False))).checkpoint()
-        done_parts.append(stepped.where(~F.col("_move")).select("start", F.col("cur").alias("top"), "levels"))
+        done_parts.append(stepped.where(~F.col("_move")).select("start", F.col("cur").alias("top"), "levels",
+                                                                *(["path"] if keep_path else [])))
         walks = (stepped.where(F.col("_move"))
                  .select("start", F.col("_n").alias("cur"), F.col("_p").alias("nxt"),
                          (F.col("levels") + 1).alias("levels"),
@@ -114,3 +115,59 @@ def walk_to_top(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     if open_before > 0:
         chained = chained.unionByName(_walk_with_visited(cyclic.checkpoint()))
     return chained.select(F.col("start").alias(node), "top", F.col("levels").cast("int"))
+
+
+def _resolved_links(nodes: DataFrame, node: str, parent: str) -> DataFrame:
+    """(_n, _p): each node and its parent when the parent is a node, else NULL."""
+    ids = nodes.select(F.col(node).alias("_id"))
+    return (nodes.select(F.col(node).alias("_n"), F.col(parent).alias("_raw"))
+            .join(ids, F.col("_raw") == F.col("_id"), "left")
+            .select("_n", F.col("_id").alias("_p")))
+
+
+def descendant_counts(nodes: DataFrame, node: str, parent: str) -> DataFrame:
+    """(node, direct, total) for every node that is some other node's parent:
+    direct children, and all nodes whose upward walk (stopping before a
+    repeat) passes through it, each counted once.
+
+    Chains ending at a top use pointer doubling on partial sums. With
+    J_k(x) the 2^k-th ancestor of x and S_k(m) the descendants of m within
+    2^k steps, S_k+1(m) = S_k(m) + sum of S_k(x) over x with J_k(x) = m
+    and J_k+1 = J_k(J_k): log2(depth) rounds, each an aggregation and a
+    join, never listing ancestor pairs. Components with a cycle hold only
+    each other's descendants; they are walked with visited paths."""
+    spark = nodes.sparkSession
+    ensure_checkpoint_dir(spark)
+    links = _resolved_links(nodes, node, parent).checkpoint()
+    # Which nodes reach a top: the walk's own settling rounds tell.
+    tops = walk_to_top(nodes.select(node, parent), node, parent)
+    proper = links.where(F.col("_p").isNotNull() & (F.col("_p") != F.col("_n")))
+    direct = proper.groupBy(F.col("_p").alias("_m")).agg(F.count(F.lit(1)).alias("direct"))
+    # Tree part: nodes whose walk ends at a top without meeting a cycle are
+    # exactly those whose top has no parent.
+    top_is_root = (tops.join(links.select(F.col("_n").alias("top"), F.col("_p").alias("_tp")), "top")
+                   .where(F.col("_tp").isNull()).select(F.col(node).alias("_n")))
+    tree = links.join(top_is_root, "_n", "left_semi")
+    state = (tree.join(direct.select(F.col("_m").alias("_n"), "direct"), "_n", "left")
+             .select(F.col("_n").alias("n"), F.col("_p").alias("j"),
+                     F.coalesce(F.col("direct"), F.lit(0)).cast("bigint").alias("s"))).checkpoint()
+    while not state.where(F.col("j").isNotNull()).isEmpty():
+        add = (state.where(F.col("j").isNotNull()).groupBy(F.col("j").alias("_a"))
+               .agg(F.sum("s").alias("_add")))
+        up = state.select(F.col("n").alias("_u"), F.col("j").alias("_uj"))
+        state = (state.join(add, F.col("n") == F.col("_a"), "left")
+                 .join(up, F.col("j") == F.col("_u"), "left")
+                 .select("n", F.col("_uj").alias("j"), (F.col("s") + F.coalesce(F.col("_add"), F.lit(0))).alias("s"))
+                 .checkpoint())
+    totals = state.select(F.col("n").alias("_m"), F.col("s").alias("total"))
+    # Cyclic components: every walk lists the nodes it passes; each passed
+    # node other than the start counts the start once.
+    cyclic = links.join(top_is_root, "_n", "left_anti")
+    if not cyclic.isEmpty():
+        walked = _walk_with_visited(cyclic.checkpoint(), keep_path=True)
+        passed = (walked.select("start", F.explode("path").alias("_m")).where(F.col("_m") != F.col("start"))
+                  .groupBy("_m").agg(F.count(F.lit(1)).alias("total")))
+        totals = totals.unionByName(passed)
+    return (direct.join(totals, "_m", "left")
+            .select(F.col("_m").alias(node), F.col("direct").cast("bigint"),
+                    F.coalesce(F.col("total"), F.lit(0)).cast("bigint").alias("total")))

@@ -68,3 +68,35 @@ def test_real_tables_match_brute_force(spark, odd_dir):
     want = brute(rows)
     got = {r["emp_id"]: (r["top_manager_id"], r["levels"]) for r in management_chain(spark, odd_dir).collect()}
     assert got == want
+
+
+def brute_spans(rows):
+    nxt = dict(rows)
+    direct, total = {}, {}
+    for e, m in rows:
+        if m is not None and m in nxt and m != e:
+            direct[m] = direct.get(m, 0) + 1
+    for e, _ in rows:
+        seen, cur = [e], e
+        while True:
+            m = nxt.get(cur)
+            if m is None or m not in nxt or m in seen:
+                break
+            seen.append(m)
+            cur = m
+        for a in seen[1:]:
+            total[a] = total.get(a, 0) + 1
+    return {m: (d, total.get(m, 0)) for m, d in direct.items()}
+
+
+def test_descendant_counts_with_cycles(spark):
+    from tablekit.operators.graph import descendant_counts
+    rng = random.Random(11)
+    n = 300
+    rows = [(e, None if rng.random() < 0.05 else (rng.randint(1, n + 20) if rng.random() < 0.9
+                                                    else rng.randint(max(1, e - 3), e)))
+            for e in range(1, n + 1)]
+    rows += [(1001, 1002), (1002, 1001), (1003, 1001), (1004, 1004), (1005, 1004)]
+    got = {r["emp_id"]: (r["direct"], r["total"])
+           for r in descendant_counts(spark.createDataFrame(rows, SCHEMA), "emp_id", "manager_id").collect()}
+    assert got == brute_spans(rows)
