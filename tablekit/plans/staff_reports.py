@@ -514,3 +514,24 @@ def top_paid_employees(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 TOP_PAID_EMPLOYEES_SQL = f"""
 SELECT emp_id, {FULL_NAME_SQL} AS full_name, dept_id, salary FROM employees
 WHERE salary IS NOT NULL ORDER BY salary DESC, emp_id LIMIT 10"""
+
+
+def project_staffing_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per project and month of work: distinct staff and hours, each
+    assignment once. Hours are summed per (project, month, employee) first,
+    so the busiest project spreads over its staff before the final sums."""
+    a = load(spark, data_dir, "assignments")
+    per_person = (drop_copies(a.select("assignment_id", "project_id", "employee_id", "assignment_date",
+                                       "hours_worked"), "assignment_id")
+                  .groupBy("project_id", month_start("assignment_date").alias("month"), "employee_id")
+                  .agg(F.sum("hours_worked").alias("_h")))
+    return (per_person.groupBy("project_id", "month")
+            .agg(F.count("employee_id").alias("staff"),
+                 F.sum("_h").cast(T.DecimalType(25, 1)).alias("total_hours")))
+
+
+PROJECT_STAFFING_BY_MONTH_SQL = """
+WITH a AS (SELECT DISTINCT assignment_id, project_id, employee_id, assignment_date, hours_worked FROM assignments)
+SELECT project_id, CAST(date_trunc('month', assignment_date) AS DATE) AS month,
+       count(DISTINCT employee_id) AS staff, CAST(sum(hours_worked) AS DECIMAL(25,1)) AS total_hours
+FROM a GROUP BY 1, 2"""
