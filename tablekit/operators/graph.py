@@ -11,11 +11,21 @@ a cycle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Observation, functions as F
 
 from tablekit.session import ensure_checkpoint_dir
 
 
+def _checkpoint_counting(df: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """Checkpoint df and count its rows meeting condition in the same job,
+    through an observed metric, so a round needs no second job to decide
+    whether to continue."""
+    obs = Observation()
+    counted = F.count(F.lit(1)) if condition is None else F.count(F.when(condition, 1))
+    out = df.observe(obs, counted.alias("n")).checkpoint()
+    return out, int(obs.get["n"])
+
+
 def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(src, dst, depth): every dst reachable from src by one or more edges,
     depth the fewest edges. Cycles are fine: a node on a cycle reaches
@@ -33,9 +43,9 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst") ->
         step = (frontier.join(e.withColumnRenamed("a", "m").withColumnRenamed("b", "nb"),
                               F.col("b") == F.col("m"))
                 .select("a", F.col("nb").alias("b")).distinct()
-                .join(seen.select("a", "b"), ["a", "b"], "left_anti")
-                .checkpoint())
-        if step.isEmpty():
+                .join(seen.select("a", "b"), ["a", "b"], "left_anti"))
+        step, found_now = _checkpoint_counting(step)
+        if found_now == 0:
             break
         depth += 1
         found.append(step.withColumn("depth", F.lit(depth)))
@@ -57,14 +67,15 @@ def _walk_with_visited(links: DataFrame, keep_path: bool = False) -> DataFrame:
     while True:
         stepped = walks.join(links, F.col("nxt") == F.col("_n"), "left")
         can_move = F.col("_n").isNotNull() & ~F.array_contains(F.col("path"), F.col("_n"))
-        stepped = stepped.withColumn("_move", F.coalesce(can_move, F.lit(False))).checkpoint()
+        stepped, moving = _checkpoint_counting(stepped.withColumn("_move", F.coalesce(can_move, F.lit(False))),
+                                               F.col("_move"))
         done_parts.append(stepped.where(~F.col("_move")).select("start", F.col("cur").alias("top"), "levels",
                                                                 *(["path"] if keep_path else [])))
         walks = (stepped.where(F.col("_move"))
                  .select("start", F.col("_n").alias("cur"), F.col("_p").alias("nxt"),
                          (F.col("levels") + 1).alias("levels"),
                          F.concat(F.col("path"), F.array(F.col("_n"))).alias("path")))
-        if walks.isEmpty():
+        if moving == 0:
             break
     result = done_parts[0]
     for part in done_parts[1:]:
@@ -92,18 +103,17 @@ def walk_to_top(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     # (no parent) points at itself with 0 steps and is settled. Each round
     # replaces an unsettled target by the target's own jump, doubling the
     # distance covered, so a chain of depth D settles in log2(D) rounds.
-    jump = links.select(F.col("_n").alias("n"), F.coalesce("_p", "_n").alias("t"),
-                        F.when(F.col("_p").isNull(), 0).otherwise(1).alias("d"),
-                        F.col("_p").isNull().alias("s")).checkpoint()
-    open_before = jump.where(~F.col("s")).count()
+    jump, open_before = _checkpoint_counting(
+        links.select(F.col("_n").alias("n"), F.coalesce("_p", "_n").alias("t"),
+                     F.when(F.col("_p").isNull(), 0).otherwise(1).alias("d"),
+                     F.col("_p").isNull().alias("s")), ~F.col("s"))
     while open_before > 0:
         settled = jump.where(F.col("s"))
         nxt = (jump.where(~F.col("s"))
                .join(jump.select(F.col("n").alias("_m"), F.col("t").alias("_t"), F.col("d").alias("_d"),
                                  F.col("s").alias("_s")), F.col("t") == F.col("_m"))
                .select("n", F.col("_t").alias("t"), (F.col("d") + F.col("_d")).alias("d"), F.col("_s").alias("s")))
-        jump = settled.unionByName(nxt).checkpoint()
-        open_now = jump.where(~F.col("s")).count()
+        jump, open_now = _checkpoint_counting(settled.unionByName(nxt), ~F.col("s"))
         if open_now == open_before:
             break
         open_before = open_now
@@ -148,17 +158,19 @@ def descendant_counts(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     top_is_root = (tops.join(links.select(F.col("_n").alias("top"), F.col("_p").alias("_tp")), "top")
                    .where(F.col("_tp").isNull()).select(F.col(node).alias("_n")))
     tree = links.join(top_is_root, "_n", "left_semi")
-    state = (tree.join(direct.select(F.col("_m").alias("_n"), "direct"), "_n", "left")
-             .select(F.col("_n").alias("n"), F.col("_p").alias("j"),
-                     F.coalesce(F.col("direct"), F.lit(0)).cast("bigint").alias("s"))).checkpoint()
-    while not state.where(F.col("j").isNotNull()).isEmpty():
+    state, pending = _checkpoint_counting(
+        tree.join(direct.select(F.col("_m").alias("_n"), "direct"), "_n", "left")
+        .select(F.col("_n").alias("n"), F.col("_p").alias("j"),
+                F.coalesce(F.col("direct"), F.lit(0)).cast("bigint").alias("s")), F.col("j").isNotNull())
+    while pending > 0:
         add = (state.where(F.col("j").isNotNull()).groupBy(F.col("j").alias("_a"))
                .agg(F.sum("s").alias("_add")))
         up = state.select(F.col("n").alias("_u"), F.col("j").alias("_uj"))
-        state = (state.join(add, F.col("n") == F.col("_a"), "left")
-                 .join(up, F.col("j") == F.col("_u"), "left")
-                 .select("n", F.col("_uj").alias("j"), (F.col("s") + F.coalesce(F.col("_add"), F.lit(0))).alias("s"))
-                 .checkpoint())
+        state, pending = _checkpoint_counting(
+            state.join(add, F.col("n") == F.col("_a"), "left")
+            .join(up, F.col("j") == F.col("_u"), "left")
+            .select("n", F.col("_uj").alias("j"), (F.col("s") + F.coalesce(F.col("_add"), F.lit(0))).alias("s")),
+            F.col("j").isNotNull())
     totals = state.select(F.col("n").alias("_m"), F.col("s").alias("total"))
     # Cyclic components: every walk lists the nodes it passes; each passed
     # node other than the start counts the start once.
