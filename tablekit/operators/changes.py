@@ -72,7 +72,7 @@ def insert_rows(table: DataFrame, batch: DataFrame, defaults: dict[str, object]
     return table.unionByName(conform(batch, table.schema, defaults))
 
 
-def assign_serial(batch: DataFrame, order: str, key: str, start_after: Column | int,
+def assign_serial(batch: DataFrame, order: str, key: str, start_after: Column | int | DataFrame,
                   partitions: int | None = None) -> DataFrame:
     """Number the batch start_after+1, +2, ... in the order of a unique column.
 
@@ -82,7 +82,9 @@ def assign_serial(batch: DataFrame, order: str, key: str, start_after: Column |
     gets its partition's offset plus its position inside the partition,
     which monotonically_increasing_id carries in its lower 33 bits. The
     ranged batch is checkpointed, so the numbering is computed once and a
-    lost executor cannot renumber rows.
+    lost executor cannot renumber rows. start_after may be a one-row
+    DataFrame (such as the largest existing key); it is broadcast into the
+    numbering instead of being collected first.
     """
     spark = batch.sparkSession
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -98,10 +100,15 @@ def assign_serial(batch: DataFrame, order: str, key: str, start_after: Column |
         running += row["count"]
     # One row per partition: a proven bound, so the table is broadcast.
     table = spark.createDataFrame(offsets or [(0, 0)], "_pid int, _off long")
-    base = start_after if isinstance(start_after, Column) else F.lit(start_after)
-    return (ranged.join(F.broadcast(table), "_pid")
-            .withColumn(key, (base + F.col("_off") + F.col("_pos") + 1).cast("bigint"))
-            .drop("_pid", "_pos", "_off"))
+    numbered = ranged.join(F.broadcast(table), "_pid")
+    if isinstance(start_after, DataFrame):
+        first = start_after.columns[0]
+        numbered = numbered.crossJoin(F.broadcast(start_after.select(F.col(first).alias("_start"))))
+        base = F.col("_start")
+    else:
+        base = start_after if isinstance(start_after, Column) else F.lit(start_after)
+    return (numbered.withColumn(key, (base + F.col("_off") + F.col("_pos") + 1).cast("bigint"))
+            .drop("_pid", "_pos", "_off", "_start"))
 
 
 def archive_rows(table: DataFrame, predicate: Column,

@@ -310,9 +310,10 @@ def hire(employees: DataFrame, batch: DataFrame, as_of: date = AS_OF) -> tuple[D
     defaults, hire_date the fixed as-of date. Returns (new rows, the
     employees table with them appended)."""
     ensure_checkpoint_dir(employees.sparkSession)
-    start = employees.agg(F.coalesce(F.max("emp_id"), F.lit(0)).alias("m")).first()["m"]
+    # The largest existing key: one row, broadcast into the numbering.
+    start = employees.agg(F.coalesce(F.max("emp_id"), F.lit(0)).alias("m"))
     keyed = assign_serial(batch.select("change_seq", "first_name", "last_name", "email", "dept_id"),
-                          "change_seq", "emp_id", int(start))
+                          "change_seq", "emp_id", start)
     types = {f.name: f.dataType for f in employees.schema.fields}
     fill = {c: F.lit(v).cast(types[c]) for c, v in EMPLOYEE_DEFAULTS.items() if c in types}
     hires = keyed.withColumn("hire_date", F.lit(as_of)).withColumns(fill)
