@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm import bpe, private_data, quality, url_filter
+from tablekit.llm import bpe, near_duplicates, private_data, quality, toxicity, url_filter
 from tablekit.session import run_dir
 
 
@@ -76,3 +76,25 @@ def document_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("strict", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     return chosen.select("doc_id", *map(count, private_data.KINDS), F.sha2(joined("strict"), 256).alias("base_sha256"),
                          joined("spans").alias("spans"))
+
+
+def toxicity_lexicon(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> toxicity.Lexicon:
+    """A lexicon from the labels of two thirds of the documents; the others stay for judging it."""
+    learned = labels.where(F.crc32(F.col("doc_id").cast("string")) % 3 != 1)
+    return toxicity.learn_lexicon(docs, learned, store=lambda df: stored(spark, df, "toxicity-sample"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and whether that is likely enough to reject it."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    lexicon = toxicity_lexicon(spark, docs, corpus_table(spark, data_dir, "labels"))
+    scored = toxicity.score(docs, lexicon)
+    return scored.select("doc_id", (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their three-word runs; the smallest id of each is kept."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = near_duplicates.near_duplicates(docs, lambda df: stored(spark, df, "near-copies"), size=3, percent=85)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
