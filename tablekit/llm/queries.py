@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm import bpe, near_duplicates, private_data, quality, toxicity, url_filter
+from tablekit.llm import (bpe, decontamination, near_duplicates, private_data, quality, repeated_lines, toxicity,
+                          url_filter)
 from tablekit.session import run_dir
 
 
@@ -98,3 +99,15 @@ def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     found = near_duplicates.near_duplicates(docs, lambda df: stored(spark, df, "near-copies"), size=3, percent=85)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat a passage of an earlier one."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeated_lines.remove_repeated_lines(docs, lambda df: stored(spark, df, "repeated-lines"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items: one row per document and item."""
+    return decontamination.find_leaks(corpus_table(spark, data_dir, "documents"),
+                                      corpus_table(spark, data_dir, "benchmark"))
