@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from pyspark.sql import types as T
 from tablekit.llm.batches import add_columns
 
 WHITE_SPACE = b" \n\t\r"
+#: How byte-level vocabularies of this family part a text before merging: contractions, letters, digits, marks, space.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -33,24 +36,27 @@ def byte_alphabet() -> dict[str, int]:
 
 
 class Vocabulary:
-    """Token bytes, special tokens and certain cuts of a tokenizer file's content."""
+    """Token bytes and special tokens of a tokenizer file's content, and the byte pairs that no token holds.
+
+    The file must describe byte-level BPE whose ids follow the order of the merges."""
 
     def __init__(self, definition: str):
         content = json.loads(definition)
-        alphabet = byte_alphabet()
-        special = {t["content"]: t["id"] for t in content.get("added_tokens", [])}
-        plain = {i: bytes(alphabet[c] for c in t) for t, i in content["model"]["vocab"].items() if t not in special}
-        self.special = special
-        self.tokens = [b""] * (max([*plain, *special.values()], default=-1) + 1)
-        for i, b in plain.items():
-            self.tokens[i] = b
-        for t, i in special.items():
-            self.tokens[i] = t.encode()
-        inside = np.zeros((256, 256), bool)
-        for b in plain.values():
-            pairs = np.frombuffer(b, np.uint8)
-            inside[pairs[:-1], pairs[1:]] = True
-        self.never_inside = ~inside
+        to_byte = str.maketrans({c: chr(b) for c, b in byte_alphabet().items()})
+        self.special = {t["content"]: t["id"] for t in content.get("added_tokens", [])}
+        vocab = {t: i for t, i in content["model"]["vocab"].items() if t not in self.special}
+        merged = [vocab["".join(m.split(" ") if isinstance(m, str) else m)] for m in content["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the ids of the vocabulary don't follow the order of the merges")
+        self.ranks = {t.translate(to_byte).encode("latin-1"): i for t, i in vocab.items()}
+        self.tokens = [b""] * (max([*vocab.values(), *self.special.values()], default=-1) + 1)
+        for t, i in [*self.ranks.items(), *((t.encode(), i) for t, i in self.special.items())]:
+            self.tokens[i] = t
+        held = np.frombuffer(b"".join(self.ranks), np.uint8)
+        within = np.ones(len(held), bool)
+        within[np.cumsum([len(t) for t in self.ranks]) - 1] = False
+        self.never_inside = np.ones((256, 256), bool)
+        self.never_inside[held[:-1][within[:-1]], held[1:][within[:-1]]] = False
 
     def bridges(self) -> bytes:
         """Bytes that some token holds right before white space: no cut is certain after them."""
@@ -62,12 +68,11 @@ class Encoder:
     """Encodes texts fragment by fragment; remembers at most cache_size fragments."""
 
     def __init__(self, definition: str, cache_size: int = 300_000):
-        from tokenizers import Tokenizer
+        import tiktoken
 
         vocabulary = Vocabulary(definition)
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.merge = tiktoken.Encoding("fragments", pat_str=WORDS, mergeable_ranks=vocabulary.ranks,
+                                       special_tokens={}).encode_ordinary
         escape = lambda values: b"".join(b"\\x%02x" % b for b in values)
         space, bridges = escape(WHITE_SPACE), escape(vocabulary.bridges())
         # A fragment is a run of white space and what follows, up to the next white space after a certain cut.
@@ -75,14 +80,16 @@ class Encoder:
         self.fragments = re.compile(b"[%b]*[^%b]+%b|[%b]+" % (space, space, more, space)).findall
         special = sorted((re.escape(t.encode()) for t in vocabulary.special), key=len, reverse=True)
         self.special = re.compile(b"(%b)" % b"|".join(special)).split if special else lambda text: [text]
+        self.special_ids = {t.encode(): array("i", [i]).tobytes() for t, i in vocabulary.special.items()}
         self.cache_size = cache_size
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The token ids of a text as 32-bit integers."""
         parts = self.special(text.encode())
-        fragments = self.fragments(parts[0]) if len(parts) == 1 else [f for i, p in enumerate(parts)
-                                                                  for f in ([p] if i % 2 else self.fragments(p))]
+        if len(parts) > 1:  # every other part is a special token
+            return b"".join(self.special_ids[p] if i % 2 else self.encode(p.decode()) for i, p in enumerate(parts))
+        fragments = self.fragments(parts[0])
         try:
             return b"".join([self.known[f] for f in fragments])
         except KeyError:
@@ -90,9 +97,9 @@ class Encoder:
         known = self.known
         if len(known) > self.cache_size:
             known.clear()
-        new = list({f for f in fragments if f not in known})
-        for f, e in zip(new, self.tokenizer.encode_batch_fast([f.decode() for f in new], add_special_tokens=False)):
-            known[f] = np.array(e.ids, np.int32).tobytes()
+        new = {f for f in fragments if f not in known}
+        for f in new:
+            known[f] = array("i", self.merge(f.decode())).tobytes()
         # clear() above may drop fragments seen before: they are all in `new` then.
         return b"".join([known[f] for f in fragments])
 
