@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm import (bpe, decontamination, near_duplicates, private_data, quality, repeated_lines, toxicity,
-                          url_filter)
+from tablekit.llm import (bpe, decontamination, near_duplicates, private_data, quality, repeated_lines, suffix_tree_lm,
+                          toxicity, url_filter)
 from tablekit.session import run_dir
 
 
@@ -111,3 +111,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items: one row per document and item."""
     return decontamination.find_leaks(corpus_table(spark, data_dir, "documents"),
                                       corpus_table(spark, data_dir, "benchmark"))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document's text is under a model of the others; a seventh of them is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    counts = stored(spark, suffix_tree_lm.count_symbols_and_words(docs.where(~held_out)), "document-likelihood")
+    scored = suffix_tree_lm.score_texts(docs, counts)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
