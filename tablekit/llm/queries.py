@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm import (bpe, decontamination, near_duplicates, private_data, quality, repeated_lines, suffix_tree_lm,
-                          toxicity, url_filter)
+from tablekit.llm import (bpe, decontamination, near_duplicates, private_data, quality, repeated_bytes, repeated_lines,
+                          suffix_tree_lm, toxicity, url_filter)
 from tablekit.session import run_dir
 
 
@@ -120,3 +120,9 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = stored(spark, suffix_tree_lm.count_symbols_and_words(docs.where(~held_out)), "document-likelihood")
     scored = suffix_tree_lm.score_texts(docs, counts)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without strings of 100 bytes that an earlier one holds."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeated_bytes.remove_repeats(docs, lambda df: stored(spark, df, "repeated-bytes")).drop("kept")
