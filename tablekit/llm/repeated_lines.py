@@ -21,18 +21,18 @@ def _full_lines(text: str) -> Column:
 
 
 def _windows(docs: DataFrame, id_column: str, text: str) -> DataFrame:
-    """(id, at, high, low): each window's place among the document's full lines and its 128-bit hash."""
+    """(id, at, lines, high, low): each window's place, the numbers of its lines and its 128-bit hash."""
     lines = F.col("__lines")
     line = lambda i: F.get(lines, i)["line"]
     hashed = F.transform(F.sequence(F.lit(0), F.size(lines) - WINDOW), lambda i: F.struct(
-        i.alias("at"), F.xxhash64(*(line(i + k) for k in range(WINDOW))).alias("high"),
+        i.alias("at"), F.array(*(F.get(lines, i + k)["at"] for k in range(WINDOW))).alias("lines"), F.xxhash64(*(line(i + k) for k in range(WINDOW))).alias("high"),
         F.xxhash64(F.lit(1), *(line(i + k) for k in range(WINDOW))).alias("low")))
     return (docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), _full_lines(text).alias("__lines"))
             .where(F.size("__lines") >= WINDOW).select("id", F.inline(hashed)))
 
 
 def repeated_lines(docs: DataFrame, store, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, covered): per document, the full lines (counted from 0) that repeat an earlier window.
+    """(id, __covered): per document, the numbers of the lines (from 0) that repeat an earlier window.
 
     store writes an intermediate result to the shared folder and reads it back."""
     windows = store(_windows(docs, id_column, text))
@@ -40,9 +40,8 @@ def repeated_lines(docs: DataFrame, store, id_column: str = "doc_id", text: str
     firsts = (windows.groupBy("high", "low").agg(F.min(place).alias("first"), F.max(place).alias("last"))
               .where("first != last").select("high", "low", "first"))
     later = windows.join(firsts, ["high", "low"]).where(place != F.col("first"))
-    return (later.groupBy("id").agg(F.collect_set("at").alias("starts"))  # at most a document's own lines
-            .select("id", F.array_distinct(F.flatten(F.transform(
-                "starts", lambda i: F.array(*(i + k for k in range(WINDOW)))))).alias("__covered")))
+    return (later.groupBy("id").agg(F.collect_list("lines").alias("lines"))  # at most a document's own lines
+            .select("id", F.array_distinct(F.flatten("lines")).alias("__covered")))
 
 
 def remove_repeated_lines(docs: DataFrame, store, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -53,10 +52,8 @@ def remove_repeated_lines(docs: DataFrame, store, id_column: str = "doc_id", tex
     without an id; rows that share an id count as one document."""
     found = repeated_lines(docs, store, id_column, text)
     joined = docs.join(found.withColumnRenamed("id", "__id"), F.col(id_column) == F.col("__id"), "left")
-    gone = F.transform("__covered", lambda i: F.get("__full", i)["at"])
-    kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("__gone", i))
-    return (joined.withColumn("__full", F.when(F.col("__covered").isNotNull(), _full_lines(text)))
-            .withColumn("__gone", gone)
-            .withColumn(text, F.when(F.col("__gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")))
+    # The lambda reads a stored column only: a computed one would be worked out again for every line.
+    kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("__covered", i))
+    return (joined.withColumn(text, F.when(F.col("__covered").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")))
             .withColumn("n_removed_lines", F.coalesce(F.size("__covered"), F.lit(0)).cast("bigint"))
             .select(*docs.columns, "n_removed_lines"))
