@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,8 +32,8 @@ class Index:
         order = sorted(range(len(ids)), key=lambda i: (len(texts[i].split()), i))  # alike lengths share a block
         ids, texts = [ids[i] for i in order], [texts[i] for i in order]
         self.ids, self.share = ids, share
-        column = next(text_slices(pa.array(texts, pa.string()), 1 << 40), None) if texts else None
-        column = column.lowered() if column else Texts(0, np.zeros(0, np.uint8), np.zeros(1, np.int64))
+        column = next(text_slices(pc.utf8_lower(pa.array(texts, pa.string())), 1 << 40), None)
+        column = column or Texts(0, np.zeros(0, np.uint8), np.zeros(1, np.int64))
         words = words_of(column)
         hashes = word_hashes(column, words)
         lengths = np.diff(words.first)
@@ -137,8 +138,7 @@ def _search(ids: list, texts: list[str], share: float, overlap: float, schema: T
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             rows, items, shares = [], [], []
-            for part in text_slices(batch.column(1)):
-                part = part.lowered()
+            for part in text_slices(pc.utf8_lower(batch.column(1))):
                 words = words_of(part)
                 hashes = word_hashes(part, words)
                 for doc, item in index.candidates(hashes, words.first):
