@@ -13,6 +13,7 @@ cost as much as one text.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -92,34 +93,48 @@ def shared_buckets(classes: DataFrame) -> DataFrame:
     return buckets.join(buckets.groupBy("key").count().where("count > 1").select("key"), "key", "left_semi")
 
 
-def leader_pairs(buckets: DataFrame, groups: DataFrame | None, turn: int, threshold: float) -> DataFrame:
-    """Pairs (a, b) to compare: in each bucket, the leader with every text of another group.
+def least_common_bands(share: float, risk: float = 1e-5) -> int:
+    """The number of common bands that texts of this similarity have, but for the given risk."""
+    p, tail = share ** ROWS, 0.0
+    for n in range(BANDS):
+        tail += math.comb(BANDS, n) * p ** n * (1 - p) ** (BANDS - n)
+        if tail > risk:
+            return max(1, n)
+    return BANDS
 
-    In the first turn all buckets choose leaders by one order, so similar texts
-    mostly meet the same leader and few pairs arise. Later turns choose anew in
+
+def leader_pairs(buckets: DataFrame, groups: DataFrame, keys: DataFrame, share: float, turn: int) -> DataFrame:
+    """Pairs (a, b) to compare, with their groups: in each bucket, the leader with every text of another group.
+
+    In the first turn the smallest id leads, so similar texts mostly meet the
+    same leader and few pairs arise. Later turns choose several leaders anew in
     every bucket, so a text that is still apart meets many members of a group.
-    Pairs whose sizes alone rule out the threshold are left out."""
-    order = F.xxhash64(F.lit(turn), "id") if groups is None else F.xxhash64(F.lit(turn), "key", "id")
-    if groups is None:
-        named = buckets.withColumn("group", F.col("id"))
-    else:
-        named = (buckets.join(groups.select("id", "component"), "id", "left")
-                 .withColumn("group", F.coalesce("component", "id")))
-    leaders = named.groupBy("key").agg(F.min(F.struct(order.alias("order"), "id", "n_shingles", "group")).alias("leader"),
-                                       F.min("group").alias("low"), F.max("group").alias("high"))
+    Pairs whose sizes or number of common bands rule out the similarity are left out."""
+    named = buckets.join(groups, "id")
+    order = F.xxhash64(F.lit(turn), "key", "id") if turn else F.lit(0)
+    leaders = named.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.min(F.struct(order.alias("order"), "id", "n_shingles", "component")).alias("leader"))
+    leaders = leaders.where("low != high").select("key", "leader")
     size, other = F.col("n_shingles"), F.col("leader.n_shingles")
-    near = F.least(size, other) >= F.lit(threshold - 1e-9) * F.greatest(size, other)
-    return (named.join(leaders.where("low != high").select("key", "leader"), "key")
-            .where((F.col("leader.group") != F.col("group")) & near)
-            .select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct())
+    near = F.least(size, other) >= F.lit(share - 1e-9) * F.greatest(size, other)
+    ends = F.array_sort(F.array(F.struct("id", "component"), F.struct("leader.id", "leader.component")))
+    pairs = (named.join(leaders, "key").where((F.col("leader.component") != F.col("component")) & near)
+             .select(ends.alias("ends")).distinct()
+             .select(F.col("ends")[0]["id"].alias("a"), F.col("ends")[1]["id"].alias("b"),
+                     F.col("ends")[0]["component"].alias("group_a"), F.col("ends")[1]["component"].alias("group_b")))
+    common = F.size(F.array_intersect("keys_a", "keys_b")) >= least_common_bands(share)
+    return (pairs.join(keys.select(F.col("id").alias("a"), F.col("keys").alias("keys_a")), "a")
+            .join(keys.select(F.col("id").alias("b"), F.col("keys").alias("keys_b")), "b")
+            .where(common).drop("keys_a", "keys_b"))
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose full sets have 100 * intersection >= percent * union."""
+    """(group_a, group_b) of the pairs whose full sets have 100 * intersection >= percent * union."""
     both = (pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .select("a", "b", "text_a", "text_b"))
-    schema = T.StructType(pairs.select("a", "b").schema.fields)
+            .select("group_a", "group_b", "text_a", "text_b"))
+    schema = T.StructType(pairs.select("group_a", "group_b").schema.fields)
 
     def sets(column: pa.Array) -> list[np.ndarray]:
         found = []
@@ -151,7 +166,8 @@ def components(links: DataFrame, store: Store) -> DataFrame:
 
     Each round takes the smallest label among the neighbours and then that
     label's own label, so long chains shrink by half."""
-    links = store(links.select("a", "b").union(links.select("b", "a")).distinct())
+    a, b = links.columns
+    links = store(links.union(links.select(b, a)).toDF("a", "b").distinct())
     labels = store(links.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("m"))
                    .select("id", F.least("id", "m").alias("component")))
     while True:
@@ -173,27 +189,31 @@ def near_duplicates(docs: DataFrame, store: Store, size: int = 5, percent: int =
 
     Texts are linked where their sets of runs of `size` words overlap by at
     least `percent` hundredths of their union. Buckets that still hold several
-    groups choose new leaders until a turn finds no link, so a link is missed
-    only where a text meets no linked leader in any of its buckets. store writes an
+    groups choose new leaders until a turn links hardly any text (one in ten
+    thousand), so a link is missed only where a text met no linked leader in any of its buckets. store writes an
     intermediate result to the shared folder and reads it back. Null and empty
     texts are linked with nothing. Rows without an id are left out; rows that
     share an id count as one text."""
     docs = docs.where(F.col(id_column).isNotNull())
     sketched = store(sketch(docs, size, id_column, text))
     full = sketched.where("n_shingles > 0")
-    heads = full.groupBy("high", "low").agg(F.min("id").alias("head"))
-    classes = full.join(heads, full["id"] == heads["head"], "left_semi").dropDuplicates(["id"])
+    heads = store(full.groupBy("high", "low").agg(F.min("id").alias("head")))
+    classes = full.join(heads.select(F.col("head").alias("id")), "id", "left_semi").dropDuplicates(["id"])
     buckets = store(shared_buckets(classes))
     texts = store(docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
                   .join(buckets.select("id").distinct(), "id").dropDuplicates(["id"]))
-    links, groups, turn = None, None, 0
+    keys = classes.select("id", "keys")
+    few = buckets.select("id").distinct().count() // 10_000
+    groups, turn = store(buckets.select("id", F.col("id").alias("component")).distinct()), 0
     while True:
-        found = store(confirm(leader_pairs(buckets, groups, turn, percent / 100), texts, size, percent))
-        if turn and found.isEmpty():
+        links = store(confirm(leader_pairs(buckets, groups, keys, percent / 100, turn), texts, size, percent))
+        found, turn = links.count(), turn + 1
+        if found:
+            merged = components(links, store).select(F.col("id").alias("component"), F.col("component").alias("into"))
+            groups = store(groups.join(merged, "component", "left")
+                           .select("id", F.coalesce("into", "component").alias("component")))
+        if turn > 1 and found <= few:
             break
-        links = found if links is None else links.union(found)
-        groups = components(links, store)
-        turn += 1
     named = heads.join(groups, F.col("head") == F.col("id"), "left").select(
         "high", "low", F.coalesce("component", "head").alias("group"))
     return (sketched.join(named, ["high", "low"], "left")
