@@ -31,6 +31,19 @@ def rounded(col: Column, places: int, dtype: T.DataType) -> Column:
     return F.round(col, places).cast(dtype)
 
 
+def cents_per(total: Column, count: Column) -> Column:
+    """total (two places) / count, rounded once to whole cents, half away from zero; NULL where count is 0.
+
+    A decimal division keeps only six places here, and rounding its result
+    again could round twice. So the remainder of the whole cents decides."""
+    cents = (total.cast(T.DecimalType(38, 2)) * 100).cast(T.DecimalType(38, 0))
+    n = F.nullif(count.cast(T.DecimalType(20, 0)), F.lit(0).cast(T.DecimalType(20, 0)))
+    rest = cents % n
+    whole = ((cents - rest) / n).cast(T.DecimalType(36, 0))
+    up = F.when(F.abs(rest) * 2 >= n, F.signum(rest).cast(T.DecimalType(1, 0))).otherwise(F.lit(0).cast(T.DecimalType(1, 0)))
+    return ((whole + up) * F.lit(Decimal("0.01"))).cast(T.DecimalType(38, 2))
+
+
 def scaled(col: Column | str, factor: str, dtype: T.DecimalType) -> Column:
     """col times an exact decimal factor, rounded to dtype's scale."""
     c = F.col(col) if isinstance(col, str) else col

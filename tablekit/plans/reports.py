@@ -14,7 +14,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-from tablekit.functions import full_name, rounded
+from tablekit.functions import full_name
+from tablekit.functions.numeric import cents_per
 from tablekit.operators.views import ViewRegistry
 from tablekit.plans.common import load, sql_mean, sql_round_div
 from tablekit.plans.staff_reports import FULL_NAME_SQL
@@ -217,12 +218,9 @@ def report_dept_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
               F.sum("total_projects").alias("active_projects"),
               F.sum("joined_salaries").alias("_s"), F.sum("joined_salary_count").alias("_c"),
               F.sum("joined_budget").alias("_b")))
-    avg = F.coalesce(rounded(F.try_divide(F.col("_s"), F.col("_c").cast(T.DecimalType(20, 0))), 2,
-                             T.DecimalType(16, 2)),
-                     _zero().cast(T.DecimalType(16, 2)))
+    avg = F.coalesce(cents_per(F.col("_s"), F.col("_c")), _zero()).cast(T.DecimalType(16, 2))
     budget = F.coalesce(F.col("_b"), _zero()).cast(T.DecimalType(38, 2))
-    per_head = F.when(F.col("employee_count") == 0, _zero()).otherwise(
-        F.round(F.col("total_project_budget") / F.col("employee_count").cast(T.DecimalType(20, 0)), 2))
+    per_head = F.coalesce(cents_per(F.col("total_project_budget"), F.col("employee_count")), _zero())
     return (g.select("dept_name", "location", F.col("employee_count").cast("bigint"), avg.alias("avg_salary"),
                      F.col("active_projects").cast("bigint"), budget.alias("total_project_budget"))
             .withColumn("budget_per_employee", per_head.cast(T.DecimalType(38, 2))))

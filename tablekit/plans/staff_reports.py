@@ -232,11 +232,10 @@ def _id_name_salary(e: DataFrame) -> DataFrame:
 
 
 def union_high_paid_or_recent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """UNION (distinct) of two filters over one scan's columns."""
+    """UNION (distinct) of two filters, as one filter over a single scan."""
     e = load(spark, data_dir, "employees")
-    high = _id_name_salary(e.where(F.col("salary") > 65000))
-    recent = _id_name_salary(e.where(F.col("hire_date") > F.lit(date(2020, 1, 1))))
-    return high.union(recent).distinct()
+    either = (F.col("salary") > 65000) | (F.col("hire_date") > F.lit(date(2020, 1, 1)))
+    return _id_name_salary(e.where(either)).distinct()
 
 
 UNION_HIGH_PAID_OR_RECENT_SQL = f"""
@@ -246,11 +245,9 @@ SELECT emp_id, {FULL_NAME_SQL} AS full_name, salary FROM employees WHERE hire_da
 
 
 def intersect_it_high_paid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """INTERSECT of IT staff and staff paid above 65000."""
+    """INTERSECT of IT staff and staff paid above 65000: ids are unique, so one scan passes both tests."""
     e, d = load(spark, data_dir, "employees", "departments")
-    it = _id_name_salary(in_dept_named(e, d, "IT"))
-    high = _id_name_salary(e.where(F.col("salary") > 65000))
-    return it.intersect(high)
+    return _id_name_salary(in_dept_named(e.where(F.col("salary") > 65000), d, "IT")).distinct()
 
 
 INTERSECT_IT_HIGH_PAID_SQL = f"""
@@ -263,10 +260,8 @@ SELECT emp_id, {FULL_NAME_SQL} AS full_name, salary FROM employees WHERE salary
 def unassigned_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """EXCEPT (distinct): all employees minus those an assignment names."""
     e, a = load(spark, data_dir, "employees", "assignments")
-    everyone = e.select("emp_id", full_name().alias("full_name"))
-    assigned = (e.join(a.select(F.col("employee_id").alias("emp_id")).distinct(), "emp_id", "left_semi")
-                .select("emp_id", full_name().alias("full_name")))
-    return everyone.subtract(assigned)
+    assigned = a.select(F.col("employee_id").alias("emp_id")).distinct()
+    return e.join(assigned, "emp_id", "left_anti").select("emp_id", full_name().alias("full_name")).distinct()
 
 
 UNASSIGNED_EMPLOYEES_SQL = f"""

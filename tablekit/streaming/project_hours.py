@@ -1,12 +1,9 @@
 """Running hours and assignment counts per project over the assignment feed.
 
-Rows arrive in load order (loaded_at). A reloaded row is an exact copy,
-loaded_at included, so deduplicating on (assignment_id, loaded_at) with a
-watermark on loaded_at removes copies while letting the dedup state expire:
-the state holds only the last watermark delay of loads, not every id ever
-seen. The watermark is on arrival time, so a row whose assignment_date is
-months old still counts in full. Totals per project live in the state
-store (one entry per project) and are emitted as they change.
+A reloaded row repeats its assignment_id, so each id counts once, however
+late it or its copy arrives: the ids seen stay in the state store for good
+(RocksDB in the recommended settings, so they needn't fit memory). Totals per
+project live there too and are emitted as they change.
 """
 
 from __future__ import annotations
@@ -18,15 +15,11 @@ from tablekit.sources.schemas import SCHEMAS
 from tablekit.streaming.sinks import batch_folder_writer, latest_per_key
 
 
-def project_hours_stream(spark: SparkSession, feed_dir: str, files_per_trigger: int = 1,
-                         copy_window: str = "1 day") -> DataFrame:
+def project_hours_stream(spark: SparkSession, feed_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """The streaming aggregate: project_id, assignments, total_hours."""
     feed = (spark.readStream.schema(SCHEMAS["assignments"])
             .option("maxFilesPerTrigger", files_per_trigger).parquet(feed_dir))
-    # Watermarks need a zoned timestamp; loaded_at is read as UTC.
-    arrived = feed.withColumn("_arrived", F.to_utc_timestamp(F.col("loaded_at").cast("timestamp"), "UTC"))
-    once = (arrived.withWatermark("_arrived", copy_window)
-            .dropDuplicates(["assignment_id", "_arrived"]))
+    once = feed.dropDuplicates(["assignment_id"])
     return (once.groupBy("project_id")
             .agg(F.count(F.lit(1)).alias("assignments"),
                  F.sum("hours_worked").cast(T.DecimalType(25, 1)).alias("total_hours")))

@@ -90,3 +90,25 @@ def test_copy_in_a_later_file_counts_once(spark, tmp_path):
     run_project_hours(spark, feed, ckpt, sink)
     got = {r["project_id"]: (r["assignments"], r["total_hours"]) for r in project_hours_result(spark, sink).collect()}
     assert got == {300: (2, Decimal("6.0"))}
+
+
+def test_rows_days_behind_the_newest_still_count(spark, tmp_path):
+    # Made-up loads: the second file brings two assignments loaded three days
+    # before the newest one, and a copy of a row from the first file.
+    a = SCHEMAS["assignments"]
+    t0 = dt.datetime(2024, 3, 9, 9)
+    old = t0 - dt.timedelta(days=3)
+    first = [(1, 10, 300, Decimal("1.0"), dt.date(2024, 3, 1), t0)]
+    late = [(2, 10, 300, Decimal("2.0"), dt.date(2024, 3, 1), old), (3, 11, 300, Decimal("4.0"), dt.date(2024, 3, 1), old)]
+    feed, ckpt, sink = str(tmp_path / "feed"), str(tmp_path / "ckpt"), str(tmp_path / "sink")
+    _write(spark, first, a, feed + "/part=1")
+    run_project_hours(spark, feed, ckpt, sink)
+    _write(spark, late + first, a, feed + "/part=2")
+    run_project_hours(spark, feed, ckpt, sink)
+    got = {r["project_id"]: (r["assignments"], r["total_hours"]) for r in project_hours_result(spark, sink).collect()}
+    assert got == {300: (3, Decimal("7.0"))}
+    # An attempt that stopped half-way left files without a success marker.
+    spark.read.parquet(sink).where("false").drop("batch_id", "attempt").write.parquet(sink + "/batch_id=1/attempt=0000")
+    (tmp_path / "sink" / "batch_id=1" / "attempt=0000" / "_SUCCESS").unlink()
+    got = {r["project_id"]: (r["assignments"], r["total_hours"]) for r in project_hours_result(spark, sink).collect()}
+    assert got == {300: (3, Decimal("7.0"))}
