@@ -3,9 +3,11 @@
 A text is the set of its runs of consecutive words. Each permutation of the
 set's hashes gives two signature values, the smallest and the largest, so half
 as many permutations are evaluated as values are needed. Bands of signature
-values deal similar texts into common buckets. Within a bucket every text is
-compared with leaders only, never with all others, and each link is confirmed
-on the full sets. Linked texts form a group with all they lead to.
+values deal similar texts into common buckets. Linked texts form a group with
+all they lead to. Within a bucket every text is first compared with a leader,
+turn by turn, which joins most of what is alike at little cost. Texts of a
+bucket that are still in different groups are then all compared with each
+other, in blocks. Each link is confirmed on the full sets.
 
 Texts with equal sets are one class from the start, so thousands of copies
 cost as much as one text.
@@ -28,6 +30,8 @@ Store = Callable[[DataFrame], DataFrame]
 
 PERMUTATIONS, ROWS = 60, 4
 BANDS = 2 * PERMUTATIONS // ROWS
+#: About how many texts, and runs of words, one block holds.
+BLOCK_TEXTS, BLOCK_RUNS = 256, 1 << 20
 _FACTORS = np.random.default_rng(60_013).integers(1, 2**63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -107,8 +111,8 @@ def leader_pairs(buckets: DataFrame, groups: DataFrame, keys: DataFrame, share:
     """Pairs (a, b) to compare, with their groups: in each bucket, the leader with every text of another group.
 
     In the first turn the smallest id leads, so similar texts mostly meet the
-    same leader and few pairs arise. Later turns choose several leaders anew in
-    every bucket, so a text that is still apart meets many members of a group.
+    same leader and few pairs arise. Later turns choose the leader anew in every
+    bucket, so a text that is still apart meets further members of a group.
     Pairs whose sizes or number of common bands rule out the similarity are left out."""
     named = buckets.join(groups, "id")
     order = F.xxhash64(F.lit(turn), "key", "id") if turn else F.lit(0)
@@ -129,6 +133,17 @@ def leader_pairs(buckets: DataFrame, groups: DataFrame, keys: DataFrame, share:
             .where(common).drop("keys_a", "keys_b"))
 
 
+def run_sets(column: pa.Array, size: int) -> list[np.ndarray]:
+    """Each text's distinct hashes of its runs of `size` words."""
+    found = []
+    for texts in text_slices(column):
+        texts = texts.lowered()
+        words = words_of(texts)
+        hashes, starts = distinct_runs(*shingles(word_hashes(texts, words), words.first, size))
+        found += [hashes[a:b] for a, b in zip(starts[:-1], starts[1:])]
+    return found
+
+
 def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """(group_a, group_b) of the pairs whose full sets have 100 * intersection >= percent * union."""
     both = (pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
@@ -136,21 +151,12 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
             .select("group_a", "group_b", "text_a", "text_b"))
     schema = T.StructType(pairs.select("group_a", "group_b").schema.fields)
 
-    def sets(column: pa.Array) -> list[np.ndarray]:
-        found = []
-        for texts in text_slices(column):
-            texts = texts.lowered()
-            words = words_of(texts)
-            hashes, starts = distinct_runs(*shingles(word_hashes(texts, words), words.first, size))
-            found += [hashes[a:b] for a, b in zip(starts[:-1], starts[1:])]
-        return found
-
     def start():
         def work(batch: pa.RecordBatch):
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
                 linked = []
-                for a, b in zip(sets(part.column(2)), sets(part.column(3))):
+                for a, b in zip(run_sets(part.column(2), size), run_sets(part.column(3), size)):
                     joined = np.sort(np.concatenate([a, b]), kind="stable")
                     common = int((joined[1:] == joined[:-1]).sum())
                     linked.append(common > 0 and 100 * common >= percent * (len(joined) - common))
@@ -161,6 +167,90 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
     return map_arrow(both, schema, start)
 
 
+def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For all pairs of sets, whether 100 * intersection >= percent * union."""
+    sizes = np.array([len(s) for s in sets])
+    _, code, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = held[code] > 1
+    row, code = np.repeat(np.arange(len(sets)), sizes)[shared], (np.cumsum(held > 1) - 1)[code[shared]]
+    order = np.argsort(code, kind="stable")
+    row, code = row[order], code[order]
+    common, width = np.zeros((len(sets), len(sets))), 4096
+    for first in range(0, int(code[-1]) + 1 if len(code) else 0, width):
+        part = slice(*np.searchsorted(code, [first, first + width]))
+        holds = np.zeros((len(sets), min(width, int(code[-1]) + 1 - first)), np.float32)
+        holds[row[part], code[part] - first] = 1
+        common += holds @ holds.T
+    return (common > 0) & (100 * common >= percent * (sizes[:, None] + sizes[None, :] - common))
+
+
+def block_pairs(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """(key, low, high, id, component): the texts of every two blocks that are to be compared with each other.
+
+    Only buckets with several groups are left, one of those with the same texts.
+    The largest group of a bucket has its own blocks, which are never compared
+    with each other; all other blocks of the bucket meet each other and those."""
+    named = buckets.join(groups, "id")
+    parts = named.groupBy("key", "component").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("runs"),
+        F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "id")).alias("y"))
+    mixed = (parts.groupBy("key").agg(
+        F.max(F.struct("n", "runs", "component")).alias("main"), F.sum("n").alias("n"), F.sum("runs").alias("runs"),
+        F.count(F.lit(1)).alias("groups"), F.bit_xor("x").alias("x"), F.bit_xor("y").alias("y"))
+        .where("groups > 1").groupBy("n", "x", "y").agg(F.min(F.struct("key", "main", "runs")).alias("b")))
+    blocks = lambda n, runs: F.ceil(F.greatest(n / BLOCK_TEXTS, runs / BLOCK_RUNS)).cast("long")
+    n, runs = F.col("b.main.n"), F.col("b.main.runs")
+    mixed = mixed.select("b.key", F.col("b.main.component").alias("main"), blocks(n, runs).alias("own"),
+                         blocks(F.col("n") - n, F.col("b.runs") - runs).alias("others"))
+    inside, place, last = F.col("component") == F.col("main"), F.xxhash64("id"), F.col("own") + F.col("others") - 1
+    met = F.when(inside, F.sequence("own", last)).otherwise(F.sequence(F.lit(0).cast("long"), last))
+    block = F.when(inside, F.pmod(place, "own")).otherwise(F.col("own") + F.pmod(place, "others"))
+    return (named.join(mixed, "key").select("key", "id", "component", block.alias("block"), F.explode(met).alias("other"))
+            .where("block != other")
+            .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "component"))
+
+
+def compare_blocks(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """(group_a, group_b) of all similar texts of different groups that meet in a pair of blocks."""
+    cell = ["key", "low", "high"]
+    dealt = (pairs.join(texts, "id").select(*cell, "component", "text").repartition(*cell).sortWithinPartitions(*cell))
+    kind = pairs.schema["component"].dataType
+    schema = T.StructType([T.StructField("group_a", kind), T.StructField("group_b", kind)])
+
+    def links(groups: list, sets: list[np.ndarray]) -> set[tuple]:
+        a, b = np.nonzero(np.triu(similar(sets, percent), 1))
+        return {(groups[i], groups[j]) for i, j in zip(a, b) if groups[i] != groups[j]}
+
+    def run(batches):
+        at, groups, sets, kinds = None, [], [], None
+        for batch in batches:
+            kinds, found = batch.schema.field(3).type, set()
+            for start in range(0, len(batch), BLOCK_TEXTS):
+                part = batch.slice(start, BLOCK_TEXTS)
+                places = zip(*(part.column(i).to_pylist() for i in range(3)))
+                for place, group, runs in zip(places, part.column(3).to_pylist(), run_sets(part.column(4), size)):
+                    if place != at:
+                        found |= links(groups, sets) if sets else set()
+                        at, groups, sets = place, [], []
+                    groups.append(group)
+                    sets.append(runs)
+            yield _pairs_batch(found, kinds, schema.names)
+        if sets:
+            yield _pairs_batch(links(groups, sets), kinds, schema.names)
+
+    return dealt.mapInArrow(run, schema)
+
+
+def _pairs_batch(pairs: set[tuple], kind: pa.DataType, names: list[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], kind) for i in range(2)], names)
+
+
+def merge(groups: DataFrame, links: DataFrame, store: Store) -> DataFrame:
+    """groups (id, component) with linked components joined."""
+    merged = components(links, store).select(F.col("id").alias("component"), F.col("component").alias("into"))
+    return store(groups.join(merged, "component", "left").select("id", F.coalesce("into", "component").alias("component")))
+
+
 def components(links: DataFrame, store: Store) -> DataFrame:
     """(id, component) for every id in a link: the smallest id that links lead to.
 
@@ -189,8 +279,9 @@ def near_duplicates(docs: DataFrame, store: Store, size: int = 5, percent: int =
 
     Texts are linked where their sets of runs of `size` words overlap by at
     least `percent` hundredths of their union. Buckets that still hold several
-    groups choose new leaders until a turn links hardly any text (one in ten
-    thousand), so a link is missed only where a text met no linked leader in any of its buckets. store writes an
+    groups choose new leaders until a turn finds no link; then all their texts of
+    different groups are compared, so a link is missed only where two texts share
+    no bucket (less than one in a million at 80 hundredths). store writes an
     intermediate result to the shared folder and reads it back. Null and empty
     texts are linked with nothing. Rows without an id are left out; rows that
     share an id count as one text."""
@@ -203,17 +294,15 @@ def near_duplicates(docs: DataFrame, store: Store, size: int = 5, percent: int =
     texts = store(docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
                   .join(buckets.select("id").distinct(), "id").dropDuplicates(["id"]))
     keys = classes.select("id", "keys")
-    few = buckets.select("id").distinct().count() // 10_000
-    groups, turn = store(buckets.select("id", F.col("id").alias("component")).distinct()), 0
-    while True:
+    groups, turn, found = store(buckets.select("id", F.col("id").alias("component")).distinct()), 0, True
+    while found or turn < 2:
         links = store(confirm(leader_pairs(buckets, groups, keys, percent / 100, turn), texts, size, percent))
-        found, turn = links.count(), turn + 1
+        found, turn = not links.isEmpty(), turn + 1
         if found:
-            merged = components(links, store).select(F.col("id").alias("component"), F.col("component").alias("into"))
-            groups = store(groups.join(merged, "component", "left")
-                           .select("id", F.coalesce("into", "component").alias("component")))
-        if turn > 1 and found <= few:
-            break
+            groups = merge(groups, links, store)
+    links = store(compare_blocks(block_pairs(buckets, groups), texts, size, percent))
+    if not links.isEmpty():
+        groups = merge(groups, links, store)
     named = heads.join(groups, F.col("head") == F.col("id"), "left").select(
         "high", "low", F.coalesce("component", "head").alias("group"))
     return (sketched.join(named, ["high", "low"], "left")

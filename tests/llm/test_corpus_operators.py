@@ -108,16 +108,8 @@ def test_bpe_round_trip_and_library_ids(spark):
         assert row["decoded"] == (row["text"] or "")
 
 
-def test_near_duplicates_match_all_pairs(spark, store):
-    pick = random.Random(5)
-    texts = list(ODD)
-    for base in made_up(6, 12, 80):
-        words = base.split()
-        for edits in (0, 0, 1, 2, 6):
-            changed = list(words)
-            for _ in range(edits):
-                changed[pick.randrange(80)] = "new"
-            texts.append(" ".join(changed))
+def groups_of_all_pairs(texts: list) -> dict:
+    """Per text its number of runs of five words, and the first text of its group at 80 %, by comparing all pairs."""
     runs = []
     for t in texts:
         w = re.findall(WORD, (t or "").lower())
@@ -128,9 +120,38 @@ def test_near_duplicates_match_all_pairs(spark, store):
             if a and 100 * len(a & b) >= 80 * len(a | b):
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
+    return {i: (len(runs[i]), group[i]) for i in range(len(texts))}
+
+
+def test_near_duplicates_match_all_pairs(spark, store):
+    pick = random.Random(5)
+    texts = list(ODD)
+    for base in made_up(6, 12, 80):
+        words = base.split()
+        for edits in (0, 0, 1, 2, 6):
+            changed = list(words)
+            for _ in range(edits):
+                changed[pick.randrange(80)] = "new"
+            texts.append(" ".join(changed))
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in
            near_duplicates.near_duplicates(frame(spark, texts, id="x", keys="y"), store).collect()}
-    assert got == {i: (len(runs[i]), group[i]) for i in range(len(texts))}
+    assert got == groups_of_all_pairs(texts)
+
+
+def test_few_links_in_a_large_group_of_edited_copies_are_found(spark, store):
+    # Made-up copies of one text, each edited in three places: most pairs are just too different, a few are alike.
+    pick = random.Random(15)
+    words, texts = made_up(16, 1, 150)[0].split(), []
+    for i in range(400):
+        changed = list(words)
+        for k in range(3):
+            changed[pick.randrange(5, 145)] = f"new{i}x{k}"
+        texts.append(" ".join(changed))
+    want = groups_of_all_pairs(texts)
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in
+           near_duplicates.near_duplicates(frame(spark, texts), store).collect()}
+    assert 1 < len({g for _, g in want.values()}) < len(texts)
+    assert got == want
 
 
 def test_repeated_bytes_match_every_window(spark, store):
