@@ -1,6 +1,7 @@
 """Removing passages that other documents already hold, found by windows of three lines.
 
-Every three consecutive lines form a window; windows overlap. Where the same
+Every three consecutive lines form a window; windows overlap. A text of one or
+two lines forms one window of all its lines. Where the same
 window occurs more than once in the corpus, the first occurrence (smallest
 document id, then position) stays, and the lines that later ones cover go.
 """
@@ -24,11 +25,13 @@ def _windows(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     """(id, at, lines, high, low): each window's place, the numbers of its lines and its 128-bit hash."""
     lines = F.col("__lines")
     line = lambda i: F.get(lines, i)["line"]
-    hashed = F.transform(F.sequence(F.lit(0), F.size(lines) - WINDOW), lambda i: F.struct(
-        i.alias("at"), F.array(*(F.get(lines, i + k)["at"] for k in range(WINDOW))).alias("lines"), F.xxhash64(*(line(i + k) for k in range(WINDOW))).alias("high"),
+    # Lines that a short text lacks are null, which the hashes pass over.
+    hashed = F.transform(F.sequence(F.lit(0), F.greatest(F.size(lines) - WINDOW, F.lit(0))), lambda i: F.struct(
+        i.alias("at"), F.array_compact(F.array(*(F.get(lines, i + k)["at"] for k in range(WINDOW)))).alias("lines"),
+        F.xxhash64(*(line(i + k) for k in range(WINDOW))).alias("high"),
         F.xxhash64(F.lit(1), *(line(i + k) for k in range(WINDOW))).alias("low")))
     return (docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), _full_lines(text).alias("__lines"))
-            .where(F.size("__lines") >= WINDOW).select("id", F.inline(hashed)))
+            .where(F.size("__lines") > 0).select("id", F.inline(hashed)))
 
 
 def repeated_lines(docs: DataFrame, store, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -48,8 +51,9 @@ def remove_repeated_lines(docs: DataFrame, store, id_column: str = "doc_id", tex
     """docs without the lines that repeat, with n_removed_lines added.
 
     Lines of white space only are no part of a window and stay. A text of fewer
-    than three full lines stays as it is, as does a null or empty text or one
-    without an id; rows that share an id count as one document."""
+    than three full lines loses them only if an earlier text consists of the same
+    lines. A null or empty text or one without an id stays as it is; rows that
+    share an id count as one document."""
     found = repeated_lines(docs, store, id_column, text)
     joined = docs.join(found.withColumnRenamed("id", "__id"), F.col(id_column) == F.col("__id"), "left")
     # The lambda reads a stored column only: a computed one would be worked out again for every line.

@@ -178,6 +178,13 @@ def test_repeated_lines_go_after_the_first_document(spark, store):
     assert got == {0: (texts[0], 0), 1: ("x\n\ny", 4), 2: ("a\nb", 0), 3: (None, 0), 4: ("", 0), 5: (texts[5], 0)}
 
 
+def test_texts_of_one_or_two_lines_go_when_they_repeat(spark, store):
+    texts = ["a b c", "d\ne", " a b c\n", "d\n\ne", "e\nd", "d", "a b c\nd\ne"]
+    got = {r["doc_id"]: (r["text"], r["n_removed_lines"]) for r in
+           repeated_lines.remove_repeated_lines(frame(spark, texts), store).collect()}
+    assert got == {i: (t, 0) for i, t in enumerate(texts)} | {2: ("", 1), 3: ("", 2)}
+
+
 def test_benchmark_items_are_found_inside_documents(spark):
     items = made_up(9, 40, 30)
     texts = made_up(10, 30, 200)
