@@ -63,7 +63,7 @@ class Texts:
         return Texts(self.first_row, _LOWER[self.data], self.offsets)
 
 
-def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
+def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES, slice_rows: int = 20_000) -> Iterator[Texts]:
     """The texts of an Arrow string column in slices of whole texts."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -78,7 +78,7 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Te
     row = 0
     while row < len(column):
         stop = max(row + 1, int(np.searchsorted(ends, ends[row] + slice_bytes, "right")) - 1)
-        stop = min(stop, len(column), row + 20_000)
+        stop = min(stop, len(column), row + slice_rows)
         yield Texts(row, data[ends[row]:ends[stop]], ends[row:stop + 1] - ends[row])
         row = stop
 

@@ -32,7 +32,7 @@ class Index:
         order = sorted(range(len(ids)), key=lambda i: (len(texts[i].split()), i))  # alike lengths share a block
         ids, texts = [ids[i] for i in order], [texts[i] for i in order]
         self.ids, self.share = ids, share
-        column = next(text_slices(pc.utf8_lower(pa.array(texts, pa.string())), 1 << 40), None)
+        column = next(text_slices(pc.utf8_lower(pa.array(texts, pa.string())), 1 << 40, len(texts)), None)
         column = column or Texts(0, np.zeros(0, np.uint8), np.zeros(1, np.int64))
         words = words_of(column)
         hashes = word_hashes(column, words)

@@ -197,6 +197,15 @@ def test_benchmark_items_are_found_inside_documents(spark):
     assert decontamination.find_leaks(frame(spark, texts), bench.limit(0)).count() == 0
 
 
+def test_benchmarks_of_many_items_are_read_whole(spark):
+    items = made_up(13, 40_000, 12)
+    held = {0: 7, 1: 39_999}
+    texts = [f"{made_up(14 + doc, 1, 20)[0]} {items[item]}" for doc, item in held.items()]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = decontamination.find_leaks(frame(spark, texts), bench).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == set(held.items())
+
+
 def test_toxicity_learns_words_and_sees_through_disguise(spark):
     texts = made_up(11, 120)
     toxic = {i for i in range(120) if i % 4 == 0}
