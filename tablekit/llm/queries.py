@@ -8,13 +8,14 @@ returns one row per document or page unless it says otherwise.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm import (bpe, decontamination, near_duplicates, private_data, quality, repeated_bytes, repeated_lines,
-                          suffix_tree_lm, toxicity, url_filter)
+from tablekit.llm import (bpe, centroids, decontamination, fill_middle, jaccard_join, near_duplicates, private_data, quality,
+                          repeated_bytes, repeated_lines, suffix_tree_lm, toxicity, url_filter)
 from tablekit.session import run_dir
 
 
@@ -126,3 +127,34 @@ def document_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without strings of 100 bytes that an earlier one holds."""
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     return repeated_bytes.remove_repeats(docs, lambda df: stored(spark, df, "repeated-bytes")).drop("kept")
+
+
+def document_fill_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, cut between characters, with digests of it and of the text rebuilt."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    made = fill_middle.fill_in_middle(docs).drop("text")
+    return made.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_middle.restored(), 256).alias("restored_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding of 64 components, its squared distance, and how tight each cluster is."""
+    vectors = corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    vectors = stored(spark, centroids.to_integers(vectors, "embedding", 64), "vector-clusters")
+    found = centroids.fit(vectors, "vec_id", "embedding")
+    assigned = centroids.assign(vectors, "vec_id", "embedding", found)
+    inertia = {r[0]: int(r[1]) for r in assigned.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)"))).collect()}
+    # One row a cluster. A sum beyond 64 bits becomes null.
+    fits = lambda n: n if n < 1 << 63 else None
+    rows = [(i, fits(inertia.get(i, 0)), fits(sum(inertia.values())), hashlib.sha256(",".join(map(str, c)).encode()).hexdigest())
+            for i, c in enumerate(found)]
+    clusters = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia",
+                                                                  "inertia", "centroid_sha256")
+
+
+def document_similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word runs."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return jaccard_join.similar_groups(docs, lambda df: stored(spark, df, "similar-groups"), size=4, percent=85)
