@@ -7,10 +7,11 @@ each further run makes one more common run necessary, so costly texts need
 several matches before anything is compared, and cheap ones just one.
 
 Pairs come from the lists of texts that hold a run. Lists of more than
-LONG_LIST texts, as large groups of near copies make them, give no pairs: their
-texts form families, compared in blocks on their full sets. Either way each
-link is confirmed on the full sets and none is missed. Texts with equal sets
-are one from the start.
+LONG_LIST texts give no pairs. As several matches are needed, one of them nearly
+always lies in a shorter list. Texts with so many long lists that these alone
+could hold all matches, as in large groups of near copies, form families,
+compared in blocks on their full sets. Either way each link is confirmed on the
+full sets and none is missed. Texts with equal sets are one from the start.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ Store = Callable[[DataFrame], DataFrame]
 
 #: Runs are counted in this many bins, whatever the size of the corpus; only the unusually full ones are told apart.
 BINS = 1 << 20
-#: The most common runs that a prefix may ask for, and what comparing two texts costs in steps along a list.
-MOST_MATCHES, COMPARISON = 8, 8
+#: How many common runs a prefix asks for, and what comparing two texts costs in steps along a list.
+FEWEST_MATCHES, MOST_MATCHES, COMPARISON = 8, 16, 8
 LONG_LIST = 32
 
 
@@ -84,14 +85,15 @@ def set_sketch(docs: DataFrame, size: int, id_column: str, text: str) -> DataFra
 
 
 def prefix(runs: np.ndarray, excess: np.ndarray, percent: int) -> np.ndarray:
-    """The runs under which a text is listed: its least frequent ones, for one to MOST_MATCHES common runs.
+    """The runs under which a text is listed: its least frequent ones, for FEWEST_MATCHES to MOST_MATCHES common runs.
 
     excess estimates how many other texts hold each run. With n runs, a similar text shares at least
-    percent * n / 100 of them, so all but that many, and one more for each match asked for, hold the matches."""
+    percent * n / 100 of them, so all but that many, and one more for each match asked for, hold the matches.
+    A text of few runs asks for no more matches than it must share."""
     order = np.lexsort((runs, np.frexp(excess)[1]))
     n = len(runs)
     least = n - (n * percent + 99) // 100
-    matches = np.arange(1, min(MOST_MATCHES, n - least) + 1)
+    matches = np.arange(min(FEWEST_MATCHES, n - least), min(MOST_MATCHES, n - least) + 1)
     met = np.cumsum(excess[order])[least + matches - 1]
     cost = least + matches + met * (1 + COMPARISON / matches)
     return runs[order[:least + matches[np.argmin(cost)]]]
@@ -123,27 +125,33 @@ def listed_runs(texts: DataFrame, size: int, percent: int, frequent: tuple[np.nd
     return map_arrow(texts.select("id", "text"), schema, start)
 
 
-def families(listed: DataFrame, store: Store) -> DataFrame:
-    """(id, family) of texts in long lists: lists that share a text belong to one family."""
-    long = listed.where(F.col("held") > LONG_LIST).select("id", "run")
-    first = store(long.groupBy("id").agg(F.min("run").alias("first")))
-    joined = components(long.join(first, "id").select("first", "run").distinct(), store)
-    return store(first.join(joined.select(F.col("id").alias("first"), F.col("component").alias("family")), "first")
-                 .select("id", "family"))
+def crowded(listed: DataFrame, percent: int, store: Store) -> DataFrame:
+    """(id, often, family) of the texts in long lists: how many they are in, and their family or null.
 
+    A text has a family where its long lists could hold all matches with another text, which has at least
+    percent hundredths as many runs. Long lists that share such a text belong to one family."""
+    long = listed.where(F.col("held") > LONG_LIST).select("id", "run", "n")
+    least = F.least(F.lit(FEWEST_MATCHES), F.greatest(F.lit(1), F.floor(F.col("n") * percent * percent / 10_000)))
+    counted = store(long.groupBy("id", "n").agg(F.count(F.lit(1)).alias("often"), F.min("run").alias("first"))
+                    .select("id", "n", "often", F.when(F.col("often") >= least, F.col("first")).alias("first")))
+    links = long.join(counted.where("first is not null").select("id", "first"), "id").select("first", "run").distinct()
+    named = components(links, store).select(F.col("id").alias("first"), F.col("component").alias("family"))
+    return store(counted.join(named, "first", "left").select("id", "n", "often", "family"))
 
-def matched_pairs(listed: DataFrame, family: DataFrame, percent: int) -> DataFrame:
+
+def matched_pairs(listed: DataFrame, crowd: DataFrame, percent: int) -> DataFrame:
     """(a, b, group_a, group_b): pairs with as many common prefix runs as their sizes and prefixes require.
 
-    If the text whose prefix ends first has n runs and p of them in it, at most n - p common runs lie beyond."""
-    member = F.struct("id", "n", "p", "family")
-    lists = (listed.where(F.col("held") <= LONG_LIST).join(family, "id", "left")
-             .groupBy("run").agg(F.array_sort(F.collect_list(member)).alias("held")).where(F.size("held") > 1))
+    If the text whose prefix ends first has n runs and p of them in it, at most n - p common runs lie beyond.
+    Runs of long lists count as common where both texts have some."""
+    member = F.struct("id", "n", "p", F.coalesce("often", F.lit(0)).alias("often"), "family")
+    lists = (listed.where(F.col("held") <= LONG_LIST).join(crowd.drop("n"), "id", "left")
+             .groupBy("run").agg(F.array_sort(F.collect_list(member)).alias("held")))
     pairs = F.flatten(F.transform("held", lambda a, i: F.transform(
         F.slice("held", i + 2, F.size("held")), lambda b: F.struct(a.alias("a"), b.alias("b")))))
     a, b = F.col("pair.a"), F.col("pair.b")
     common = F.ceil(percent * (a["n"] + b["n"]) / (100 + percent) - 1e-9)
-    needed = common - F.greatest(a["n"] - a["p"], b["n"] - b["p"])
+    needed = common - F.greatest(a["n"] - a["p"], b["n"] - b["p"]) - F.least(a["often"], b["often"])
     near = 100 * F.least(a["n"], b["n"]) >= percent * F.greatest(a["n"], b["n"])
     apart = ~F.coalesce(a["family"] == b["family"], F.lit(False))
     return (lists.select(F.explode(pairs).alias("pair")).where(near & apart)
@@ -151,11 +159,10 @@ def matched_pairs(listed: DataFrame, family: DataFrame, percent: int) -> DataFra
             .where(F.col("matches") >= F.col("needed")).select("a", "b", F.col("a").alias("group_a"), F.col("b").alias("group_b")))
 
 
-def central_pairs(listed: DataFrame, family: DataFrame, groups: DataFrame) -> DataFrame:
+def central_pairs(members: DataFrame, groups: DataFrame) -> DataFrame:
     """(a, b, group_a, group_b): every text of a family with the one that is in most of its long lists."""
-    held = listed.where(F.col("held") > LONG_LIST).groupBy("id").agg(F.count(F.lit(1)).alias("lists"))
-    named = family.join(held, "id").join(groups, "id")
-    centre = named.groupBy("family").agg(F.max(F.struct("lists", "id", "component")).alias("centre"))
+    named = members.join(groups, "id")
+    centre = named.groupBy("family").agg(F.max(F.struct("often", "id", "component")).alias("centre"))
     return (named.join(centre, "family").where(F.col("component") != F.col("centre.component"))
             .select(F.col("id").alias("a"), F.col("centre.id").alias("b"), F.col("component").alias("group_a"),
                     F.col("centre.component").alias("group_b")))
@@ -179,18 +186,18 @@ def similar_groups(docs: DataFrame, store: Store, size: int = 5, percent: int =
     listed = store(runs.join(held, "run"))
     texts = store(texts.join(listed.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
     groups = store(texts.select("id", F.col("id").alias("component")))
-    family = families(listed, store)
+    crowd = crowded(listed, percent, store)
 
     def link(groups: DataFrame, links: DataFrame) -> DataFrame:
         links = store(links)
         return groups if links.isEmpty() else merge(groups, links, store)
 
-    groups = link(groups, confirm(matched_pairs(listed, family, percent), texts, size, percent))
-    if not family.isEmpty():
-        groups = link(groups, confirm(central_pairs(listed, family, groups), texts, size, percent))
-        sizes = listed.select("id", F.col("n").cast("long").alias("n_shingles")).distinct()
-        members = family.withColumnRenamed("family", "key").join(sizes, "id")
-        groups = link(groups, compare_blocks(block_pairs(members, groups), texts, size, percent))
+    groups = link(groups, confirm(matched_pairs(listed, crowd, percent), texts, size, percent))
+    members = crowd.where("family is not null")
+    if not members.isEmpty():
+        groups = link(groups, confirm(central_pairs(members, groups), texts, size, percent))
+        placed = members.select(F.col("family").alias("key"), "id", F.col("n").cast("long").alias("n_shingles"))
+        groups = link(groups, compare_blocks(block_pairs(placed, groups), texts, size, percent))
     named = heads.join(groups, F.col("head") == F.col("id"), "left").select(
         "high", "low", F.coalesce("component", "head").alias("group"))
     return (sketched.join(named, ["high", "low"], "left")
