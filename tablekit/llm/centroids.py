@@ -52,7 +52,7 @@ def fit(vectors: DataFrame, id_column: str, column: str, k: int = 8, rounds: int
     Each round reads `vectors`, so pass a stored table. Fewer than k vectors give as many centroids."""
     centroids = first_centroids(vectors, id_column, column, k, seed)
     for _ in range(rounds if centroids else 0):
-        sums = [F.sum(F.col(column)[i]).alias(f"c{i}") for i in range(len(centroids[0]))]
+        sums = [F.expr(f"sum(`{column}`[{i}]) AS c{i}") for i in range(len(centroids[0]))]
         found = (vectors.select(column, nearest(column, centroids)["cluster"].alias("__cluster"))
                  .groupBy("__cluster").agg(F.count(F.lit(1)).alias("n"), *sums).collect())
         for cluster, n, *totals in found:
