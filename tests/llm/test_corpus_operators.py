@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -11,8 +12,8 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tablekit.llm import (bpe, decontamination, near_duplicates, private_data, quality, queries, repeated_bytes,
-                          repeated_lines, suffix_tree_lm, toxicity, url_filter)
+from tablekit.llm import (bpe, centroids, decontamination, fill_middle, jaccard_join, near_duplicates, private_data, quality,
+                          queries, repeated_bytes, repeated_lines, suffix_tree_lm, toxicity, url_filter)
 
 WORD = r"[^\x20\x09-\x0D]+"
 ODD = [None, "", " \n\t ", "one", "zé 😀 x", "a b c\n" * 3, "long " * 30_000, "#$% | <x>"]
@@ -228,3 +229,97 @@ def test_language_model_beats_word_frequencies_on_held_out_texts(spark, store):
     by_id = {r["doc_id"]: r for r in scored}
     assert len(scored) == 50 + len(ODD) and by_id[50]["n_tokens"] == by_id[51]["n_tokens"] == 1
     assert sum(r["score"] for r in scored if r["doc_id"] < 50) >= sum(r["base_score"] for r in scored if r["doc_id"] < 50)
+
+
+def drawn(seed: int, key: object) -> list[int]:
+    digest = hashlib.sha256(f"{seed}:{'' if key is None else key}".encode()).hexdigest()
+    return [int(digest[8 * i:8 * i + 8], 16) for i in range(4)]
+
+
+@pytest.mark.parametrize("unit", ["character", "word"])
+def test_fill_in_middle_cuts_where_drawn_and_restores_the_text(spark, unit):
+    texts = ODD + made_up(11, 60) + ["holds <S> itself", "é" * 255 + "x", "ab " * 300, "<", "a <P"]
+    df = frame(spark, texts, form="old").union(spark.createDataFrame([(None, "no id 😀", "old")], frame(spark, [], form="old").schema))
+    got = fill_middle.fill_in_middle(df, unit=unit).withColumn("back", fill_middle.restored()).collect()
+    assert len(got) == len(texts) + 1 and len({r["form"] for r in got}) == 3
+    for row in got:
+        text, (first, second, third, fourth) = row["text"] or "", drawn(1, row["doc_id"])
+        starts = range(len(text)) if unit == "character" else [m.start() for m in re.finditer(WORD, text)]
+        places = [0, *list(starts)[1:], len(text)] if starts else [0]
+        a, b = sorted((places[first % (len(starts) + 1)], places[second % (len(starts) + 1)]))
+        plain = not text or any(m in text for m in ("<P>", "<S>", "<M>")) or third % 100 >= 90
+        form = "plain" if plain else "spm" if fourth % 100 < 20 else "psm"
+        made = {"plain": text, "psm": f"<P>{text[:a]}<S>{text[b:]}<M>{text[a:b]}",
+                "spm": f"<S>{text[b:]}<P>{text[:a]}<M>{text[a:b]}"}[form]
+        assert (row["n_units"], row["form"], row["output"], row["back"]) == (len(starts), form, made, text)
+        assert (row["prefix_chars"], row["middle_chars"]) == ((None, None) if plain else (a, b - a))
+
+
+def brute_clusters(vectors: dict[int, list[float]], k: int, rounds: int) -> dict[int, tuple[int, int]]:
+    whole = {i: [math.floor(1024 * x) for x in v] for i, v in vectors.items()}
+    centres = [whole[i] for i in sorted(whole, key=lambda i: hashlib.sha256(f"3:{i}".encode()).hexdigest())[:k]]
+    near = lambda v: min((sum((a - b) ** 2 for a, b in zip(v, c)), j) for j, c in enumerate(centres))
+    for _ in range(rounds):
+        members = defaultdict(list)
+        for v in whole.values():
+            members[near(v)[1]].append(v)
+        centres = [[sum(x) // len(members[j]) for x in zip(*members[j])] if members[j] else c for j, c in enumerate(centres)]
+    return {i: near(v) for i, v in whole.items()}
+
+
+def test_centroids_match_brute_force_and_leave_out_unusable_vectors(spark, store):
+    pick = random.Random(12)
+    good = {i: [pick.gauss(i % 3, 0.4) for _ in range(5)] for i in range(80)}
+    good |= {80: good[0], 81: good[0], 82: [0.0] * 5, 83: [-1e-9] * 5}
+    bad = [None, [], [1.0] * 4, [1.0, None, 1.0, 1.0, 1.0], [float("nan")] * 5, [float("-inf")] * 5]
+    rows = [*good.items(), *((100 + i, v) for i, v in enumerate(bad))]
+    df = store(centroids.to_integers(spark.createDataFrame(rows, "id long, v array<double>"), "v", 5))
+    found = centroids.fit(df, "id", "v", k=4, rounds=3)
+    got = {r["id"]: (r["distance"], r["cluster"]) for r in centroids.assign(df, "id", "v", found).collect()}
+    assert got == brute_clusters(good, 4, 3)
+
+
+def test_centroids_of_few_huge_or_no_vectors(spark):
+    df = centroids.to_integers(spark.createDataFrame([(1, [1e300, -1e300])], "id long, v array<double>"), "v", 2)
+    assert centroids.fit(df, "id", "v", k=8) == [[centroids.LARGEST, -centroids.LARGEST]]
+    empty = df.limit(0)
+    assert centroids.fit(empty, "id", "v") == [] and centroids.assign(empty, "id", "v", []).count() == 0
+
+
+def smallest_linked(texts: list[str | None], size: int, percent: int) -> dict[int, tuple[int, int]]:
+    """Every text's number of runs and the smallest number that links lead to, by comparing all pairs."""
+    upper = {ord(c): c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
+    sets = []
+    for text in texts:
+        words = re.findall(WORD, (text or "").translate(upper))
+        sets.append({tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set())
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if group[i] != group[j] and a and 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    return {i: (len(s), group[i]) for i, s in enumerate(sets)}
+
+
+@pytest.mark.parametrize("size, percent, long_list", [(4, 85, 32), (4, 85, 3), (1, 60, 2)])
+def test_similar_groups_match_all_pairs(spark, store, monkeypatch, size, percent, long_list):
+    monkeypatch.setattr(jaccard_join, "LONG_LIST", long_list)  # short lists make families of small groups too
+    pick = random.Random(13)
+    texts = ODD + made_up(13, 30) + ["one", "ONE", "a b", "a b c"]
+    for base in made_up(14, 3, words=90):
+        for _ in range(45):  # copies with up to nine words changed: some are linked, some only through others
+            words = base.split(" ")
+            for _ in range(pick.randint(0, 9)):
+                words[pick.randrange(len(words))] = f"new{pick.randrange(10_000)}"
+            texts.append(" ".join(words[:pick.choice((90, 90, 80))]))
+    found = jaccard_join.similar_groups(frame(spark, texts, n_shingles="x", id="y"), store, size, percent).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == smallest_linked(texts, size, percent)
+
+
+def test_similar_groups_of_empty_tables_and_rows_without_id(spark, store):
+    schema = "doc_id long, text string"
+    assert jaccard_join.similar_groups(spark.createDataFrame([], schema), store).count() == 0
+    df = spark.createDataFrame([(None, "same few words"), (7, "same few words"), (None, "alone here"), (7, "same few words")], schema)
+    got = sorted((str(r["doc_id"]), str(r["component_id"])) for r in jaccard_join.similar_groups(df, store).collect())
+    assert got == [("7", "7"), ("7", "7"), ("None", "7"), ("None", "None")]
