@@ -1,46 +1,61 @@
 """Views, checked views and stored (materialized) summaries.
 
-A view is a function from the current tables to a lazy DataFrame, so each
-read sees the tables as they are then. A stored summary is the output of
-such a function written to the shared folder; it stays as written until it
-is refreshed, which writes a new version and switches readers to it whole.
+A view is SQL text over the tables' files, so each read sees the tables as
+they are then. A stored summary is the output of a query written to the shared
+folder; it stays as written until it is refreshed, which writes a new version
+and switches readers to it whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tablekit.operators.changes import Change, conform, hit, update_where
-from tablekit.sources.storage import write_table
+from tablekit.sources.storage import Workspace
 
 
 class ViewRegistry:
-    """Named views, also registered as session temp views for SQL users."""
+    """Named views, also open to the session's own SQL.
 
-    def __init__(self, spark: SparkSession):
+    A view is defined by SQL text or by a function that returns a DataFrame.
+    Of text, Spark keeps the words, not the files found when the view was
+    defined, so every read sees the tables as they are then; {name} in it
+    stands for the folder or file of a table."""
+
+    def __init__(self, spark: SparkSession, **paths: str):
         self.spark = spark
-        self._defs: dict[str, Callable[[], DataFrame]] = {}
+        self._files = {name: f"parquet.`{path.replace('`', '``')}`" for name, path in paths.items()}
+        self._defs: dict[str, str | Callable[[], DataFrame]] = {}
+
+    def _rows(self, query: str | Callable[[], DataFrame]) -> DataFrame:
+        return self.spark.sql(query.format(**self._files)) if isinstance(query, str) else query()
 
-    def define(self, name: str, query: Callable[[], DataFrame]) -> None:
+    def define(self, name: str, query: str | Callable[[], DataFrame]) -> None:
         if name in self._defs:
             raise ValueError(f"view {name} already exists")
-        self._defs[name] = query
+        self._create(name, query)
 
-    def replace(self, name: str, query: Callable[[], DataFrame]) -> None:
+    def replace(self, name: str, query: str | Callable[[], DataFrame]) -> None:
         """CREATE OR REPLACE VIEW: the new columns must start with the old
         ones, same names and types in the same order; new ones may follow."""
         if name in self._defs:
-            old = [(f.name, f.dataType) for f in self._defs[name]().schema.fields]
-            new = [(f.name, f.dataType) for f in query().schema.fields]
+            old = [(f.name, f.dataType) for f in self._rows(self._defs[name]).schema.fields]
+            new = [(f.name, f.dataType) for f in self._rows(query).schema.fields]
             if new[:len(old)] != old:
                 raise ValueError(f"view {name}: replacement must keep columns {old} first")
+        self._create(name, query)
+
+    def _create(self, name: str, query: str | Callable[[], DataFrame]) -> None:
+        if isinstance(query, str):
+            self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {query.format(**self._files)}")
         self._defs[name] = query
 
     def read(self, name: str) -> DataFrame:
-        df = self._defs[name]()
+        if isinstance(self._defs[name], str):
+            return self.spark.table(f"`{name}`")
+        df = self._rows(self._defs[name])
         df.createOrReplaceTempView(name)
         return df
 
@@ -86,27 +101,24 @@ class StoredSummary:
     """A materialized view over the shared folder.
 
     Defined WITH NO DATA it cannot be read until its first refresh. Each
-    refresh runs the query in full and writes a new version folder, then
-    appends one row to the summary's version log (root/_versions); that
-    append is the commit, so a reader sees one whole version or the other,
-    never a mix, and a summary opened again later, from any process, finds
-    the version last committed.
+    refresh runs the query in full and commits a new version, so a reader
+    sees one whole version or the other, never a mix, and a summary opened
+    again later, from any process, finds the version last committed. What a
+    stopped refresh has written is passed over by the next one.
     """
 
     def __init__(self, spark: SparkSession, root: str, query: Callable[[], DataFrame], with_data: bool = True):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = root
         self.query = query
-        self.version = self._committed()
+        self._stored = Workspace(spark, root)
         if with_data and not self.populated:
             self.refresh()
 
-    def _committed(self) -> int:
-        try:
-            log = self.spark.read.parquet(f"{self.root}/_versions")
-        except AnalysisException:
-            return 0
-        return int(log.agg(F.coalesce(F.max("version"), F.lit(0))).first()[0])
+    @property
+    def version(self) -> int:
+        """Number of the version that read() returns; 0 before the first refresh."""
+        return self._stored.version("summary")
 
     @property
     def populated(self) -> bool:
@@ -115,16 +127,12 @@ class StoredSummary:
     def read(self) -> DataFrame:
         if not self.populated:
             raise RuntimeError("stored summary has not been populated; refresh it first")
-        return self.spark.read.parquet(f"{self.root}/v{self.version}")
+        return self._stored.table("summary")
 
     def refresh(self) -> DataFrame:
         df = self.query()
-        nxt = max(self.version, self._committed()) + 1
-        write_table(df, f"{self.root}/v{nxt}")
-        (self.spark.createDataFrame([(nxt,)], "version int")
-         .write.mode("append").parquet(f"{self.root}/_versions"))
-        self.version = nxt
-        return self.read()
+        self._stored = Workspace(self.spark, self.root)  # another process may have refreshed it meanwhile
+        return self._stored.publish("summary", df)
 
 
 def keyed_diff(old: DataFrame, new: DataFrame, key: list[str], values: list[str]) -> DataFrame:

@@ -2,12 +2,15 @@
 
 Each job reads the current tables, computes the new version of the table
 it changes, writes it under a fresh run folder in the shared folder, and
-returns the rows it affected (the RETURNING list). All new values are
-computed from the old row; a row changes only where its condition is true.
+returns the rows it affected (the RETURNING list). With out_dir, it starts
+from the tables that earlier jobs left there and commits its own beside them.
+All new values are computed from the old row; a row changes only where its
+condition is true.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
@@ -19,19 +22,22 @@ from tablekit.functions import exact_mean, rounded, scaled
 from tablekit.operators.changes import Change, archive_rows, assign_serial, conform, delete_where, update_where
 from tablekit.operators.dedupe import drop_copies, latest_per_key
 from tablekit.operators.schema import SchemaChange, evolve, misfits as schema_misfits
-from tablekit.plans.common import dept_ids_named, job_workspace, load, sql_mean
+from tablekit.plans.common import dept_ids_named, open_tables, sql_mean
 from tablekit.session import ensure_checkpoint_dir
 from tablekit.sources.schemas import EMPLOYEE_DEFAULTS
+from tablekit.sources.storage import Workspace
 
 SALARY = T.DecimalType(10, 2)
 AS_OF = date(2027, 1, 1)
 
 
-def _publish(spark: SparkSession, job: str, name: str, change: Change, out_dir: str | None = None,
-             **inputs: DataFrame) -> DataFrame:
-    ws = job_workspace(spark, job, out_dir, **inputs)
-    ws.publish(name, change.table)
-    return change.affected
+def _run(spark: SparkSession, job: str, data_dir: str, out_dir: str | None, change: Callable[..., Change],
+         *names: str) -> DataFrame:
+    """Change the first of the named tables and publish it; returns the affected rows."""
+    ws, *tables = open_tables(spark, job, data_dir, out_dir, *names)
+    done = change(*tables)
+    ws.publish(names[0], done.table)
+    return done.affected
 
 
 # --- updates -----------------------------------------------------------------
@@ -45,8 +51,7 @@ def raise_all(employees: DataFrame, factor: str) -> Change:
 
 def salary_increase_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """UPDATE employees SET salary = salary * 1.10 (exact, rounded half up)."""
-    e = load(spark, data_dir, "employees")
-    return _publish(spark, "salary_increase_all", "employees", raise_all(e, "1.10"), out_dir, employees=e)
+    return _run(spark, "salary_increase_all", data_dir, out_dir, lambda e: raise_all(e, "1.10"), "employees")
 
 
 SALARY_INCREASE_ALL_SQL = """
@@ -62,8 +67,7 @@ def promote_senior(employees: DataFrame) -> Change:
 
 def promote_senior_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Promote long-serving high earners to Senior and write employees."""
-    e = load(spark, data_dir, "employees")
-    return _publish(spark, "promote_senior_status", "employees", promote_senior(e), out_dir, employees=e)
+    return _run(spark, "promote_senior_status", data_dir, out_dir, promote_senior, "employees")
 
 
 PROMOTE_SENIOR_STATUS_SQL = """
@@ -86,8 +90,7 @@ def label_salary_bands(employees: DataFrame) -> Change:
 
 def salary_band_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each employee's salary band into employees and return the bands."""
-    e = load(spark, data_dir, "employees")
-    return _publish(spark, "salary_band_labels", "employees", label_salary_bands(e), out_dir, employees=e)
+    return _run(spark, "salary_band_labels", data_dir, out_dir, label_salary_bands, "employees")
 
 
 SALARY_BAND_LABELS_SQL = """
@@ -103,8 +106,7 @@ def reset_inactive_dept(employees: DataFrame) -> Change:
 
 def reset_dept_for_inactive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reset the department of inactive employees to NULL and write employees."""
-    e = load(spark, data_dir, "employees")
-    return _publish(spark, "reset_dept_for_inactive", "employees", reset_inactive_dept(e), out_dir, employees=e)
+    return _run(spark, "reset_dept_for_inactive", data_dir, out_dir, reset_inactive_dept, "employees")
 
 
 RESET_DEPT_FOR_INACTIVE_SQL = "SELECT emp_id, dept_id AS old_dept_id FROM employees WHERE status = 'Inactive'"
@@ -124,9 +126,7 @@ def budget_from_mean_salary(departments: DataFrame, employees: DataFrame) -> Cha
 
 def dept_budget_from_avg_salary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set each department's budget to 1.2 times its mean salary and write departments."""
-    d, e = load(spark, data_dir, "departments", "employees")
-    return _publish(spark, "dept_budget_from_avg_salary", "departments", budget_from_mean_salary(d, e),
-                    out_dir, departments=d)
+    return _run(spark, "dept_budget_from_avg_salary", data_dir, out_dir, budget_from_mean_salary, "departments", "employees")
 
 
 DEPT_BUDGET_FROM_AVG_SALARY_SQL = f"""
@@ -157,8 +157,7 @@ def it_raise(employees: DataFrame, departments: DataFrame) -> Change:
 
 def it_raise_returning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raise IT salaries by 5000, write employees, return old and new salaries."""
-    e, d = load(spark, data_dir, "employees", "departments")
-    return _publish(spark, "it_raise_returning", "employees", it_raise(e, d), out_dir, employees=e)
+    return _run(spark, "it_raise_returning", data_dir, out_dir, it_raise, "employees", "departments")
 
 
 IT_RAISE_RETURNING_SQL = """
@@ -178,8 +177,7 @@ def promote_sales(employees: DataFrame, departments: DataFrame) -> Change:
 
 def sales_promotion(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raise Sales salaries by 15% and mark them Promoted, write employees."""
-    e, d = load(spark, data_dir, "employees", "departments")
-    return _publish(spark, "sales_promotion", "employees", promote_sales(e, d), out_dir, employees=e)
+    return _run(spark, "sales_promotion", data_dir, out_dir, promote_sales, "employees", "departments")
 
 
 SALES_PROMOTION_SQL = """
@@ -202,8 +200,7 @@ def raise_by_budget(employees: DataFrame, departments: DataFrame) -> Change:
 
 def raise_by_department_budget(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raise salaries by 10% or 5% by department budget and write employees."""
-    e, d = load(spark, data_dir, "employees", "departments")
-    return _publish(spark, "raise_by_department_budget", "employees", raise_by_budget(e, d), out_dir, employees=e)
+    return _run(spark, "raise_by_department_budget", data_dir, out_dir, raise_by_budget, "employees", "departments")
 
 
 RAISE_BY_DEPARTMENT_BUDGET_SQL = """
@@ -226,8 +223,7 @@ def extend_projects(projects: DataFrame, employees: DataFrame) -> Change:
 
 def extend_busy_projects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Push back well-funded, well-staffed projects by 30 days and write projects."""
-    p, e = load(spark, data_dir, "projects", "employees")
-    return _publish(spark, "extend_busy_projects", "projects", extend_projects(p, e), out_dir, projects=p)
+    return _run(spark, "extend_busy_projects", data_dir, out_dir, extend_projects, "projects", "employees")
 
 
 EXTEND_BUSY_PROJECTS_SQL = """
@@ -247,8 +243,7 @@ def delete_terminated(employees: DataFrame) -> Change:
 
 def delete_terminated_returning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Delete terminated and unplaced low-paid recent hires, returning them."""
-    e = load(spark, data_dir, "employees")
-    return _publish(spark, "delete_terminated_returning", "employees", delete_terminated(e), out_dir, employees=e)
+    return _run(spark, "delete_terminated_returning", data_dir, out_dir, delete_terminated, "employees")
 
 
 DELETE_TERMINATED_RETURNING_SQL = """
@@ -267,9 +262,7 @@ def delete_unreferenced_departments(departments: DataFrame, projects: DataFrame)
 
 def delete_departments_without_projects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Delete departments no project refers to, returning them."""
-    d, p = load(spark, data_dir, "departments", "projects")
-    return _publish(spark, "delete_departments_without_projects", "departments",
-                    delete_unreferenced_departments(d, p), out_dir, departments=d)
+    return _run(spark, "delete_departments_without_projects", data_dir, out_dir, delete_unreferenced_departments, "departments", "projects")
 
 
 DELETE_DEPARTMENTS_WITHOUT_PROJECTS_SQL = """
@@ -283,12 +276,13 @@ def archive_inactive(employees: DataFrame, archive: DataFrame | None = None) ->
 
 
 def archive_inactive_employees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Move status 'Inactive' rows to employee_archive (created empty with the
-    employees columns when absent) and remove them from employees."""
-    e = load(spark, data_dir, "employees")
-    ws = job_workspace(spark, "archive_inactive_employees", out_dir, employees=e)
-    remaining, archive, moved = archive_inactive(e)
-    ws.publish_all({"employee_archive": archive, "employees": remaining})
+    """Move status 'Inactive' rows to employee_archive (created with the
+    employees columns when absent) and remove them from employees. Both tables
+    change in one commit and the archive only grows, so a run stopped halfway
+    moves nothing and a repeated one adds nothing."""
+    ws, e = open_tables(spark, "archive_inactive_employees", data_dir, out_dir, "employees")
+    remaining, _, moved = archive_inactive(e)
+    ws.publish_all({"employees": remaining}, append={"employee_archive": moved})
     return moved
 
 
@@ -302,32 +296,49 @@ def insert_batch(staff_changes: DataFrame) -> DataFrame:
     return drop_copies(staff_changes.where(F.col("op") == "I"), "change_seq")
 
 
-def hire(employees: DataFrame, batch: DataFrame, as_of: date = AS_OF) -> tuple[DataFrame, DataFrame]:
+def hire(employees: DataFrame, batch: DataFrame, as_of: date = AS_OF, defaults: dict[str, object] | None = None,
+         highest_key: int = 0) -> tuple[DataFrame, DataFrame]:
     """INSERT new hires with SERIAL keys and column defaults.
 
-    Keys continue after the largest existing emp_id in change_seq order;
-    the change's own emp_id is ignored. Omitted columns take the employees
-    defaults, hire_date the fixed as-of date. Returns (new rows, the
-    employees table with them appended)."""
+    Keys continue in change_seq order after the largest emp_id, or after
+    highest_key if that is larger (its row may be gone); the change's own
+    emp_id is ignored. Omitted columns take the table's defaults, hire_date
+    the fixed as-of date. Returns (new rows, the employees table with them
+    appended)."""
     ensure_checkpoint_dir(employees.sparkSession)
-    # The largest existing key: one row, broadcast into the numbering.
-    start = employees.agg(F.coalesce(F.max("emp_id"), F.lit(0)).alias("m"))
+    defaults = EMPLOYEE_DEFAULTS if defaults is None else defaults
+    # The largest key so far: one row, broadcast into the numbering.
+    start = employees.agg(F.greatest(F.coalesce(F.max("emp_id"), F.lit(0)), F.lit(highest_key)).alias("m"))
     keyed = assign_serial(batch.select("change_seq", "first_name", "last_name", "email", "dept_id"),
                           "change_seq", "emp_id", start)
     types = {f.name: f.dataType for f in employees.schema.fields}
-    fill = {c: F.lit(v).cast(types[c]) for c, v in EMPLOYEE_DEFAULTS.items() if c in types}
+    fill = {c: F.lit(v).cast(types[c]) for c, v in defaults.items() if c in types}
     hires = keyed.withColumn("hire_date", F.lit(as_of)).withColumns(fill)
-    return hires, employees.unionByName(conform(hires, employees.schema, EMPLOYEE_DEFAULTS))
+    return hires, employees.unionByName(conform(hires, employees.schema, defaults))
+
+
+def hire_into(ws: Workspace, batch: DataFrame) -> DataFrame:
+    """Hire a batch into the workspace's employees and record the largest key given out.
+
+    Only the new rows are written once the workspace holds the table."""
+    e, facts = ws.table("employees"), ws.facts("employees")
+    hires, table = hire(e, batch, defaults=facts.get("defaults"), highest_key=facts.get("highest_key", 0))
+    last = hires.agg(F.max("emp_id")).first()[0]
+    known = {"employees": {"highest_key": last} if last else {}}
+    if ws.version("employees"):
+        rows = conform(hires, e.schema, facts.get("defaults") or EMPLOYEE_DEFAULTS)
+        ws.publish_all({}, append={"employees": rows}, facts=known)
+    else:
+        ws.publish_all({"employees": table}, facts=known)
+    return hires
 
 
 def hire_new_staff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hire the feed's insert changes with new keys and defaults, returning keys and names."""
-    e, c = load(spark, data_dir, "employees", "staff_changes")
-    hires, table = hire(e, insert_batch(c))
-    ws = job_workspace(spark, "hire_new_staff", out_dir, employees=e)
-    ws.publish("employees", table)
-    return hires.select("change_seq", "emp_id", F.concat("first_name", F.lit(" "), "last_name").alias("full_name"),
-                        "salary", "status", "hire_date")
+    ws, _, c = open_tables(spark, "hire_new_staff", data_dir, out_dir, "employees", "staff_changes")
+    return hire_into(ws, insert_batch(c)).select(
+        "change_seq", "emp_id", F.concat("first_name", F.lit(" "), "last_name").alias("full_name"),
+        "salary", "status", "hire_date")
 
 
 HIRE_NEW_STAFF_SQL = """
@@ -348,12 +359,8 @@ def new_names_only(employees: DataFrame, batch: DataFrame) -> DataFrame:
 
 def insert_if_absent(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hire the feed's insert changes whose names are new, returning them."""
-    e, c = load(spark, data_dir, "employees", "staff_changes")
-    fresh = new_names_only(e, insert_batch(c))
-    hires, table = hire(e, fresh)
-    ws = job_workspace(spark, "insert_if_absent", out_dir, employees=e)
-    ws.publish("employees", table)
-    return hires.select("change_seq", "first_name", "last_name")
+    ws, e, c = open_tables(spark, "insert_if_absent", data_dir, out_dir, "employees", "staff_changes")
+    return hire_into(ws, new_names_only(e, insert_batch(c))).select("change_seq", "first_name", "last_name")
 
 
 INSERT_IF_ABSENT_SQL = """
@@ -392,12 +399,12 @@ def misfits(employees: DataFrame) -> DataFrame:
 
 
 def migrate_employee_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Migrate employees to the new schema after checking every value fits."""
-    e = load(spark, data_dir, "employees")
+    """Migrate employees to the new schema after checking every value fits.
+    The new defaults are recorded with the table, for later hires."""
+    ws, e = open_tables(spark, "migrate_employee_schema", data_dir, out_dir, "employees")
     if not misfits(e).isEmpty():
         raise ValueError("employees holds values that do not fit the new column types; nothing written")
-    ws = job_workspace(spark, "migrate_employee_schema", out_dir, employees=e)
-    return ws.publish("employees", migrate_employees(e))
+    return ws.publish("employees", migrate_employees(e), defaults=MIGRATED_DEFAULTS)
 
 
 MIGRATE_EMPLOYEE_SCHEMA_SQL = """
@@ -476,10 +483,11 @@ def merge_change_feed(employees: DataFrame, changes: DataFrame, applied_batches:
 
 def upsert_staff_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the staff change feed into employees and write the new table,
-    the ledger of applied batches and the per-employee change marks."""
-    e, c = load(spark, data_dir, "employees", "staff_changes")
-    ws = job_workspace(spark, "upsert_staff_changes", out_dir, employees=e)
-    state = merge_change_feed(e, c)
+    the ledger of applied batches and the per-employee change marks. A later
+    run into the same folder applies only batches that the ledger lacks."""
+    ws, e, c = open_tables(spark, "upsert_staff_changes", data_dir, out_dir, "employees", "staff_changes")
+    earlier = [ws.table(n) if ws.has(n) else None for n in ("applied_batches", "change_marks")]
+    state = merge_change_feed(e, c, *earlier)
     written = ws.publish_all({"employees": state.table, "applied_batches": state.applied_batches,
                               "change_marks": state.marks})
     return written["employees"]

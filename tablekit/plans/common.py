@@ -17,13 +17,22 @@ def load(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame] | D
 
 def job_workspace(spark: SparkSession, job: str, out_dir: str | None = None, **tables: DataFrame) -> Workspace:
     """Where a job publishes: out_dir when given, else a fresh run folder
-    under the shared folder. tables are attached as the current versions."""
+    under the shared folder. tables are attached as the current versions,
+    unless an earlier run has left newer ones in out_dir."""
     ws = Workspace(spark, out_dir or run_dir(spark, job))
     for name, df in tables.items():
-        ws.attach(name, df)
+        if not ws.has(name):
+            ws.attach(name, df)
     return ws
 
 
+def open_tables(spark: SparkSession, job: str, data_dir: str, out_dir: str | None, *names: str) -> list:
+    """The job's workspace and the named tables: as an earlier run left them
+    in out_dir, else as data_dir holds them."""
+    ws = job_workspace(spark, job, out_dir, **{n: read_table(spark, data_dir, n) for n in names})
+    return [ws, *(ws.table(n) for n in names)]
+
+
 def dept_ids_named(departments: DataFrame, name: str) -> DataFrame:
     """dept_id of every department whose name is exactly name."""
     return departments.where(F.col("dept_name") == F.lit(name)).select("dept_id")

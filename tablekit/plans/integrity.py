@@ -16,7 +16,7 @@ from tablekit.operators.changes import hit
 from tablekit.operators.constraints import (cascade, duplicate_values, key_violations,
                                             reference_counts, row_rule_violations)
 from tablekit.operators.dedupe import drop_copies
-from tablekit.plans.common import job_workspace, load
+from tablekit.plans.common import job_workspace, load, open_tables
 from tablekit.plans.shop import ALLOWED_ORDER_STATUSES
 from tablekit.sources.schemas import SPECS
 
@@ -128,12 +128,11 @@ UNION ALL SELECT 'employees', emp_id, 'salary_positive' FROM employees WHERE sal
 def products_delete_restrict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """DELETE products priced <= 0 under ON DELETE RESTRICT: a product that
     order lines refer to is blocked; the rest are removed."""
-    pr, ol = load(spark, data_dir, "products", "order_lines")
+    ws, pr, ol = open_tables(spark, "products_delete_restrict", data_dir, out_dir, "products", "order_lines")
     doomed = pr.where(hit(F.col("price") <= 0)).select("product_id")
     verdict = (reference_counts(doomed, "product_id", ol.select("product_id"), "product_id", "referencing_lines")
                .withColumn("deletable", F.col("referencing_lines") == 0))
     deletable = verdict.where("deletable").select("product_id")
-    ws = job_workspace(spark, "products_delete_restrict", out_dir, products=pr)
     ws.publish("products", pr.join(deletable, "product_id", "left_anti"))
     return verdict
 
@@ -148,11 +147,11 @@ def delete_customers_cascade(spark: SparkSession, data_dir: str, out_dir: str |
     """Delete customers registered before 2019-07-01, cascading to their
     orders and those orders' lines. Doomed rows are found parent first
     with semi joins on the keys; the kept tables are the anti joins."""
-    cu, so, ol = load(spark, data_dir, "shop_customers", "shop_orders", "order_lines")
+    ws, cu, so, ol = open_tables(spark, "delete_customers_cascade", data_dir, out_dir, "shop_customers", "shop_orders",
+                                 "order_lines")
     doomed_c = cu.where(hit(F.col("registration_date") < F.lit(date(2019, 7, 1))))
     kept_c = cu.where(~hit(F.col("registration_date") < F.lit(date(2019, 7, 1))))
     doomed_o, kept_o = cascade(doomed_c, "customer_id", so, "customer_id")
-    ws = job_workspace(spark, "delete_customers_cascade", out_dir, shop_customers=cu, shop_orders=so, order_lines=ol)
     doomed_o = ws.publish("doomed_orders", doomed_o.select("order_id"))
     doomed_l, kept_l = cascade(doomed_o, "order_id", ol, "order_id")
     ws.publish_all({"shop_customers": kept_c, "shop_orders": kept_o, "order_lines": kept_l})
@@ -171,19 +170,21 @@ UNION ALL SELECT 'order_lines', line_id FROM order_lines WHERE order_id IN (SELE
 
 def add_unique_email_constraint(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """ADD CONSTRAINT shop_customers_email_key UNIQUE (email): validate the
-    existing rows; the rule is recorded only if nothing breaks it, and
-    recorded rules are what validate_shop_tables checks later writes with."""
-    cu = load(spark, data_dir, "shop_customers")
+    existing rows; the rule is recorded only if nothing breaks it. Every job
+    that later writes shop_customers into the same folder is held to it."""
+    ws, cu = open_tables(spark, "add_unique_email_constraint", data_dir, out_dir, "shop_customers")
     dups = duplicate_values(cu.select("email"), ["email"], "n")
     report = (dups.agg(F.count(F.lit(1)).alias("violating_values"),
                        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violating_rows"))
               .select(F.lit("shop_customers_email_key").alias("constraint_name"), "violating_values",
                       "violating_rows", (F.col("violating_values") == 0).alias("adopted")))
-    ws = job_workspace(spark, "add_unique_email_constraint", out_dir)
     stored = ws.publish("constraint_checks", report)
     ws.publish("adopted_constraints", stored.where("adopted")
                .select("constraint_name", F.lit("shop_customers").alias("table_name"),
                        F.array(F.lit("email")).alias("columns")))
+    if stored.first()["adopted"]:
+        rules = ws.facts("shop_customers").get("unique", {})
+        ws.record("shop_customers", unique={**rules, "shop_customers_email_key": ["email"]})
     return stored
 
 

@@ -9,45 +9,35 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-from tablekit.functions import full_name
 from tablekit.operators.changes import hit
 from tablekit.operators.views import CheckedView, StoredSummary, ViewRegistry, keyed_diff
-from tablekit.plans.changes import SALARY, hire, insert_batch, raise_all
-from tablekit.plans.common import job_workspace, load
+from tablekit.plans.changes import SALARY, hire_into, insert_batch, raise_all
+from tablekit.plans.common import load, open_tables
 from tablekit.plans.reports import project_overview
 from tablekit.session import run_dir
+from tablekit.sources.tables import table_path
 
 
-def hr_view(employees: DataFrame) -> DataFrame:
-    """All columns of department 102, for the HR team."""
-    return employees.where(F.col("dept_id") == 102)
+HR_EMPLOYEE_VIEW_SQL = "SELECT * FROM employees WHERE dept_id = 102"
+FINANCE_EMPLOYEE_VIEW_SQL = "SELECT emp_id, first_name || ' ' || last_name AS emp_name, salary FROM employees"
 
 
-def finance_view(employees: DataFrame) -> DataFrame:
-    """Identity and salary only, for the finance team."""
-    return employees.select("emp_id", full_name().alias("emp_name"), "salary")
+def published_view(spark: SparkSession, data_dir: str, name: str, sql: str) -> DataFrame:
+    """A view over the employees file, open to the session's SQL under its name; it follows later changes of the file."""
+    views = ViewRegistry(spark, employees=table_path(data_dir, "employees"))
+    views.define(name, sql.replace("FROM employees", "FROM {employees}"))
+    return views.read(name)
 
 
 def hr_employee_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The HR team's view: all columns of department 102."""
-    e = load(spark, data_dir, "employees")
-    views = ViewRegistry(spark)
-    views.define("hr_employees", lambda: hr_view(e))
-    return views.read("hr_employees")
-
-
-HR_EMPLOYEE_VIEW_SQL = "SELECT * FROM employees WHERE dept_id = 102"
+    return published_view(spark, data_dir, "hr_employees", HR_EMPLOYEE_VIEW_SQL)
 
 
 def finance_employee_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finance team's view: identity and salary of every employee."""
-    e = load(spark, data_dir, "employees")
-    views = ViewRegistry(spark)
-    views.define("finance_employees", lambda: finance_view(e))
-    return views.read("finance_employees")
-
+    return published_view(spark, data_dir, "finance_employees", FINANCE_EMPLOYEE_VIEW_SQL)
 
-FINANCE_EMPLOYEE_VIEW_SQL = "SELECT emp_id, first_name || ' ' || last_name AS emp_name, salary FROM employees"
 
 def in_dept_101():
     """The filter of the department 101 view."""
@@ -57,12 +47,11 @@ def in_dept_101():
 def view_update_through(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """UPDATE dept_101_view SET salary = salary + 1000 WHERE salary < 50000,
     written to employees; the view read afterwards shows the new salaries."""
-    e = load(spark, data_dir, "employees")
+    ws, e = open_tables(spark, "view_update_through", data_dir, out_dir, "employees")
     view = CheckedView(in_dept_101(), check_option=True)
     new_salary = (F.col("salary") + F.lit(Decimal(1000))).cast(SALARY)
     change = view.update(e, F.col("salary") < 50000, {"salary": new_salary},
                          ["emp_id", F.col("salary").alias("old_salary"), new_salary.alias("new_salary")])
-    ws = job_workspace(spark, "view_update_through", out_dir, employees=e)
     ws.publish("employees", change.table)
     return change.affected
 
@@ -76,13 +65,12 @@ def view_insert_check_option(spark: SparkSession, data_dir: str, out_dir: str |
     """INSERT new hires through the checked view of department 101: rows the
     view would not show are rejected and written apart; accepted rows get
     new keys and the defaults of the columns the view hides."""
-    e, c = load(spark, data_dir, "employees", "staff_changes")
+    ws, e, c = open_tables(spark, "view_insert_check_option", data_dir, out_dir, "employees", "staff_changes")
     batch = insert_batch(c).select("change_seq", "first_name", "last_name", "email", "dept_id")
     view = CheckedView(in_dept_101(), check_option=True)
     accepted, rejected = view.split_insert(batch)
-    _, table = hire(e, accepted)
-    ws = job_workspace(spark, "view_insert_check_option", out_dir, employees=e)
-    ws.publish_all({"employees": table, "rejected_inserts": rejected})
+    hire_into(ws, accepted)
+    ws.publish("rejected_inserts", rejected)
     return batch.select("change_seq", "dept_id", hit(in_dept_101()).alias("accepted"))
 
 
@@ -93,8 +81,7 @@ SELECT DISTINCT change_seq, dept_id, COALESCE(dept_id = 101, false) AS accepted
 def snapshot_it_staff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """CREATE TEMP TABLE AS SELECT ... dept 101, then raise every salary:
     the snapshot is written before the change, so it keeps old salaries."""
-    e = load(spark, data_dir, "employees")
-    ws = job_workspace(spark, "snapshot_it_staff", out_dir, employees=e)
+    ws, e = open_tables(spark, "snapshot_it_staff", data_dir, out_dir, "employees")
     snapshot = ws.publish("it_staff_snapshot", e.where(F.col("dept_id") == 101))
     snapshot.createOrReplaceTempView("it_staff_snapshot")
     ws.publish("employees", raise_all(e, "1.10").table)

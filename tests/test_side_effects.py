@@ -14,6 +14,8 @@ from tablekit.plans import access, changes, integrity, views
 from tablekit.plans.common import load
 from tablekit.operators.dedupe import drop_copies
 from tablekit.plans.maintenance import compare_copy
+from tablekit.sources.schemas import SCHEMAS
+from tablekit.sources.storage import Workspace
 
 
 def table(spark, out_dir, name, version=1):
@@ -103,7 +105,7 @@ def test_migration_refuses_values_that_do_not_fit(spark, tmp_path):
 def test_view_update_then_view_read_shows_new_salaries(spark, small_dir, tmp_path):
     out = str(tmp_path)
     changed = views.view_update_through(spark, small_dir, out_dir=out)
-    after = views.hr_view(table(spark, out, "employees"))  # any view over the new table follows it
+    after = table(spark, out, "employees").where("dept_id = 102")
     dept101 = table(spark, out, "employees").where("dept_id = 101")
     got = dept101.join(changed.select("emp_id", "new_salary"), "emp_id")
     assert got.where(F.col("salary") != F.col("new_salary")).isEmpty()
@@ -155,3 +157,93 @@ def test_unique_rule_recorded_only_when_adopted(spark, odd_dir, tmp_path):
         f"SELECT count(*) FROM (SELECT email FROM read_parquet('{odd_dir}/shop_customers.parquet') "
         "WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1)").fetchone()[0]
     assert report["violating_values"] == dups
+
+
+def test_second_run_continues_from_the_first(spark, small_dir, tmp_path):
+    out = str(tmp_path)
+    changes.salary_increase_all(spark, small_dir, out_dir=out)
+    changes.salary_increase_all(spark, small_dir, out_dir=out)
+    once = changes.raise_all(load(spark, small_dir, "employees"), "1.10").table
+    assert same_rows(Workspace(spark, out).table("employees"), changes.raise_all(once, "1.10").table)
+
+
+def test_generated_keys_are_never_given_twice(spark, small_dir, tmp_path):
+    out = str(tmp_path)
+    first = {r["emp_id"] for r in changes.hire_new_staff(spark, small_dir, out_dir=out).collect()}
+    ws = Workspace(spark, out)
+    ws.publish("employees", ws.table("employees").where(~F.col("emp_id").isin(sorted(first)[-3:])))  # the newest leave
+    second = {r["emp_id"] for r in changes.hire_new_staff(spark, small_dir, out_dir=out).collect()}
+    assert len(first) == len(second) and min(second) == max(first) + 1
+    table_now = Workspace(spark, out).table("employees")
+    assert table_now.count() == load(spark, small_dir, "employees").count() + 2 * len(first) - 3
+
+
+def test_insert_if_absent_on_its_own_output_inserts_only_rows_without_a_name(spark, odd_dir, tmp_path):
+    out = str(tmp_path)
+    changes.insert_if_absent(spark, odd_dir, out_dir=out)
+    again = changes.insert_if_absent(spark, odd_dir, out_dir=out)
+    batch = changes.insert_batch(load(spark, odd_dir, "staff_changes"))
+    nameless = batch.where("first_name IS NULL OR last_name IS NULL").select("change_seq", "first_name", "last_name")
+    assert same_rows(again, nameless)
+
+
+def test_archive_grows_and_a_repeated_run_adds_nothing(spark, odd_dir, tmp_path):
+    out = str(tmp_path)
+    first = changes.archive_inactive_employees(spark, odd_dir, out_dir=out).count()
+    assert changes.archive_inactive_employees(spark, odd_dir, out_dir=out).count() == 0
+    ws = Workspace(spark, out)
+    ws.publish("employees", ws.table("employees").withColumn(
+        "status", F.when(F.col("emp_id") % 10 == 0, "Inactive").otherwise(F.col("status"))))
+    more = changes.archive_inactive_employees(spark, odd_dir, out_dir=out).count()
+    ws = Workspace(spark, out)
+    assert more > 0 and ws.table("employee_archive").count() == first + more
+    assert ws.table("employee_archive").count() + ws.table("employees").count() == load(spark, odd_dir, "employees").count()
+
+
+def test_stopped_run_leaves_tables_as_they_were(spark, small_dir, tmp_path):
+    out = str(tmp_path)
+    changes.salary_increase_all(spark, small_dir, out_dir=out)
+    before = Workspace(spark, out).table("employees")
+    load(spark, small_dir, "employees").limit(1).write.parquet(os.path.join(out, "employees", "v2"))  # never committed
+    assert same_rows(Workspace(spark, out).table("employees"), before)
+    changes.promote_senior_status(spark, small_dir, out_dir=out)
+    assert same_rows(Workspace(spark, out).table("employees"), changes.promote_senior(before).table)
+
+
+def test_change_feed_on_its_own_output_changes_nothing(spark, odd_dir, tmp_path):
+    out = str(tmp_path)
+    first = changes.upsert_staff_changes(spark, odd_dir, out_dir=out)
+    assert same_rows(changes.upsert_staff_changes(spark, odd_dir, out_dir=out), first)
+
+
+def test_hires_after_the_migration_take_the_new_default(spark, small_dir, tmp_path):
+    out = str(tmp_path)
+    changes.migrate_employee_schema(spark, small_dir, out_dir=out)
+    hired = changes.hire_new_staff(spark, small_dir, out_dir=out).select("emp_id")
+    rows = Workspace(spark, out).table("employees").join(hired, "emp_id").select("employment_status", "status", "salary")
+    assert {tuple(map(str, r)) for r in rows.collect()} == {("ACTIVE", "Active", "40000.00")}
+
+
+def test_write_that_breaks_an_adopted_rule_is_rejected(spark, tmp_path):
+    # Made-up customers without repeated addresses.
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    rows = [(i, f"n{i}", f"c{i}@example.com", None, None) for i in range(5)]
+    customers = spark.createDataFrame(rows, SCHEMAS["shop_customers"])
+    customers.write.parquet(f"{data}/shop_customers.parquet")
+    assert integrity.add_unique_email_constraint(spark, data, out_dir=out).first()["adopted"]
+    ws = Workspace(spark, out)
+    ws.attach("shop_customers", customers)
+    with pytest.raises(ValueError, match="shop_customers_email_key"):
+        ws.publish("shop_customers", customers.withColumn("email", F.lit("same@example.com")))
+    assert Workspace(spark, out).version("shop_customers") == 0
+    assert ws.publish("shop_customers", customers).count() == 5
+
+
+def test_published_view_shows_rows_added_later(spark, small_dir, tmp_path):
+    data = str(tmp_path)
+    staff = load(spark, small_dir, "employees").where("dept_id = 102")
+    staff.write.parquet(f"{data}/employees.parquet")
+    view = views.hr_employee_view(spark, data)
+    n = view.count()
+    staff.limit(2).write.mode("append").parquet(f"{data}/employees.parquet")
+    assert spark.table("hr_employees").count() == n + 2 == views.hr_employee_view(spark, data).count()
