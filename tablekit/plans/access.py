@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tablekit.operators.access import (ALL_PRIVILEGES, effective_privileges, expand_privileges,
-                                       memberships_in_force, privileges_in_force, role_closure as closure_of)
-from tablekit.plans.common import job_workspace, load
+                                       memberships_in_force, privilege_periods as periods_of, privileges_in_force,
+                                       role_closure as closure_of)
+from tablekit.plans.common import load, open_tables
 
 _ALL_SQL = ", ".join(f"'{p}'" for p in ALL_PRIVILEGES)
 
@@ -34,7 +35,7 @@ EXPAND_PRIVILEGE_GRANTS_SQL = f"WITH {EXPANDED_GRANTS_CTE}\nSELECT seq, action,
 def current_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Direct privileges whose last event is a GRANT; no inheritance, owners or superusers."""
     log, objects = load(spark, data_dir, "access_log", "db_objects")
-    return privileges_in_force(expand_privileges(log, objects))
+    return privileges_in_force(log, objects)
 
 
 CURRENT_PRIVILEGES_SQL = f"""WITH {EXPANDED_GRANTS_CTE},
@@ -42,6 +43,21 @@ last AS (SELECT grantee, object_id, privilege, arg_max(action, seq) AS a FROM x
 SELECT grantee, object_id, privilege FROM last WHERE a = 'GRANT'"""
 
 
+def privilege_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when to when each role directly held each privilege on each object."""
+    log, objects = load(spark, data_dir, "access_log", "db_objects")
+    return periods_of(log, objects)
+
+
+PRIVILEGE_PERIODS_SQL = f"""WITH {EXPANDED_GRANTS_CTE},
+turns AS (SELECT x.*, l.logged_at FROM x JOIN access_log l ON l.seq = x.seq
+          QUALIFY x.action <> COALESCE(lag(x.action) OVER (PARTITION BY x.grantee, object_id, privilege ORDER BY x.seq), 'REVOKE')),
+ends AS (SELECT *, lead(seq) OVER w AS to_seq, lead(logged_at) OVER w AS revoked_at FROM turns
+         WINDOW w AS (PARTITION BY grantee, object_id, privilege ORDER BY seq))
+SELECT grantee, object_id, privilege, seq AS from_seq, to_seq, logged_at AS granted_at, revoked_at
+FROM ends WHERE action = 'GRANT'"""
+
+
 def role_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every role each role holds through one or more current memberships, with the fewest steps."""
     log = load(spark, data_dir, "access_log")
@@ -61,9 +77,9 @@ SELECT member, role_name, CAST(min(depth) AS INTEGER) AS depth FROM r GROUP BY m
 
 
 def effective_access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who can do what on each object: inherited grants, owners and superusers."""
+    """Who can do what on each object: grants and ownership, both inherited, and superusers."""
     log, roles, objects = load(spark, data_dir, "access_log", "db_roles", "db_objects")
-    direct = privileges_in_force(expand_privileges(log, objects))
+    direct = privileges_in_force(log, objects)
     closure = closure_of(memberships_in_force(log))
     return effective_privileges(roles, objects, direct, closure)
 
@@ -74,13 +90,12 @@ def reassign_owner(spark: SparkSession, data_dir: str, departing: str = "auditor
     objects change owner (none is dropped), and what was granted to the
     departing role (its privileges in force and its memberships in other
     roles) is removed from the written access state."""
-    objects, log = load(spark, data_dir, "db_objects", "access_log")
+    ws, objects, log = open_tables(spark, "reassign_owner", data_dir, out_dir, "db_objects", "access_log")
     new_objects = objects.withColumn(
         "owner", F.when(F.col("owner") == departing, F.lit(successor)).otherwise(F.col("owner")))
-    ws = job_workspace(spark, "reassign_owner", out_dir, db_objects=objects)
     ws.publish_all({
         "db_objects": new_objects,
-        "privileges_in_force": privileges_in_force(expand_privileges(log, objects))
+        "privileges_in_force": privileges_in_force(log, objects)
         .where(F.col("grantee") != departing),
         "memberships_in_force": memberships_in_force(log).where(F.col("member") != departing)})
     return new_objects.select("object_id", "schema_name", "object_name", "owner")

@@ -119,8 +119,7 @@ def _effective_by_replay(data_dir):
                     reach.add(y)
                     todo.append(y)
         for x in reach:
-            out |= {(name, t, p) for t, p in held[x]}
-        out |= {(name, t, p) for t, p in owned[name]}
+            out |= {(name, t, p) for t, p in held[x] | owned[x]}
         if superuser:
             out |= {(name, o[0], p) for o in objects for p in ALL_PRIVILEGES}
     return out
