@@ -92,3 +92,30 @@ def insert_checked(table: DataFrame, batch: DataFrame, table_name: str, key: str
         counts = {r["rule"]: r["n"] for r in bad.groupBy("rule").agg(F.count(F.lit(1)).alias("n")).collect()}
         raise ValueError(f"batch rejected for {table_name}: {counts}")
     return table.unionByName(batch.select(*table.columns))
+
+
+def batch_verdicts(rows: DataFrame, batch: str) -> DataFrame:
+    """(batch, has_head, rows, bad_rows, accepted) for rows with the boolean columns head and bad.
+
+    A batch is accepted whole, if it has a head row and no bad row, or rejected
+    whole. One aggregation; however large a batch is, each task sends one row of it."""
+    return (rows.groupBy(batch).agg(F.max("head").alias("has_head"), F.count(F.lit(1)).alias("rows"),
+                                    F.count(F.when(F.col("bad"), 1)).alias("bad_rows"))
+            .withColumn("accepted", F.col("has_head") & (F.col("bad_rows") == 0)))
+
+
+def first_broken(rules: dict[str, Column]) -> Column:
+    """The name of the first rule whose 'broken' predicate is true, or NULL."""
+    return F.coalesce(*(F.when(broken, F.lit(name)) for name, broken in rules.items()))
+
+
+def composite_key_violations(df: DataFrame, table: str, row_id: str, key: list[str], primary: bool) -> DataFrame:
+    """(table_name, row_id, rule) for every row that breaks a key of several columns.
+
+    key_repeated: another row has the same values in all columns. key_null: a
+    primary key has a NULL; a unique rule allows it. A key with a NULL equals no other."""
+    repeated = duplicate_rows(df.select(row_id, *key), key).select(row_id, F.lit("key_repeated").alias("rule"))
+    if primary:
+        gaps = df.where(F.greatest(*(F.col(c).isNull() for c in key)))
+        repeated = repeated.unionByName(gaps.select(row_id, F.lit("key_null").alias("rule")))
+    return repeated.select(F.lit(table).alias("table_name"), F.col(row_id).cast("bigint").alias("row_id"), "rule")

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tablekit.operators.changes import hit
-from tablekit.operators.constraints import (cascade, duplicate_values, key_violations,
+from tablekit.operators.constraints import (cascade, composite_key_violations, duplicate_values, key_violations,
                                             reference_counts, row_rule_violations)
 from tablekit.operators.dedupe import drop_copies
 from tablekit.plans.common import job_workspace, load, open_tables
@@ -48,6 +48,24 @@ CHECK_PRIMARY_KEYS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, CAST({k} AS BIGINT) AS key_value, count(*) AS occurrences FROM {t} "
     f"GROUP BY {k} HAVING {k} IS NULL OR count(*) > 1" for t, k in DECLARED_KEYS)
 
+def check_composite_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines that repeat a product of their order, and assignments that
+    repeat an employee, project and day; repeated loads of one assignment count once."""
+    ol, a = load(spark, data_dir, "order_lines", "assignments")
+    return (composite_key_violations(ol, "order_lines", "line_id", ["order_id", "product_id"], primary=True)
+            .unionByName(composite_key_violations(drop_copies(a, "assignment_id"), "assignments", "assignment_id",
+                                                  ["employee_id", "project_id", "assignment_date"], primary=False)))
+
+
+CHECK_COMPOSITE_KEYS_SQL = """
+SELECT 'order_lines' AS table_name, line_id AS row_id, 'key_null' AS rule FROM order_lines
+  WHERE order_id IS NULL OR product_id IS NULL
+UNION ALL SELECT 'order_lines', line_id, 'key_repeated' FROM order_lines l WHERE EXISTS (
+  SELECT 1 FROM order_lines x WHERE x.order_id = l.order_id AND x.product_id = l.product_id AND x.line_id <> l.line_id)
+UNION ALL SELECT DISTINCT 'assignments', assignment_id, 'key_repeated' FROM assignments a WHERE EXISTS (
+  SELECT 1 FROM assignments x WHERE x.employee_id = a.employee_id AND x.project_id = a.project_id
+    AND x.assignment_date = a.assignment_date AND x.assignment_id <> a.assignment_id)"""
+
 # (child table, child column, child row id, parent table, parent key)
 REFERENCES = [("employees", "dept_id", "emp_id", "departments", "dept_id"),
               ("projects", "dept_id", "project_id", "departments", "dept_id"),
