@@ -26,6 +26,7 @@ from tablekit.plans.common import dept_ids_named, open_tables, sql_mean
 from tablekit.session import ensure_checkpoint_dir
 from tablekit.sources.schemas import EMPLOYEE_DEFAULTS
 from tablekit.sources.storage import Workspace
+from tablekit.sources.values import defaults_of
 
 SALARY = T.DecimalType(10, 2)
 AS_OF = date(2027, 1, 1)
@@ -350,6 +351,21 @@ SELECT b.change_seq, m.mx + row_number() OVER (ORDER BY b.change_seq) AS emp_id,
 FROM b, m"""
 
 
+def insert_values(table: DataFrame, name: str, key: str, rows: list[dict[str, object]]) -> Change:
+    """INSERT INTO name (columns) VALUES ...: a few literal rows with the next keys.
+
+    A column that a row leaves out takes the table's default; an explicit NULL stays."""
+    start = F.broadcast(table.agg(F.coalesce(F.max(key), F.lit(0)).alias("_start")))
+    columns = {f.name: f.dataType for f in table.schema.fields}
+    defaults = defaults_of(name)
+    complete = [{**defaults, **row} for row in rows]
+    named = [c for c in columns if any(c in row for row in complete)]
+    schema = T.StructType([T.StructField("_n", T.IntegerType())] + [T.StructField(c, columns[c]) for c in named])
+    batch = table.sparkSession.createDataFrame([(i + 1, *(row.get(c) for c in named)) for i, row in enumerate(complete)], schema)
+    new = conform(batch.crossJoin(start).withColumn(key, F.col("_start") + F.col("_n")), table.schema)
+    return Change(table.unionByName(new), new)
+
+
 def new_names_only(employees: DataFrame, batch: DataFrame) -> DataFrame:
     """INSERT ... WHERE NOT EXISTS (same first and last name): an anti join.
     A NULL name never equals, so such rows are always inserted."""

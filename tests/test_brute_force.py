@@ -136,9 +136,9 @@ def test_effective_access_audit(spark, small_dir, odd_dir, which):
 def test_payroll_script_runs_every_statement(spark, small_dir):
     log = script.payroll_change_script(spark, small_dir).orderBy("step").collect()
     assert [r["step"] for r in log] == list(range(1, len(log) + 1))
-    assert len(log) == 17
+    assert len(log) == 26
     assert all(r["affected_rows"] >= 0 for r in log)
     raised = next(r for r in log if r["statement"] == "raise every salary by 10%")
     emps = duckdb.connect().execute(
         f"SELECT count(*) FROM read_parquet('{small_dir}/employees.parquet')").fetchone()[0]
-    assert raised["affected_rows"] == emps
+    assert raised["affected_rows"] == emps + 3  # entered by the statements before

@@ -20,7 +20,21 @@ SELECT m.mx + row_number() OVER (ORDER BY b.change_seq), b.first_name, b.last_na
        40000.00, 'Active', DATE '2027-01-01'
 FROM {batch} b, (SELECT COALESCE(max(emp_id), 0) AS mx FROM employees) m"""
 
+def enter(rows: str, salary: str = "40000.00", day: str = "DATE '2027-01-01'") -> str:
+    """INSERT of literal (place, first_name, last_name, dept_id, salary or nothing) rows with the next keys."""
+    pay = "v.salary" if salary == "own" else salary
+    return (f"INSERT INTO employees (emp_id, first_name, last_name, dept_id, salary, status, hire_date) "
+            f"SELECT m.mx + v.n, v.a, v.b, v.dept, {pay}, 'Active', {day} "
+            f"FROM (VALUES {rows}) v(n, a, b, dept, salary), (SELECT max(emp_id) AS mx FROM employees) m")
+
+
 STATEMENTS = [
+    enter("(1, 'Ada', 'Field', 101, 0)", day="NULL"),
+    enter("(1, 'Ben', 'Marsh', 102, 0)", day="DATE '2024-04-10'"),
+    "INSERT INTO departments (dept_id, dept_name, budget, manager_id) SELECT m.mx + v.n, v.a, v.b, v.n "
+    "FROM (VALUES (1, 'IT', 120000), (2, 'HR', 80000), (3, 'Sales', 150000)) v(n, a, b), "
+    "(SELECT max(dept_id) AS mx FROM departments) m",
+    enter("(1, 'Ivy', 'Moor', 106, 0)", salary="42500 * 1.1"),
     "CREATE TABLE it_staff_snapshot AS SELECT * FROM employees WHERE dept_id = 101",
     "UPDATE employees SET salary = round(salary * 1.10, 2)",
     "UPDATE employees SET status = 'Senior' WHERE salary > 60000 AND hire_date < DATE '2020-01-01'",
@@ -35,6 +49,9 @@ STATEMENTS = [
     "OR (salary < 40000 AND hire_date > DATE '2023-01-01' AND dept_id IS NULL)",
     "DELETE FROM departments WHERE dept_id NOT IN (SELECT dept_id FROM projects WHERE dept_id IS NOT NULL)",
     "DELETE FROM projects WHERE end_date < DATE '2023-01-01'",
+    enter("(1, 'Cleo', 'Stone', NULL, 0)", salary="NULL"),
+    "UPDATE employees SET dept_id = 0 WHERE dept_id IS NULL",
+    "DELETE FROM employees WHERE salary IS NULL OR dept_id IS NULL",
     HIRE.format(batch=BATCH),
     "UPDATE employees SET salary = salary + 5000 "
     "WHERE dept_id IN (SELECT dept_id FROM departments WHERE dept_name = 'IT')",
@@ -43,6 +60,9 @@ STATEMENTS = [
                       "WHERE e.first_name = c.first_name AND e.last_name = c.last_name))"),
     "UPDATE employees e SET salary = round(salary * CASE WHEN (SELECT budget FROM departments d "
     "WHERE d.dept_id = e.dept_id) > 100000 THEN 1.10 ELSE 1.05 END, 2)",
+    enter("(1, 'Dora', 'Vale', 103, 120000), (2, 'Eli', 'Brook', 101, 60000), (3, 'Fay', 'Ridge', 104, 65000), "
+          "(4, 'Gus', 'Heath', 105, 58000), (5, 'Hal', 'Combe', 101, 70000)", salary="own"),
+    "UPDATE employees SET salary = round(salary * 1.10, 2) WHERE last_name IN ('Vale', 'Brook', 'Ridge', 'Heath', 'Combe')",
     "CREATE TABLE employee_archive AS SELECT * FROM employees WHERE status = 'Inactive'",
     "DELETE FROM employees WHERE status = 'Inactive'",
     "UPDATE projects p SET end_date = end_date + 30 WHERE budget > 50000 "
