@@ -108,25 +108,25 @@ def least_common_bands(share: float, risk: float = 1e-5) -> int:
 
 
 def leader_pairs(buckets: DataFrame, groups: DataFrame, keys: DataFrame, share: float, turn: int) -> DataFrame:
-    """Pairs (a, b) to compare, with their groups: in each bucket, the leader with every text of another group.
+    """Pairs (a, b) to compare, with their groups: each text with the leader of another group that it meets most often.
 
-    In the first turn the smallest id leads, so similar texts mostly meet the
-    same leader and few pairs arise. Later turns choose the leader anew in every
-    bucket, so a text that is still apart meets further members of a group.
-    Pairs whose sizes or number of common bands rule out the similarity are left out."""
+    In the first turn the smallest id leads a bucket, in later turns the first in an order that
+    changes with the turn. The order is the same in all buckets, so similar texts mostly meet the same
+    leader, and a text that is still apart meets further members of a group. A turn has at most one pair
+    a text. Pairs whose sizes or number of common bands rule out the similarity are left out."""
     named = buckets.join(groups, "id")
-    order = F.xxhash64(F.lit(turn), "key", "id") if turn else F.lit(0)
+    order = F.xxhash64(F.lit(turn), "id") if turn else F.lit(0)
     leaders = named.groupBy("key").agg(
         F.min("component").alias("low"), F.max("component").alias("high"),
         F.min(F.struct(order.alias("order"), "id", "n_shingles", "component")).alias("leader"))
     leaders = leaders.where("low != high").select("key", "leader")
     size, other = F.col("n_shingles"), F.col("leader.n_shingles")
     near = F.least(size, other) >= F.lit(share - 1e-9) * F.greatest(size, other)
-    ends = F.array_sort(F.array(F.struct("id", "component"), F.struct("leader.id", "leader.component")))
-    pairs = (named.join(leaders, "key").where((F.col("leader.component") != F.col("component")) & near)
-             .select(ends.alias("ends")).distinct()
-             .select(F.col("ends")[0]["id"].alias("a"), F.col("ends")[1]["id"].alias("b"),
-                     F.col("ends")[0]["component"].alias("group_a"), F.col("ends")[1]["component"].alias("group_b")))
+    met = (named.join(leaders, "key").where((F.col("leader.component") != F.col("component")) & near)
+           .groupBy("id", "component", "leader").agg(F.count(F.lit(1)).alias("buckets")))
+    pairs = (met.groupBy("id", "component").agg(F.max(F.struct("buckets", "leader"))["leader"].alias("leader"))
+             .select(F.col("id").alias("a"), F.col("leader.id").alias("b"), F.col("component").alias("group_a"),
+                     F.col("leader.component").alias("group_b")))
     common = F.size(F.array_intersect("keys_a", "keys_b")) >= least_common_bands(share)
     return (pairs.join(keys.select(F.col("id").alias("a"), F.col("keys").alias("keys_a")), "a")
             .join(keys.select(F.col("id").alias("b"), F.col("keys").alias("keys_b")), "b")
