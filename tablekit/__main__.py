@@ -12,12 +12,12 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from tablekit.plans import (access, approximate, changes, hierarchy, integrity, joins, loading, maintenance, reports,
-                            script, shop, staff_reports, views)
+from tablekit.plans import (access, approximate, changes, hierarchy, history, integrity, joins, loading, maintenance,
+                            reports, script, shop, staff_reports, views)
 from tablekit.session import build_session
 
 PLAN_MODULES = [staff_reports, joins, reports, changes, integrity, loading, views, access, shop, approximate, hierarchy,
-                maintenance, script]
+                history, maintenance, script]
 
 
 def _runnable(fn) -> bool:

@@ -123,3 +123,26 @@ def customer_email_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 CUSTOMER_EMAIL_COLLISIONS_SQL = """
 SELECT lower(trim(email)) AS normalized_email, count(DISTINCT email) AS spellings, count(*) AS customers
 FROM shop_customers WHERE email IS NOT NULL GROUP BY 1 HAVING count(DISTINCT email) > 1"""
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that orders hold together, with the orders that hold both and each.
+
+    Repeated lines collapse before the self join on the order, so an order
+    pairs only its distinct products."""
+    held = (load(spark, data_dir, "order_lines").where("product_id IS NOT NULL AND order_id IS NOT NULL")
+            .select("order_id", "product_id").distinct())
+    each = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (held.withColumnRenamed("product_id", "product_a").join(held.withColumnRenamed("product_id", "product_b"), "order_id")
+             .where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    return (pairs.join(each.toDF("product_a", "orders_a"), "product_a").join(each.toDF("product_b", "orders_b"), "product_b")
+            .select("product_a", "product_b", "orders_together", "orders_a", "orders_b"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH h AS (SELECT DISTINCT order_id, product_id FROM order_lines WHERE product_id IS NOT NULL),
+n AS (SELECT product_id, count(*) AS n FROM h GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together,
+       any_value(na.n) AS orders_a, any_value(nb.n) AS orders_b
+FROM h a JOIN h b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN n na ON na.product_id = a.product_id JOIN n nb ON nb.product_id = b.product_id GROUP BY 1, 2"""
