@@ -47,17 +47,25 @@ def repeated_lines(docs: DataFrame, store, id_column: str = "doc_id", text: str
             .select("id", F.array_distinct(F.flatten("lines")).alias("__covered")))
 
 
+def _unused(name: str, df: DataFrame) -> str:
+    """name, made longer until df has no such column."""
+    while name in {c.lower() for c in df.columns}:
+        name += "_"
+    return name
+
+
 def remove_repeated_lines(docs: DataFrame, store, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """docs without the lines that repeat, with n_removed_lines added.
+    """docs without the lines that repeat, with n_removed_lines added (a column of that name is replaced).
 
     Lines of white space only are no part of a window and stay. A text of fewer
     than three full lines loses them only if an earlier text consists of the same
     lines. A null or empty text or one without an id stays as it is; rows that
     share an id count as one document."""
-    found = repeated_lines(docs, store, id_column, text)
-    joined = docs.join(found.withColumnRenamed("id", "__id"), F.col(id_column) == F.col("__id"), "left")
+    own, covered = (_unused(name, docs) for name in ("__id", "__covered"))
+    found = repeated_lines(docs, store, id_column, text).toDF(own, covered)
+    joined = docs.join(found, F.col(id_column) == F.col(own), "left")
     # The lambda reads a stored column only: a computed one would be worked out again for every line.
-    kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("__covered", i))
-    return (joined.withColumn(text, F.when(F.col("__covered").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")))
-            .withColumn("n_removed_lines", F.coalesce(F.size("__covered"), F.lit(0)).cast("bigint"))
-            .select(*docs.columns, "n_removed_lines"))
+    kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(covered, i))
+    return (joined.withColumn(text, F.when(F.col(covered).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")))
+            .withColumn("n_removed_lines", F.coalesce(F.size(covered), F.lit(0)).cast("bigint"))
+            .select(*(c for c in docs.columns if c.lower() != "n_removed_lines"), "n_removed_lines"))

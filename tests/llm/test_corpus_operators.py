@@ -323,3 +323,11 @@ def test_similar_groups_of_empty_tables_and_rows_without_id(spark, store):
     df = spark.createDataFrame([(None, "same few words"), (7, "same few words"), (None, "alone here"), (7, "same few words")], schema)
     got = sorted((str(r["doc_id"]), str(r["component_id"])) for r in jaccard_join.similar_groups(df, store).collect())
     assert got == [("7", "7"), ("7", "7"), ("None", "7"), ("None", "None")]
+
+
+def test_repeated_lines_keep_columns_of_any_name(spark, store):
+    text = "first line here\nsecond line here\nthird line here"
+    df = frame(spark, [text, text, "other"], __covered="a", __id="b", n_removed_lines="c")
+    got = repeated_lines.remove_repeated_lines(df, store).orderBy("doc_id").collect()
+    assert [(r["text"], r["__covered"], r["__id"], r["n_removed_lines"]) for r in got] == [
+        (text, "a", "b", 0), ("", "a", "b", 3), ("other", "a", "b", 0)]
