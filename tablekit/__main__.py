@@ -13,11 +13,11 @@ import argparse
 import inspect
 
 from tablekit.plans import (access, approximate, changes, hierarchy, history, integrity, joins, loading, maintenance,
-                            reports, script, shop, staff_reports, views)
+                            reports, script, shop, staff_reports, stock, views)
 from tablekit.session import build_session
 
 PLAN_MODULES = [staff_reports, joins, reports, changes, integrity, loading, views, access, shop, approximate, hierarchy,
-                history, maintenance, script]
+                history, maintenance, script, stock]
 
 
 def _runnable(fn) -> bool:
