@@ -118,7 +118,7 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document's text is under a model of the others; a seventh of them is held out."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    counts = stored(spark, suffix_tree_lm.count_symbols_and_words(docs.where(~held_out)), "document-likelihood")
+    counts = stored(spark, suffix_tree_lm.count_words(docs.where(~held_out)), "document-likelihood")
     scored = suffix_tree_lm.score_texts(docs, counts, lambda df: stored(spark, df, "document-likelihood"))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 

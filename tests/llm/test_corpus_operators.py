@@ -7,7 +7,7 @@ import math
 import os
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -225,12 +225,63 @@ def test_language_model_beats_word_frequencies_on_held_out_texts(spark, store):
     # As in real text, every text also has words that no other one holds.
     texts = [f"{t} {made_up(1000 + i, 1, 15)[0]}" for i, t in enumerate(made_up(12, 300))]
     train, held = frame(spark, texts[:250]), frame(spark, texts[250:] + ODD)
-    scored = suffix_tree_lm.score_texts(held, store(suffix_tree_lm.count_symbols_and_words(train)), store).collect()
+    scored = suffix_tree_lm.score_texts(held, store(suffix_tree_lm.count_words(train)), store).collect()
     by_id = {r["doc_id"]: r for r in scored}
     assert len(scored) == 50 + len(ODD) and by_id[50]["n_tokens"] == by_id[51]["n_tokens"] == 1
     assert sum(r["score"] for r in scored if r["doc_id"] < 50) >= sum(r["base_score"] for r in scored if r["doc_id"] < 50)
 
 
+def test_word_scores_match_a_count_and_random_letters_score_below_prose(spark, store):
+    texts = made_up(12, 200) + ODD + ["nul \x00\x00 byte", "x" * 50_000]
+    held = texts[150:] + ["qzxjv wkqzx vvjqz zzxqk", " ".join(texts[0].split()[:4])]
+    counts = store(suffix_tree_lm.count_words(frame(spark, texts[:190])))
+    # Ids are shared or missing here: rows still stay apart.
+    docs = spark.createDataFrame([(i // 2 if i % 5 else None, t, i) for i, t in enumerate(held)], "doc_id long, text string, word int")
+    got = suffix_tree_lm.score_texts(docs, counts, store).collect()
+    split = lambda t: re.findall(WORD, re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + [""]
+    seen = Counter(w for t in texts[:190] for w in split(t))
+    total = sum(seen.values())
+    want = [(i // 2 if i % 5 else None, len(split(t)), sum(w in seen for w in split(t)), total,
+             round(sum(math.log10((seen[w] + 1) / (total + len(seen) + 1)) for w in split(t)), 4)) for i, t in enumerate(held)]
+    order = lambda rows: sorted(rows, key=str)
+    assert order((r["doc_id"], r["n_tokens"], r["n_known"], r["train_tokens"], round(r["base_score"], 4)) for r in got) == order(want)
+    letters, prose = (next(r["score"] for r in got if r["n_tokens"] == 5 and r["n_known"] == k) for k in (1, 5))
+    assert letters < prose - 4
+    nothing = store(suffix_tree_lm.count_words(frame(spark, [])))
+    assert all(r["n_known"] == r["base_score"] == r["score"] == 0 for r in suffix_tree_lm.score_texts(docs, nothing, store).collect())
+    assert suffix_tree_lm.score_texts(docs.limit(0), counts, store).isEmpty()
+
+
+def test_tree_spells_words_as_a_walk_through_its_states(spark, store):
+    words = Counter(w for t in made_up(5, 40) for w in t.split())
+    table = spark.createDataFrame([(i, w, n) for i, (w, n) in enumerate(words.items())], "key long, word string, n long")
+    tree = suffix_tree_lm.grow_tree(table, store)
+    states = defaultdict(Counter)
+    for word, n in words.items():
+        symbols = bytes(5) + word.encode() + b"\n"
+        for i in range(5, len(symbols)):
+            for depth in range(6):
+                states[symbols[i - depth:i]][symbols[i]] += n
+
+    def saving(context):
+        own, shorter = states[context], states[context[1:]]
+        return sum(n * math.log(n / own.total() / (shorter[x] / shorter.total())) for x, n in own.items())
+
+    kept = {c[i:] for c in states if c and saving(c) >= 12 for i in range(len(c))} | {b""}
+    assert {r["state"]: r["next"] for r in tree.collect()} == {
+        (len(c) << 48) + int.from_bytes(c, "big"): dict(states[c]) for c in kept}
+    spelled = {r["key"]: r["spelled"] for r in suffix_tree_lm.spell(table, tree).collect()}
+    for key, word in enumerate(words):
+        symbols, total = bytes(5) + word.encode() + b"\n", 0.0
+        for i in range(5, len(symbols)):
+            p = 1 / 256
+            for state in (symbols[i - d:i] for d in range(6)):
+                if state in kept:
+                    p = (states[state][symbols[i]] + 6 * p) / (states[state].total() + 6)
+            total += math.log10(p)
+        assert math.isclose(spelled[key], total, rel_tol=1e-9)
+
+
 def drawn(seed: int, key: object) -> list[int]:
     digest = hashlib.sha256(f"{seed}:{'' if key is None else key}".encode()).hexdigest()
     return [int(digest[8 * i:8 * i + 8], 16) for i in range(4)]
