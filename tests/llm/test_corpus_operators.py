@@ -252,7 +252,8 @@ def test_word_scores_match_a_count_and_random_letters_score_below_prose(spark, s
     assert suffix_tree_lm.score_texts(docs.limit(0), counts, store).isEmpty()
 
 
-def test_tree_spells_words_as_a_walk_through_its_states(spark, store):
+@pytest.mark.parametrize("most", [0, 2_000_000], ids=["joined", "sent"])
+def test_tree_spells_words_as_a_walk_through_its_states(spark, store, most):
     words = Counter(w for t in made_up(5, 40) for w in t.split())
     table = spark.createDataFrame([(i, w, n) for i, (w, n) in enumerate(words.items())], "key long, word string, n long")
     tree = suffix_tree_lm.grow_tree(table, store)
@@ -270,7 +271,7 @@ def test_tree_spells_words_as_a_walk_through_its_states(spark, store):
     kept = {c[i:] for c in states if c and saving(c) >= 12 for i in range(len(c))} | {b""}
     assert {r["state"]: r["next"] for r in tree.collect()} == {
         (len(c) << 48) + int.from_bytes(c, "big"): dict(states[c]) for c in kept}
-    spelled = {r["key"]: r["spelled"] for r in suffix_tree_lm.spell(table, tree).collect()}
+    spelled = {r["key"]: r["spelled"] for r in suffix_tree_lm.spell(table, tree, most).collect()}
     for key, word in enumerate(words):
         symbols, total = bytes(5) + word.encode() + b"\n", 0.0
         for i in range(5, len(symbols)):
