@@ -113,7 +113,7 @@ def _later(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def repeated_ranges(docs: DataFrame, store) -> DataFrame:
-    """(id, ranges): byte ranges (start, end) that repeat, per text; docs has unique ids and text.
+    """(id, ranges): byte ranges (start, end) that repeat, per text; docs has text and an id that tells texts apart.
 
     store writes an intermediate result to the shared folder and reads it back."""
     rows = _segment_rows(docs)
@@ -132,11 +132,15 @@ def repeated_ranges(docs: DataFrame, store) -> DataFrame:
 def remove_repeats(docs: DataFrame, store, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Per id: n_bytes, n_removed, n_spans (runs of removed bytes), kept (the remaining bytes) and their SHA-256.
 
-    Strings are judged on the input, not on what is left. Ids must be unique; a
-    row without an id is left out, and a null text is empty. `kept` may end
-    inside a character, so it is binary."""
+    Strings are judged on the input, not on what is left. Different texts with one
+    id are judged apart, in the order of a hash; equal rows count as one text and
+    get equal results. A row without an id is left out, and a null text is empty.
+    `kept` may end inside a character, so it is binary."""
     docs = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    shared = not docs.groupBy("id").count().where("count > 1").isEmpty()
+    if shared:  # longer keys, so only where ids don't tell texts apart
+        docs = docs.withColumn("id", F.struct("id", F.xxhash64("text").alias("hash")))
     ranges = repeated_ranges(docs, store)
     schema = T.StructType([T.StructField(id_column, docs.schema["id"].dataType), T.StructField("n_bytes", T.LongType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType()),
@@ -165,4 +169,5 @@ def remove_repeats(docs: DataFrame, store, id_column: str = "doc_id", text: str
 
         return work
 
-    return map_arrow(docs.join(ranges, "id", "left").select("id", "text", "ranges"), schema, start)
+    cut_texts = map_arrow(docs.join(ranges, "id", "left").select("id", "text", "ranges"), schema, start)
+    return cut_texts.withColumn(id_column, F.col(id_column)["id"]) if shared else cut_texts

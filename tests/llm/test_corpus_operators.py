@@ -172,6 +172,17 @@ def test_repeated_bytes_match_every_window(spark, store):
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], bytes(r["kept"]), r["kept_sha256"]) for r in got} == want
 
 
+def test_repeated_bytes_of_texts_that_share_an_id(spark, store):
+    passage = "".join(made_up(8, 1, 40))
+    rows = [(1, passage), (1, "short"), (1, "é" + passage + " more"), (2, passage), (2, passage), (3, "other"), (None, passage)]
+    got = repeated_bytes.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), store).collect()
+    size = len(passage.encode())
+    found = sorted((r["doc_id"], r["n_bytes"], r["n_removed"]) for r in got)
+    assert len(found) == 6 and found[0] == (1, 5, 0) and found[3:] == [(2, size, size)] * 2 + [(3, 5, 0)]
+    # Of the two long texts with id 1, the one that comes second loses the passage.
+    assert sorted(removed for _, _, removed in found[1:3]) == [0, size]
+
+
 def test_repeated_lines_go_after_the_first_document(spark, store):
     texts = ["a\nb\nc\nd", "x\na\nb\n\nc\nd\ny", "a\nb", None, "", "q\na\nc\nb"]
     got = {r["doc_id"]: (r["text"], r["n_removed_lines"]) for r in
