@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -172,6 +173,37 @@ def test_repeated_bytes_match_every_window(spark, store):
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], bytes(r["kept"]), r["kept_sha256"]) for r in got} == want
 
 
+def test_edits_in_a_long_copy_cost_few_rows(spark, store):
+    text = " ".join(made_up(11, 1, 4000))
+    words = text.split(" ")
+    words[50::200] = ["edited"] * len(words[50::200])
+    sizes = []
+
+    def counted(df):
+        kept = store(df)
+        sizes.append(kept.count())
+        return kept
+
+    got = repeated_bytes.remove_repeats(frame(spark, [text, " ".join(words)]), counted).orderBy("doc_id").collect()
+    assert got[0]["n_removed"] == 0 and got[1]["n_spans"] == len(words[50::200]) + 1
+    assert max(sizes) < 100 * len(words[50::200])  # each edit lies in a hundred strings
+
+
+def test_stored_steps_leave_no_shuffle_files(spark, store):
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [str(d) for d in disk.localDirs()]
+    shuffles = lambda: {f for d in folders for _, _, files in os.walk(d) for f in files if f.startswith("shuffle")}
+    had = shuffles()
+    stored = store(spark.range(1000).repartition(3, "id"))
+    deadline = time.monotonic() + 20  # files go in the background
+    while shuffles() - had and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffles() - had and spark.conf.get(name, None) == before
+    assert stored.count() == 1000
+
+
 def test_repeated_bytes_of_texts_that_share_an_id(spark, store):
     passage = "".join(made_up(8, 1, 40))
     rows = [(1, passage), (1, "short"), (1, "é" + passage + " more"), (2, passage), (2, passage), (3, "other"), (None, passage)]
