@@ -156,6 +156,28 @@ def test_few_links_in_a_large_group_of_edited_copies_are_found(spark, store):
     assert got == want
 
 
+def test_turns_of_leaders_end_when_they_link_few_texts(spark, store, monkeypatch):
+    turns = []
+
+    def one_link(*_):  # six turns in which one link among 400 texts is found, then none
+        turns.append(len(turns))
+        return spark.createDataFrame([(0, len(turns))] * (len(turns) < 7), "group_a long, group_b long")
+
+    monkeypatch.setattr(near_duplicates, "confirm", one_link)
+    buckets = spark.range(400).selectExpr("1L key", "id", "9L n_shingles")
+    groups = spark.range(400).selectExpr("id", "id component")
+    near_duplicates.join_leaders(buckets, groups, None, None, store, 5, 80)
+    assert len(turns) == 2
+
+
+def test_blocks_of_similar_texts_give_fewer_links_than_texts(spark):
+    pairs = spark.range(60).selectExpr("1L key", "0L low", "1L high", "id", "id component")
+    texts = spark.range(60).selectExpr("id", "if(id % 2 = 0, 'one made up text', 'quite another made up one') text")
+    found = near_duplicates.compare_blocks(pairs, texts, 2, 80).collect()
+    assert len(found) == 58
+    assert {i % 2 for r in found for i in r if (r[0] - r[1]) % 2} == set()
+
+
 def test_repeated_bytes_match_every_window(spark, store):
     shared = made_up(7, 1, 50)[0]
     texts = ODD[:6] + ["ab" * 150, "ab" * 60, "é" * 80, "x" + "é" * 70] + [f"{t}{shared}{t[:20]}" for t in made_up(8, 6, 20)]
