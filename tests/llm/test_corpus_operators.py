@@ -434,6 +434,22 @@ def test_similar_groups_match_all_pairs(spark, store, monkeypatch, size, percent
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == smallest_linked(texts, size, percent)
 
 
+def test_only_texts_of_families_meet_leaders_in_few_lists(spark, store, monkeypatch):
+    met, join_leaders = [], jaccard_join.join_leaders
+
+    def watched(lists, groups, keys, texts, *rest):
+        met.append([{r["id"] for r in df.select("id").collect()} for df in (lists, groups, texts)] + [lists.count()])
+        return join_leaders(lists, groups, keys, texts, *rest)
+
+    monkeypatch.setattr(jaccard_join, "join_leaders", watched)
+    base = made_up(15, 1, words=90)[0]
+    texts = [f"{base} new{i}" for i in range(40)] + [f"{t} {end}" for t in made_up(16, 5, words=60) for end in "ab"]
+    found = jaccard_join.similar_groups(frame(spark, texts), store, 4, 85).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == smallest_linked(texts, 4, 85)
+    family = set(range(40))
+    assert [m[:3] for m in met] == [[family] * 3] and met[0][3] <= 4 * len(family)
+
+
 def test_similar_groups_of_empty_tables_and_rows_without_id(spark, store):
     schema = "doc_id long, text string"
     assert jaccard_join.similar_groups(spark.createDataFrame([], schema), store).count() == 0
