@@ -110,6 +110,16 @@ def test_bpe_round_trip_and_library_ids(spark):
         assert row["decoded"] == (row["text"] or "")
 
 
+def test_bpe_remembers_few_fragments_even_of_one_long_text():
+    pytest.importorskip("tiktoken")
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    text = " ".join(f"w{i}" for i in range(500)) + "  " + "long" * 100 + " end"
+    small, usual = (bpe.Encoder(queries.tokenizer_definition(), n) for n in (20, 300_000))
+    assert small.encode(text) == usual.encode(text)
+    assert len(small.known) <= 20 and len(usual.known) == 500 and b"end" in usual.known
+
+
 def groups_of_all_pairs(texts: list) -> dict:
     """Per text its number of runs of five words, and the first text of its group at 80 %, by comparing all pairs."""
     runs = []
